@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mercato.plans import reports
+from mercato.operators import quality
+from mercato.plans import exploration, measures, reports, scope
 from mercato.plans.model import Model
+from mercato.plans.scope import Scope, ScopedModel
+from mercato.sources.schemas import RAW_TABLES
 
 
 def _model(spark: SparkSession, root: str) -> Model:
@@ -147,3 +150,125 @@ def revenue_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 def dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
     return reports.dashboard_metrics(_model(spark, root))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def audit_raw_tables(spark: SparkSession, root: str) -> DataFrame:
+    return quality.audit_tables(_model(spark, root).sources.require(RAW_TABLES))
+
+
+def relationship_checks(spark: SparkSession, root: str) -> DataFrame:
+    return quality.relationship_checks(_model(spark, root).sources.require(RAW_TABLES))
+
+
+def orphan_item_lines(spark: SparkSession, root: str) -> DataFrame:
+    t = _model(spark, root).sources
+    return quality.orphan_item_lines(t["order_items"], t["order_records"], t["products"], t["sellers"])
+
+
+# ---------------------------------------------------------------- dashboard scope (default filters)
+
+
+def _scoped(spark: SparkSession, root: str, s: Scope | None = None) -> ScopedModel:
+    return ScopedModel(_model(spark, root), s or Scope())
+
+
+def filter_options(spark: SparkSession, root: str) -> DataFrame:
+    return scope.filter_options(_model(spark, root))
+
+
+def scoped_orders(spark: SparkSession, root: str) -> DataFrame:
+    return scope.scoped_orders(_scoped(spark, root))
+
+
+def scoped_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return scope.scoped_kpis(_scoped(spark, root))
+
+
+def scoped_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return scope.scoped_monthly(_scoped(spark, root))
+
+
+def scoped_experience(spark: SparkSession, root: str) -> DataFrame:
+    return scope.scoped_experience(_scoped(spark, root))
+
+
+def scoped_categories(spark: SparkSession, root: str) -> DataFrame:
+    return scope.scoped_categories(_scoped(spark, root))
+
+
+def scoped_top_products(spark: SparkSession, root: str) -> DataFrame:
+    return scope.scoped_top_products(_scoped(spark, root))
+
+
+def scoped_states(spark: SparkSession, root: str) -> DataFrame:
+    return scope.scoped_states(_scoped(spark, root))
+
+
+def delivery_review_points(spark: SparkSession, root: str) -> DataFrame:
+    return scope.delivery_review_points(_scoped(spark, root))
+
+
+def scoped_category_delivery(spark: SparkSession, root: str) -> DataFrame:
+    return scope.scoped_category_delivery(_scoped(spark, root))
+
+
+def scoped_category_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return scope.scoped_category_reviews(_scoped(spark, root))
+
+
+def scoped_review_scores(spark: SparkSession, root: str) -> DataFrame:
+    return scope.scoped_review_scores(_scoped(spark, root))
+
+
+def scoped_payments(spark: SparkSession, root: str) -> DataFrame:
+    return scope.scoped_payments(_scoped(spark, root))
+
+
+# ---------------------------------------------------------------- measures
+
+
+def measure_summary(spark: SparkSession, root: str) -> DataFrame:
+    return measures.measure_summary(_model(spark, root))
+
+
+def monthly_measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures.monthly_measures(_model(spark, root))
+
+
+def status_measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures.status_measures(_model(spark, root))
+
+
+def category_measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures.category_measures(_model(spark, root))
+
+
+def seller_measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures.seller_measures(_model(spark, root))
+
+
+def customer_geography_state(spark: SparkSession, root: str) -> DataFrame:
+    return measures.customer_geography_state(_model(spark, root))
+
+
+def customer_geography_prefix(spark: SparkSession, root: str) -> DataFrame:
+    return measures.customer_geography_prefix(_model(spark, root))
+
+
+def sliced_measures(spark: SparkSession, root: str) -> DataFrame:
+    """Slicers at their defaults (no payment-type or score filter)."""
+    return measures.sliced_measures(_model(spark, root))
+
+
+# ---------------------------------------------------------------- exploration
+
+
+def approx_geolocation_medians(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.approx_geolocation_medians(_model(spark, root))
+
+
+def approx_state_buyers(spark: SparkSession, root: str) -> DataFrame:
+    return exploration.approx_state_buyers(_model(spark, root))
