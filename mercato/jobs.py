@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import quality
-from mercato.plans import exploration, measures, reports, scope
+from mercato.plans import exploration, measures, publish, reports, scope
 from mercato.plans.model import Model
 from mercato.plans.scope import Scope, ScopedModel
 from mercato.sources.schemas import RAW_TABLES
+from mercato.streaming import fact_orders as fact_orders_stream
+from mercato.streaming import monthly_sales as monthly_sales_stream
 
 
 def _model(spark: SparkSession, root: str) -> Model:
@@ -76,6 +78,10 @@ def fact_order_category(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 
+def order_lines(spark: SparkSession, root: str) -> DataFrame:
+    return reports.order_lines(_model(spark, root))
+
+
 def monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     return reports.monthly_sales(_model(spark, root))
 
@@ -272,3 +278,35 @@ def approx_geolocation_medians(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_state_buyers(spark: SparkSession, root: str) -> DataFrame:
     return exploration.approx_state_buyers(_model(spark, root))
+
+
+# ---------------------------------------------------------------- jobs that write
+
+
+def build_model(spark: SparkSession, root: str) -> DataFrame:
+    return publish.build_model(spark, root)
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    return publish.publish_reports(spark, root)
+
+
+def kpi_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    return publish.kpi_dashboard(spark, root)
+
+
+def export_model_csv(spark: SparkSession, root: str) -> DataFrame:
+    return publish.export_model_csv(spark, root)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_fact_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the order and customer records under ``root`` into fact_orders; return the current table."""
+    return fact_orders_stream.stream_fact_orders(spark, root)
+
+
+def stream_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the orders and item lines under ``root`` into monthly sales; return the current result."""
+    return monthly_sales_stream.stream_monthly_sales(spark, root)

@@ -239,6 +239,10 @@ class Model:
             raise KeyError(name)
         return getattr(self, name)
 
+    def use(self, name: str, table: DataFrame) -> None:
+        """Use an already written table for ``name`` (for tables not yet built)."""
+        self._given[name] = table
+
     def _pick(self, name: str, build):
         return self._given[name] if name in self._given else build()
 
