@@ -48,25 +48,26 @@ def _medians_long(long: DataFrame, key: str, max_values_per_task: int, buckets:
         F.count("__value").alias("__distinct"),
         F.sum(F.when(F.col("__value").isNotNull(), F.col("__n"))).alias("__total"),
     )
-    cold_groups = stats.where(F.col("__distinct").between(1, max_values_per_task)).select(*grp)
-    hot_groups = stats.where(F.col("__distinct") > max_values_per_task).select(*grp, "__total")
+    # Hot groups each hold more than max_values_per_task distinct values, so there
+    # are at most (distinct pairs / max_values_per_task) of them: a list small
+    # enough to broadcast, which routes pairs without shuffling them.
+    hot_groups = F.broadcast(stats.where(F.col("__distinct") > max_values_per_task).select(*grp, "__total"))
 
     listed = stats.select(*grp, F.lit(None).cast("double").alias("__median"))
     cold = (
-        pairs.join(cold_groups, grp, "left_semi")
+        pairs.join(hot_groups, grp, "left_anti")
         .groupBy(*grp)
         .agg(F.percentile(F.col("__value"), F.lit(0.5), F.col("__n")).alias("__median"))
     )
 
-    # Hot groups: bucket boundaries from a mergeable quantile sketch over the raw values.
+    # Hot groups: bucket boundaries from a mergeable quantile sketch over the
+    # group's distinct values, so each bucket holds about 1/buckets of them.
+    hot_pairs = pairs.join(hot_groups.select(*grp), grp, "left_semi")
     fractions = [i / buckets for i in range(1, buckets)]
-    bounds = (
-        long.where(F.col("__value").isNotNull())
-        .join(hot_groups.select(*grp), grp, "left_semi")
-        .groupBy(*grp)
-        .agg(F.percentile_approx("__value", fractions, SKETCH_ACCURACY).alias("__bounds"))
+    bounds = hot_pairs.groupBy(*grp).agg(
+        F.percentile_approx("__value", fractions, SKETCH_ACCURACY).alias("__bounds")
     )
-    bucketed = pairs.join(bounds, grp, "inner").select(
+    bucketed = hot_pairs.join(F.broadcast(bounds), grp, "inner").select(
         *grp, "__value", "__n",
         F.size(F.filter("__bounds", lambda b: b < F.col("__value"))).alias("__bucket"),
     )
@@ -86,7 +87,7 @@ def _medians_long(long: DataFrame, key: str, max_values_per_task: int, buckets:
     )
     wv = Window.partitionBy(*grp, "__bucket").orderBy("__value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     located = (
-        bucketed.join(ranked_buckets, [*grp, "__bucket"], "inner")
+        bucketed.join(F.broadcast(ranked_buckets), [*grp, "__bucket"], "inner")
         .withColumn("__last", F.col("__start") + F.sum("__n").over(wv) - 1)
         .withColumn("__first", F.col("__last") - F.col("__n") + 1)
     )

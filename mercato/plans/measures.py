@@ -106,8 +106,8 @@ def status_measures(m: Model) -> DataFrame:
     per_order = orders.select("order_id", "order_status").join(lines, "order_id", "left").join(paid, "order_id", "left")
     per_status = per_order.groupBy("order_status").agg(
         F.count_distinct("order_id").alias("orders"),
-        F.sum("revenue").alias("product_revenue"),
-        F.sum("paid").alias("payment_value"),
+        F.sum("revenue").cast("decimal(22,2)").alias("product_revenue"),
+        F.sum("paid").cast("decimal(22,2)").alias("payment_value"),
     )
     delivered = _agg(orders, [M.DELIVERED_ORDERS, M.LATE_DELIVERED_ORDERS, M.DATED_DELIVERED_ORDERS])
     return per_status.crossJoin(delivered).select(
@@ -159,7 +159,7 @@ def customer_geography_state(m: Model) -> DataFrame:
         .agg(
             F.count_distinct("customer_unique_id").alias("customers"),
             F.count_distinct("order_id").alias("orders"),
-            F.sum("revenue").alias("product_revenue"),
+            F.sum("revenue").cast("decimal(22,2)").alias("product_revenue"),
         )
         .orderBy("state")
     )
@@ -173,7 +173,7 @@ def customer_geography_prefix(m: Model) -> DataFrame:
         .agg(
             F.count_distinct("customer_unique_id").alias("customers"),
             F.count_distinct("order_id").alias("orders"),
-            F.sum("revenue").alias("product_revenue"),
+            F.sum("revenue").cast("decimal(22,2)").alias("product_revenue"),
         )
     )
     coords = m.dim_geolocation.select(
