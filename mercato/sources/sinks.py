@@ -22,12 +22,15 @@ CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
 TIMESTAMP_READ_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+# Spark's reader turns a quoted empty field into its ``emptyValue`` and then treats
+# that like ``nullValue`` when both are empty, so a quoted "" is read as this
+# marker first and mapped back to the empty string.
+EMPTY_MARK = "\u0000<empty>\u0000"
 
 
 def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
@@ -65,14 +68,22 @@ def write_csv(df: DataFrame, path: str) -> int:
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder written by ``write_csv`` with the table's schema."""
-    return (
+    raw = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
+        .option("emptyValue", EMPTY_MARK)
         .option("multiLine", "true")
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", TIMESTAMP_READ_FORMAT)
         .csv(path)
     )
+    cols = [
+        F.when(F.col(f.name) == F.lit(EMPTY_MARK), F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in schema.fields
+    ]
+    return raw.select(*cols)
 
 
 def json_records(df: DataFrame, name: str) -> DataFrame:
