@@ -46,23 +46,26 @@ def approx_state_buyers(m: Model) -> DataFrame:
     their rows, so a state with few buyers is never misreported.
     """
     delivered = m.orders_raw.where(C.is_delivered()).select("order_id", "customer_id").join(
-        m.customers_raw.select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "inner"
+        m.customers_raw.select("customer_id", "customer_unique_id", F.col("customer_state").alias("state")),
+        "customer_id",
+        "inner",
     )
-    estimated = delivered.groupBy("customer_state").agg(
-        F.count_distinct("order_id").alias("orders"),
-        F.approx_count_distinct("customer_unique_id", DISTINCT_SKETCH_RSD).alias("estimate"),
+    # The sketch and the exact distinct count are separate aggregates: combined, Spark
+    # would keep one sketch buffer per (state, order) pair of the distinct rewrite.
+    orders = delivered.groupBy("state").agg(F.count_distinct("order_id").alias("orders"))
+    sketched = delivered.groupBy(F.col("state").alias("s_state")).agg(
+        F.approx_count_distinct("customer_unique_id", DISTINCT_SKETCH_RSD).alias("estimate")
     )
-    small_states = estimated.where(F.col("estimate") <= EXACT_DISTINCT_UP_TO).select("customer_state")
+    estimated = orders.join(sketched, F.col("state").eqNullSafe(F.col("s_state")), "inner")
+    small_states = estimated.where(F.col("estimate") <= EXACT_DISTINCT_UP_TO).select(F.col("state").alias("x_state"))
     exact_small = (
-        delivered.join(small_states, delivered["customer_state"].eqNullSafe(small_states["customer_state"]), "left_semi")
-        .groupBy("customer_state")
+        delivered.join(small_states, F.col("state").eqNullSafe(F.col("x_state")), "left_semi")
+        .groupBy(F.col("state").alias("e_state"))
         .agg(F.count_distinct("customer_unique_id").alias("exact"))
     )
-    joined = estimated.join(
-        exact_small, estimated["customer_state"].eqNullSafe(exact_small["customer_state"]), "left"
-    ).drop(exact_small["customer_state"])
+    joined = estimated.join(exact_small, F.col("state").eqNullSafe(F.col("e_state")), "left")
     return joined.select(
-        F.col("customer_state").alias("state"),
+        "state",
         "orders",
         F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("approx_buyers"),
     ).orderBy("state")
