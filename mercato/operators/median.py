@@ -8,8 +8,9 @@ single task. The exact median here splits the work:
 
 1. Rows collapse to distinct ``(group, value)`` pairs with their multiplicity
    (map-side combined, shuffled by the pair, so a hot group spreads out).
-2. Groups with at most ``max_values_per_task`` distinct values use the built-in
-   weighted ``percentile`` on those pairs: bounded memory per group.
+2. Groups with at most ``max_values_per_task`` distinct values are ordered as a
+   whole (a window over the group's distinct values) and the two middle ranks
+   are read from the running multiplicity: bounded work per group.
 3. Hot groups use a bucketed rank selection: approximate quantiles (a mergeable
    sketch) cut each group into ``buckets`` value ranges, exact per-bucket counts
    locate the buckets that hold the two middle ranks, and only those buckets
@@ -54,10 +55,22 @@ def _medians_long(long: DataFrame, key: str, max_values_per_task: int, buckets:
     hot_groups = F.broadcast(stats.where(F.col("__distinct") > max_values_per_task).select(*grp, "__total"))
 
     listed = stats.select(*grp, F.lit(None).cast("double").alias("__median"))
-    cold = (
+    # Groups of bounded size: order each group's distinct values once and read the
+    # values at the two middle ranks from the running multiplicity.
+    ordered = Window.partitionBy(*grp).orderBy("__value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(*grp)
+    ranked = (
         pairs.join(hot_groups, grp, "left_anti")
+        .withColumn("__last", F.sum("__n").over(ordered))
+        .withColumn("__total", F.sum("__n").over(whole))
+        .withColumn("__first", F.col("__last") - F.col("__n") + 1)
+    )
+    lo = F.floor((F.col("__total") + 1) / 2).between(F.col("__first"), F.col("__last"))
+    hi = (F.floor(F.col("__total") / 2) + 1).between(F.col("__first"), F.col("__last"))
+    cold = (
+        ranked.where(lo | hi)
         .groupBy(*grp)
-        .agg(F.percentile(F.col("__value"), F.lit(0.5), F.col("__n")).alias("__median"))
+        .agg(((F.max(F.when(lo, F.col("__value"))) + F.max(F.when(hi, F.col("__value")))) / 2).alias("__median"))
     )
 
     # Hot groups: bucket boundaries from a mergeable quantile sketch over the
