@@ -185,7 +185,7 @@ def lookup_key_violations(t: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same in plain SQL
 # Plain DuckDB statements of the audit and the checks over the raw tables.
 
 

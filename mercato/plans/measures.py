@@ -201,7 +201,7 @@ def sliced_measures(m: Model, payment_types: Sequence[str] = (), scores: Sequenc
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same in plain SQL
 
 MEASURE_SUMMARY_SQL = f"""
 WITH o AS ({FACT_ORDERS_SQL}), i AS ({FACT_ORDER_ITEMS_SQL}), r AS ({FACT_REVIEWS_BY_ORDER_SQL}),

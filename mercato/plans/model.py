@@ -333,7 +333,7 @@ class Model:
         return {name: self[name] for name in MODEL_TABLES}
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same in plain SQL
 # Each model table stated in plain DuckDB SQL over the raw tables (registered as
 # views under their own names); the tests compare the Spark tables with these.
 
