@@ -50,9 +50,10 @@ def approx_state_buyers(m: Model) -> DataFrame:
         "customer_id",
         "inner",
     )
-    # The sketch and the exact distinct count are separate aggregates: combined, Spark
-    # would keep one sketch buffer per (state, order) pair of the distinct rewrite.
-    orders = delivered.groupBy("state").agg(F.count_distinct("order_id").alias("orders"))
+    # One row per delivered order, so orders are counted as rows. The sketch is its own
+    # aggregate: next to a distinct count, Spark would keep one sketch buffer per
+    # (state, order) pair of the distinct rewrite.
+    orders = delivered.groupBy("state").agg(F.count(F.lit(1)).alias("orders"))
     sketched = delivered.groupBy(F.col("state").alias("s_state")).agg(
         F.approx_count_distinct("customer_unique_id", DISTINCT_SKETCH_RSD).alias("estimate")
     )

@@ -144,6 +144,7 @@ def seller_measures(m: Model) -> DataFrame:
 
 
 def _orders_with_revenue(m: Model, customer_cols: Sequence[str]) -> DataFrame:
+    """One row per order that has a customer row, with its line revenue (NULL without lines)."""
     per_order = m.items_raw.groupBy("order_id").agg(F.sum("price").alias("revenue"))
     orders = m.orders_raw.select("order_id", "customer_id").join(
         m.customers_raw.select("customer_id", "customer_unique_id", *customer_cols), "customer_id", "inner"
@@ -158,7 +159,7 @@ def customer_geography_state(m: Model) -> DataFrame:
         .groupBy(F.col("customer_state").alias("state"))
         .agg(
             F.count_distinct("customer_unique_id").alias("customers"),
-            F.count_distinct("order_id").alias("orders"),
+            F.count(F.lit(1)).alias("orders"),
             F.sum("revenue").cast("decimal(22,2)").alias("product_revenue"),
         )
         .orderBy("state")
@@ -172,7 +173,7 @@ def customer_geography_prefix(m: Model) -> DataFrame:
         .groupBy("customer_zip_code_prefix")
         .agg(
             F.count_distinct("customer_unique_id").alias("customers"),
-            F.count_distinct("order_id").alias("orders"),
+            F.count(F.lit(1)).alias("orders"),
             F.sum("revenue").cast("decimal(22,2)").alias("product_revenue"),
         )
     )
