@@ -128,3 +128,53 @@ def export_model_csv(spark: SparkSession, root: str, out: str | None = None) ->
     m = Model.from_root(spark, root)
     counts = [(name, sinks.write_csv(m[name], f"{out}/{name}")) for name in MODEL_TABLES]
     return sinks.manifest(spark, counts, "table_name")
+
+
+def register_views(m: Model) -> list[str]:
+    """Make the twelve model tables queryable with ``spark.sql`` under their own names."""
+    for name in MODEL_TABLES:
+        m[name].createOrReplaceTempView(name)
+    return list(MODEL_TABLES)
+
+
+class MissingReportsError(FileNotFoundError):
+    """Raised when published reports are missing; names every missing one."""
+
+    def __init__(self, folder: str, missing: list[str]):
+        self.folder = folder
+        self.missing = missing
+        super().__init__(f"missing published reports under {folder}: {', '.join(missing)}")
+
+
+def report_schemas(spark: SparkSession) -> dict:
+    """The column types of the published reports (taken from their plans over empty tables)."""
+    from mercato.sources.schemas import RAW_SCHEMAS
+
+    empty = Sources.of(spark, {n: spark.createDataFrame([], s) for n, s in RAW_SCHEMAS.items()})
+    m = Model(empty)
+    names = (*PUBLISHED_REPORTS, "dashboard_metrics")
+    return {name: getattr(reports, name)(m).schema for name in names}
+
+
+def load_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """Read the published reports (and the KPI row) when no detailed model is available.
+
+    Fails once, naming every report that is missing.
+    """
+    from pyspark.errors import AnalysisException
+
+    tables: dict[str, DataFrame] = {}
+    missing: list[str] = []
+    for name, schema in report_schemas(spark).items():
+        try:
+            df = sinks.read_csv_table(spark, f"{folder.rstrip('/')}/{name}", schema)
+            df.limit(0).collect()
+            tables[name] = df
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+                missing.append(name)
+            else:
+                raise
+    if missing:
+        raise MissingReportsError(folder, missing)
+    return tables

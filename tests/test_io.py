@@ -72,3 +72,29 @@ def test_writing_jobs_report_what_they_wrote(spark, sf001):
     assert lines > 8
     exported = {r["table_name"]: r["row_count"] for r in export_model_csv(spark, sf001, f"{out}/csv").collect()}
     assert exported == manifest
+
+
+def test_model_views_answer_sql(spark, sf001):
+    from mercato.plans.model import Model
+    from mercato.plans.publish import register_views
+
+    names = register_views(Model.from_root(spark, sf001))
+    assert len(names) == 12
+    got = spark.sql(
+        "SELECT count(*) AS n FROM fact_orders o JOIN dim_customers c ON o.customer_id = c.customer_id"
+    ).collect()[0]["n"]
+    assert got == spark.read.parquet(f"{sf001}/order_records.parquet").count() - spark.sql(
+        "SELECT count(*) FROM fact_orders WHERE customer_unique_id IS NULL"
+    ).collect()[0][0]
+
+
+def test_published_reports_load_back(spark, sf001):
+    from mercato.plans.publish import MissingReportsError, load_published, publish_reports
+
+    out = tempfile.mkdtemp(prefix="published-")
+    with pytest.raises(MissingReportsError) as err:
+        load_published(spark, out)
+    assert "monthly_sales" in err.value.missing and "dashboard_metrics" in err.value.missing
+    publish_reports(spark, sf001, out)
+    tables = load_published(spark, out)
+    assert tables["monthly_sales"].count() > 0 and tables["dashboard_metrics"].count() == 1
