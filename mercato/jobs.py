@@ -264,6 +264,14 @@ def customer_geography_prefix(spark: SparkSession, root: str) -> DataFrame:
     return measures.customer_geography_prefix(_model(spark, root))
 
 
+def seller_state_measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures.seller_state_measures(_model(spark, root))
+
+
+def quarterly_measures(spark: SparkSession, root: str) -> DataFrame:
+    return measures.quarterly_measures(_model(spark, root))
+
+
 def sliced_measures(spark: SparkSession, root: str) -> DataFrame:
     """Slicers at their defaults (no payment-type or score filter)."""
     return measures.sliced_measures(_model(spark, root))

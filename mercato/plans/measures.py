@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
@@ -231,10 +231,12 @@ SELECT ia.product_revenue, ia.freight_value, oa.orders, oa.delivered_orders, ia.
 FROM ia, oa
 """
 
-MONTHLY_MEASURES_SQL = f"""
+def _period_measures_sql(period_sql: str, period_name: str) -> str:
+    """Order, revenue, delivery, review and payment measures per calendar period of the purchase date."""
+    return f"""
 WITH o AS ({FACT_ORDERS_SQL}), r AS ({FACT_REVIEWS_BY_ORDER_SQL}),
-     om AS (SELECT *, strftime(purchase_date, '%Y-%m') AS year_month FROM o WHERE purchase_date IS NOT NULL),
-     oa AS (SELECT year_month, count(DISTINCT order_id) AS orders,
+     om AS (SELECT *, {period_sql} AS period FROM o WHERE purchase_date IS NOT NULL),
+     oa AS (SELECT period, count(DISTINCT order_id) AS orders,
                    count(DISTINCT order_id) FILTER (WHERE order_status = 'delivered') AS delivered_orders,
                    count(DISTINCT customer_unique_id) + max(CASE WHEN customer_unique_id IS NULL THEN 1 ELSE 0 END)
                      AS customers,
@@ -242,18 +244,31 @@ WITH o AS ({FACT_ORDERS_SQL}), r AS ({FACT_REVIEWS_BY_ORDER_SQL}),
                    count(DISTINCT order_id) FILTER (WHERE order_status = 'delivered' AND delivery_late) AS late,
                    count(DISTINCT order_id) FILTER (WHERE order_status = 'delivered' AND delivery_late IS NOT NULL)
                      AS dated
-            FROM om GROUP BY year_month),
-     ia AS (SELECT om.year_month, sum(i.price) AS product_revenue, sum(i.freight_value) AS freight_value
-            FROM order_items i JOIN om ON i.order_id = om.order_id GROUP BY om.year_month),
-     ra AS (SELECT om.year_month, avg(r.avg_review_score) AS average_order_review
-            FROM r JOIN om ON r.order_id = om.order_id GROUP BY om.year_month),
-     pa AS (SELECT om.year_month, sum(p.payment_value) AS payment_value
-            FROM order_payments p JOIN om ON p.order_id = om.order_id GROUP BY om.year_month)
-SELECT oa.year_month, ia.product_revenue, ia.freight_value, oa.orders, oa.delivered_orders, oa.customers,
-       ia.product_revenue::DOUBLE / nullif(oa.orders, 0) AS average_order_value,
+            FROM om GROUP BY period),
+     ia AS (SELECT om.period, sum(i.price) AS product_revenue, sum(i.freight_value) AS freight_value
+            FROM order_items i JOIN om ON i.order_id = om.order_id GROUP BY om.period),
+     ra AS (SELECT om.period, avg(r.avg_review_score) AS average_order_review
+            FROM r JOIN om ON r.order_id = om.order_id GROUP BY om.period),
+     pa AS (SELECT om.period, sum(p.payment_value) AS payment_value
+            FROM order_payments p JOIN om ON p.order_id = om.order_id GROUP BY om.period)
+SELECT oa.period AS {period_name}, ia.product_revenue, ia.freight_value, oa.orders, oa.delivered_orders,
+       oa.customers, ia.product_revenue::DOUBLE / nullif(oa.orders, 0) AS average_order_value,
        oa.average_delivery_days, oa.late::DOUBLE / nullif(oa.dated, 0) AS late_delivery_rate,
        ra.average_order_review, pa.payment_value
-FROM oa LEFT JOIN ia USING (year_month) LEFT JOIN ra USING (year_month) LEFT JOIN pa USING (year_month)
+FROM oa LEFT JOIN ia USING (period) LEFT JOIN ra USING (period) LEFT JOIN pa USING (period)
+"""
+
+
+MONTHLY_MEASURES_SQL = _period_measures_sql("strftime(purchase_date, '%Y-%m')", "year_month")
+
+QUARTERLY_MEASURES_SQL = _period_measures_sql("year(purchase_date) || '-Q' || quarter(purchase_date)", "year_quarter")
+
+SELLER_STATE_MEASURES_SQL = """
+SELECT s.seller_state, sum(i.price) AS product_revenue, sum(i.freight_value) AS freight_value,
+       count(DISTINCT i.order_id) AS orders_with_selected_items,
+       sum(i.price)::DOUBLE / nullif(count(DISTINCT i.order_id), 0) AS selected_category_aov
+FROM order_items i JOIN sellers s ON i.seller_id = s.seller_id
+GROUP BY s.seller_state
 """
 
 STATUS_MEASURES_SQL = f"""
@@ -333,3 +348,191 @@ SELECT (SELECT sum(price) FROM order_items) AS product_revenue,
        (SELECT count(*) FROM order_reviews) AS review_records,
        (SELECT avg(review_score) FROM order_reviews) AS average_review_score
 """
+
+
+# ---------------------------------------------------------------- measures by any model attribute
+
+# Attributes that reach an order (and through order_id its lines, payments, reviews
+# and order-category rows), with the dimension that carries them.
+DATE_ATTRIBUTES = (
+    "year", "quarter", "year_quarter", "month_number", "month_name", "year_month", "year_month_sort", "date",
+)
+CUSTOMER_ATTRIBUTES = ("customer_state", "customer_city", "customer_zip_code_prefix", "customer_unique_id")
+ORDER_ATTRIBUTES = ("order_status",)
+# Attributes that reach item lines only (the category also reaches order-category rows).
+PRODUCT_ATTRIBUTES = ("category_english", "product_id", "product_category_name")
+SELLER_ATTRIBUTES = ("seller_id", "seller_state", "seller_city", "seller_zip_code_prefix")
+
+MEASURE_NAMES = (
+    "product_revenue", "freight_value", "orders", "delivered_orders", "orders_with_selected_items", "customers",
+    "average_order_value", "selected_category_aov", "average_delivery_days", "late_delivered_orders",
+    "dated_delivered_orders", "late_delivery_rate", "average_order_review", "category_delivery_days",
+    "category_review_score", "payment_value",
+)
+
+# Base aggregates each measure needs; ratios are formed from them after aggregation.
+_NEEDS = {
+    "product_revenue": [M.PRODUCT_REVENUE],
+    "freight_value": [M.FREIGHT_VALUE],
+    "orders": [M.ORDER_COUNT],
+    "delivered_orders": [M.DELIVERED_ORDERS],
+    "orders_with_selected_items": [M.ORDERS_WITH_SELECTED_ITEMS],
+    "customers": [M.CUSTOMERS],
+    "average_order_value": [M.PRODUCT_REVENUE, M.ORDER_COUNT],
+    "selected_category_aov": [M.PRODUCT_REVENUE, M.ORDERS_WITH_SELECTED_ITEMS],
+    "average_delivery_days": [M.DELIVERY_MICROS, M.DATED_ORDERS_ANY_STATUS],
+    "late_delivered_orders": [M.LATE_DELIVERED_ORDERS],
+    "dated_delivered_orders": [M.DATED_DELIVERED_ORDERS],
+    "late_delivery_rate": [M.LATE_DELIVERED_ORDERS, M.DATED_DELIVERED_ORDERS],
+    "average_order_review": [M.AVERAGE_ORDER_REVIEW],
+    "category_delivery_days": [M.CATEGORY_DELIVERY_DAYS],
+    "category_review_score": [M.CATEGORY_REVIEW_SCORE],
+    "payment_value": [M.PAYMENT_VALUE],
+}
+_RATIOS = {
+    "average_order_value": M.average_order_value,
+    "selected_category_aov": M.selected_category_aov,
+    "average_delivery_days": M.average_delivery_days,
+    "late_delivery_rate": M.late_delivery_rate,
+}
+# Measures whose own status condition replaces a grouping or filter on order status.
+_STATUS_OVERRIDING = {"delivered_orders", "late_delivered_orders", "dated_delivered_orders"}
+
+
+def _order_attribute(m: Model, by: str) -> DataFrame:
+    """(order_id, __g) for an attribute that reaches orders; orders without a member are left out."""
+    orders = m.fact_orders
+    if by in DATE_ATTRIBUTES:
+        cal = m.dim_date.select(F.col("date").alias("purchase_date"), _date_attribute(by).alias("__g"))
+        return orders.select("order_id", "purchase_date").join(cal, "purchase_date", "inner").select("order_id", "__g")
+    if by in CUSTOMER_ATTRIBUTES:
+        cust = m.dim_customers.select("customer_id", F.col(by).alias("__g"))
+        return orders.select("order_id", "customer_id").join(cust, "customer_id", "inner").select("order_id", "__g")
+    return orders.select("order_id", F.col(by).alias("__g"))
+
+
+def _date_attribute(by: str) -> Column:
+    """A calendar column of dim_date; ``year_quarter`` is derived as 'YYYY-Qn'."""
+    if by == "year_quarter":
+        return F.concat(F.col("year").cast("string"), F.lit("-"), F.col("quarter"))
+    return F.col(by)
+
+
+def _line_attribute(m: Model, lines: DataFrame, by: str) -> DataFrame:
+    if by == "category_english":
+        return lines.withColumn("__g", F.col("category_english"))
+    if by in PRODUCT_ATTRIBUTES:
+        prod = m.dim_products.select("product_id", F.col(by).alias("__g")) if by != "product_id" else None
+        return lines.withColumn("__g", F.col("product_id")) if prod is None else lines.join(prod, "product_id", "inner")
+    sellers = m.dim_sellers.select("seller_id", F.col(by).alias("__g")) if by != "seller_id" else None
+    if sellers is None:
+        return lines.join(m.dim_sellers.select("seller_id"), "seller_id", "left_semi").withColumn("__g", F.col("seller_id"))
+    return lines.join(sellers, "seller_id", "inner")
+
+
+def _keyed_fact(m: Model, fact: str, by: str) -> DataFrame | None:
+    """The fact's rows with the group value ``__g``, or None when the attribute does not reach the fact."""
+    order_side = by in DATE_ATTRIBUTES + CUSTOMER_ATTRIBUTES + ORDER_ATTRIBUTES
+    tables = {
+        M.ORDERS: _orders_fact(m),
+        M.ITEMS: m.fact_order_items,
+        M.PAYMENTS: m.fact_payments,
+        M.REVIEWS_BY_ORDER: m.fact_reviews_by_order,
+        M.ORDER_CATEGORY: m.fact_order_category,
+    }
+    table = tables[fact]
+    if order_side:
+        return table.join(_order_attribute(m, by), "order_id", "inner")
+    if fact == M.ITEMS:
+        return _line_attribute(m, table, by)
+    if fact == M.ORDER_CATEGORY and by == "category_english":
+        return table.withColumn("__g", F.col("category_english"))
+    return None
+
+
+def evaluate_measures(m: Model, by: str, names: Sequence[str] = MEASURE_NAMES) -> DataFrame:
+    """The named measures grouped by one model attribute, along the one-way relationships.
+
+    Each fact is aggregated on its own: by the attribute where the attribute
+    reaches it, otherwise as one total repeated on every row (orders under a
+    seller grouping, for example). Delivered-order measures replace a grouping
+    on order status instead of narrowing it. Rows are the attribute values
+    that at least one reached fact carries; ratios are formed last.
+    """
+    known = DATE_ATTRIBUTES + CUSTOMER_ATTRIBUTES + ORDER_ATTRIBUTES + PRODUCT_ATTRIBUTES + SELLER_ATTRIBUTES
+    if by not in known:
+        raise ValueError(f"unknown attribute {by!r}; choose one of {', '.join(known)}")
+    unknown = [n for n in names if n not in _NEEDS]
+    if unknown:
+        raise ValueError(f"unknown measures: {', '.join(unknown)}")
+
+    grouped: dict[str, list[M.Measure]] = {}
+    totals: dict[str, list[M.Measure]] = {}
+    for name in names:
+        for base in _NEEDS[name]:
+            reached = _keyed_fact(m, base.fact, by) is not None and not (
+                by == "order_status" and base.name in _STATUS_OVERRIDING
+            )
+            target = grouped if reached else totals
+            bucket = target.setdefault(base.fact, [])
+            if base.name not in [b.name for b in bucket]:
+                bucket.append(base)
+
+    parts = [
+        _agg(_keyed_fact(m, fact, by), measures, ["__g"]) for fact, measures in grouped.items()
+    ]
+    if parts:
+        rows = parts[0]
+        for i, part in enumerate(parts[1:]):
+            renamed = part.withColumnRenamed("__g", f"__g{i}")
+            rows = rows.join(renamed, F.col("__g").eqNullSafe(F.col(f"__g{i}")), "full_outer").select(
+                F.coalesce(F.col("__g"), F.col(f"__g{i}")).alias("__g"),
+                *[c for c in rows.columns if c != "__g"],
+                *[c for c in renamed.columns if c != f"__g{i}"],
+            )
+    else:
+        rows = _attribute_domain(m, by)
+    for fact, measures in totals.items():
+        table = {
+            M.ORDERS: _orders_fact(m),
+            M.ITEMS: m.fact_order_items,
+            M.PAYMENTS: m.fact_payments,
+            M.REVIEWS_BY_ORDER: m.fact_reviews_by_order,
+            M.ORDER_CATEGORY: m.fact_order_category,
+        }[fact]
+        rows = rows.crossJoin(F.broadcast(_agg(table, measures)))
+    out = [F.col("__g").alias(by)]
+    for name in names:
+        out.append(_RATIOS[name]().alias(name) if name in _RATIOS else F.col(name))
+    return rows.select(*out).orderBy(F.asc_nulls_first(by))
+
+
+def _attribute_domain(m: Model, by: str) -> DataFrame:
+    """Distinct values of an attribute from its dimension (used when no fact is grouped by it)."""
+    if by in DATE_ATTRIBUTES:
+        return m.dim_date.select(_date_attribute(by).alias("__g")).distinct()
+    if by in CUSTOMER_ATTRIBUTES:
+        source = m.dim_customers
+    elif by in ORDER_ATTRIBUTES:
+        source = m.fact_orders
+    elif by in PRODUCT_ATTRIBUTES:
+        source = m.dim_products
+    else:
+        source = m.dim_sellers
+    return source.select(F.col(by).alias("__g")).distinct()
+
+
+def seller_state_measures(m: Model) -> DataFrame:
+    """Line measures per seller state: revenue, freight, orders reached and revenue per such order."""
+    return evaluate_measures(
+        m, "seller_state", ["product_revenue", "freight_value", "orders_with_selected_items", "selected_category_aov"]
+    )
+
+
+def quarterly_measures(m: Model) -> DataFrame:
+    """Order, revenue, delivery, review and payment measures per purchase quarter of each year ('2023-Q2')."""
+    names = [
+        "product_revenue", "freight_value", "orders", "delivered_orders", "customers", "average_order_value",
+        "average_delivery_days", "late_delivery_rate", "average_order_review", "payment_value",
+    ]
+    return evaluate_measures(m, "year_quarter", names)
