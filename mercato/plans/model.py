@@ -195,8 +195,11 @@ def fact_order_category(items_fact: DataFrame, orders: DataFrame, reviews_by_ord
     ``orders`` is the order table with derived columns (``order_facts`` or
     ``fact_orders``); it is looked up by ``order_id`` with a uniqueness check.
     """
+    # One shuffle by order_id serves both the (order, category) aggregate and the
+    # joins on order_id; an order has few lines, so a map-side combine would save little.
     per_pair = (
         items_fact.where(F.col("category_english").isNotNull() & F.col("order_id").isNotNull())
+        .repartition("order_id")
         .groupBy("order_id", "category_english")
         .agg(
             F.sum("price").alias("category_product_revenue"),
