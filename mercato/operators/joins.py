@@ -16,10 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-class DuplicateKeyError(ValueError):
-    """A lookup table has a repeated key on the side that must be unique."""
-
-
 def _keys(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 

@@ -12,10 +12,11 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
+from mercato.operators.joins import orphans
 from mercato.sources.schemas import PROFILED_TIMESTAMPS, RAW_TABLES
 
 
@@ -29,21 +30,29 @@ def surplus_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     )
 
 
-def _missing_counts(df: DataFrame) -> list[Column]:
-    return [F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(df.columns)]
-
-
 def profile_table(name: str, df: DataFrame, timestamps: Sequence[str] = ()) -> DataFrame:
-    """One audit row for one table: rows, columns, duplicate rows, missing cells and their spread."""
+    """One audit row for one table: rows, columns, duplicate rows, missing cells and their spread.
+
+    The table is read once: rows collapse to distinct rows with their multiplicity
+    (map-side combined, so copies cost little), and every figure is a sum or a
+    min/max over those distinct rows.
+    """
     cols = df.columns
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    n = F.col("__n")
     stamp_aggs = []
     for i, c in enumerate(timestamps):
         stamp_aggs += [F.min(c).alias(f"__min_{i}"), F.max(c).alias(f"__max_{i}")]
-    stats = df.agg(F.count(F.lit(1)).alias("row_count"), *_missing_counts(df), *stamp_aggs)
+    stats = distinct.agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("row_count"),
+        F.coalesce(F.sum(n - 1), F.lit(0)).alias("surplus"),
+        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), n)), F.lit(0)).alias(f"__null_{i}") for i, c in enumerate(cols)],
+        *stamp_aggs,
+    )
     nulls = [F.col(f"__null_{i}") for i in range(len(cols))]
     missing_by_column = F.concat_ws(
         "; ",
-        *[F.when(n > 0, F.concat(F.lit(f"{c}="), n.cast("string"))) for c, n in zip(cols, nulls)],
+        *[F.when(v > 0, F.concat(F.lit(f"{c}="), v.cast("string"))) for c, v in zip(cols, nulls)],
     )
     date_ranges = F.concat_ws(
         "; ",
@@ -55,11 +64,11 @@ def profile_table(name: str, df: DataFrame, timestamps: Sequence[str] = ()) -> D
         ],
     )
     missing_cells = reduce(lambda a, b: a + b, nulls) if nulls else F.lit(0)
-    return stats.crossJoin(surplus_rows(df)).select(
+    return stats.select(
         F.lit(name).alias("table_name"),
-        "row_count",
+        F.col("row_count").cast("bigint").alias("row_count"),
         F.lit(len(cols)).cast("int").alias("column_count"),
-        F.col("surplus").alias("duplicate_full_rows"),
+        F.col("surplus").cast("bigint").alias("duplicate_full_rows"),
         missing_cells.cast("bigint").alias("missing_cells"),
         missing_by_column.alias("missing_by_column"),
         date_ranges.alias("date_ranges"),
@@ -104,10 +113,9 @@ def orphan_item_lines(items: DataFrame, orders: DataFrame, products: DataFrame,
 
 
 def _count_anti(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    keys = parent.select(F.col(parent_column).alias("__k")).where(F.col("__k").isNotNull()).distinct()
-    return child.join(keys, F.col(column) == F.col("__k"), "left_anti").agg(
-        F.count(F.lit(1)).cast("bigint").alias("count")
-    )
+    """Rows of ``child`` whose ``column`` matches no ``parent_column`` value (NULL included), counted."""
+    keys = parent.select(F.col(parent_column).alias(column)).distinct()
+    return orphans(child.select(column), keys, column).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 
 
 def _check(name: str, counted: DataFrame, column: str = "count") -> DataFrame:

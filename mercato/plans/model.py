@@ -243,8 +243,11 @@ class Model:
         return getattr(self, name)
 
     def use(self, name: str, table: DataFrame) -> None:
-        """Use an already written table for ``name`` (for tables not yet built)."""
+        """Use an already written table for ``name`` from now on, also in tables built later."""
         self._given[name] = table
+        self.__dict__[name] = table
+        if name == "fact_orders":
+            self.__dict__.pop("order_facts", None)
 
     def _pick(self, name: str, build):
         return self._given[name] if name in self._given else build()
