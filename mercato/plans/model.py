@@ -16,6 +16,8 @@ Relationships (filters flow along the arrows only)::
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -335,6 +337,24 @@ class Model:
             lambda: fact_order_category(self.fact_order_items, self.order_facts, self.fact_reviews_by_order),
         )
 
+    @contextmanager
+    def persisted(self, *names: str) -> Iterator["Model"]:
+        """Keep the named tables in executor storage while a job computes several results from them.
+
+        Blocks lost with an executor are recomputed from lineage; the tables are
+        released when the block ends.
+        """
+        kept = []
+        for name in names:
+            table = getattr(self, name).persist()
+            self.__dict__[name] = table
+            kept.append(table)
+        try:
+            yield self
+        finally:
+            for table in kept:
+                table.unpersist()
+
     def tables(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in MODEL_TABLES}
 

@@ -63,6 +63,9 @@ def load_model(spark: SparkSession, model_dir: str, root: str) -> Model:
     return Model(Sources(spark, root), tables)
 
 
+# Model pieces that most reports read; kept in executor storage while a job publishes.
+SHARED_BY_REPORTS = ("order_facts", "fact_order_items", "fact_reviews_by_order")
+
 PUBLISHED_REPORTS = (
     "monthly_sales",
     "category_sales",
@@ -84,14 +87,15 @@ def publish_reports(spark: SparkSession, root: str, out: str | None = None) -> D
     out = (out or f"{output_dir(spark)}/reports").rstrip("/")
     m = Model.from_root(spark, root)
     counts: list[tuple[str, int]] = []
-    for name in PUBLISHED_REPORTS:
-        counts.append((name, sinks.write_csv(getattr(reports, name)(m), f"{out}/{name}")))
-        if name == "state_sales":
-            written = sinks.read_csv_table(spark, f"{out}/state_sales", reports.state_sales(m).schema)
-            counts.append(("region_sales", sinks.write_csv(written, f"{out}/region_sales")))
-    sinks.write_csv(reports.headline_summary(m), f"{out}/headline_summary")
-    sinks.write_csv(reports.revenue_leaders(m), f"{out}/revenue_leaders")
-    sinks.write_csv(reports.dashboard_metrics(m), f"{out}/dashboard_metrics")
+    with m.persisted(*SHARED_BY_REPORTS):
+        for name in PUBLISHED_REPORTS:
+            counts.append((name, sinks.write_csv(getattr(reports, name)(m), f"{out}/{name}")))
+            if name == "state_sales":
+                written = sinks.read_csv_table(spark, f"{out}/state_sales", reports.state_sales(m).schema)
+                counts.append(("region_sales", sinks.write_csv(written, f"{out}/region_sales")))
+        sinks.write_csv(reports.headline_summary(m), f"{out}/headline_summary")
+        sinks.write_csv(reports.revenue_leaders(m), f"{out}/revenue_leaders")
+        sinks.write_csv(reports.dashboard_metrics(m), f"{out}/dashboard_metrics")
     return sinks.manifest(spark, counts, "report_name")
 
 
@@ -110,23 +114,28 @@ DASHBOARD_REPORTS = (
 def kpi_dashboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write the static dashboard's data (eight reports and the KPI row as JSON records); return the KPI row.
 
+    The KPI row is also kept as a one-row table, which is what the job returns.
+
     Every record is one JSON line ``{"report": ..., "data": {...}}``; all parts are
     aggregates, so the data file stays small whatever the input size.
     """
     out = (out or f"{output_dir(spark)}/dashboard").rstrip("/")
     m = Model.from_root(spark, root)
-    kpis = reports.kpi_row(m)
-    parts = [sinks.json_records(getattr(reports, name)(m), name) for name in DASHBOARD_REPORTS]
-    parts.append(sinks.json_records(kpis, "kpis"))
-    sinks.write_text(reduce(DataFrame.unionByName, parts), f"{out}/data")
-    return kpis
+    with m.persisted(*SHARED_BY_REPORTS):
+        kpis = reports.kpi_row(m)
+        parts = [sinks.json_records(getattr(reports, name)(m), name) for name in DASHBOARD_REPORTS]
+        parts.append(sinks.json_records(kpis, "kpis"))
+        sinks.write_text(reduce(DataFrame.unionByName, parts), f"{out}/data")
+        sinks.write_parquet(kpis, f"{out}/kpis")
+    return spark.read.parquet(f"{out}/kpis")
 
 
 def export_model_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Export the twelve model tables as headed CSV folders that round-trip exactly; return a manifest."""
     out = (out or f"{output_dir(spark)}/model_csv").rstrip("/")
     m = Model.from_root(spark, root)
-    counts = [(name, sinks.write_csv(m[name], f"{out}/{name}")) for name in MODEL_TABLES]
+    with m.persisted("dim_geolocation", "dim_products", "order_facts", "fact_order_items", "fact_reviews_by_order"):
+        counts = [(name, sinks.write_csv(m[name], f"{out}/{name}")) for name in MODEL_TABLES]
     return sinks.manifest(spark, counts, "table_name")
 
 
