@@ -169,3 +169,15 @@ def test_empty_status_list_selects_nothing_and_empty_states_mean_all(spark):
     assert (float(empty["product_revenue"]), empty["orders"], empty["customers"], empty["aov"]) == (0.0, 0, 0, 0.0)
     everyone = one(scoped_kpis(ScopedModel(m, Scope(states=()))))
     assert everyone["orders"] == 1 and everyone["aov"] == 10.0
+
+
+def test_written_tables_replace_built_ones(spark):
+    m = model(
+        spark,
+        order_customers=[customer("c1", "u1", prefix="01000")],
+        geolocation=[("01000", -1.0, -2.0, "x", "AA")],
+    )
+    assert one(m.dim_geolocation)["latitude"] == -1.0
+    written = spark.createDataFrame([("01000", -9.0, -8.0)], "geolocation_zip_code_prefix string, latitude double, longitude double")
+    m.use("dim_geolocation", written)
+    assert one(m.dim_customers)["latitude"] == -9.0
