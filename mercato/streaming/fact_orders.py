@@ -53,7 +53,12 @@ def process_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: in
     new_orders = batch.where(F.col("kind") == "order").select(*ORDER_COLUMNS)
 
     write_batch(new_customers, base, "customers", batch_id)
-    known = read_log(spark, base, "customers", CUSTOMER_LOG, before=batch_id + 1).drop(BATCH)
+    # Only the customers this batch's orders name; the batch's keys are the small side.
+    known = (
+        read_log(spark, base, "customers", CUSTOMER_LOG, before=batch_id + 1)
+        .drop(BATCH)
+        .join(new_orders.select("customer_id"), "customer_id", "left_semi")
+    )
     fresh = _facts(new_orders, known)
 
     earlier_orders = read_log(spark, base, "orders", ORDER_LOG, before=batch_id).drop(BATCH)

@@ -56,10 +56,13 @@ def process_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: in
     per_order = pairs.groupBy("order_id", "month").agg(F.sum("price").alias("revenue"))
     # An order is new to the result unless it already had a pair: it was logged
     # before this batch and one of its lines was too.
+    # Only this batch's orders matter, so both logs are narrowed to them first.
+    touched = per_order.select("order_id")
     counted_before = (
         orders_so_far.where(F.col(BATCH) < batch_id)
         .select("order_id")
-        .join(earlier_lines.select("order_id"), "order_id", "left_semi")
+        .join(touched, "order_id", "left_semi")
+        .join(earlier_lines.select("order_id").join(touched, "order_id", "left_semi"), "order_id", "left_semi")
     )
     delta = (
         per_order.join(counted_before.withColumn("__seen", F.lit(True)), "order_id", "left")
