@@ -17,6 +17,9 @@ single task. The exact median here splits the work:
    are ordered to read the exact values. No task sees more than roughly one
    bucket of one group.
 
+Which path a query needs is known from one small aggregate (the largest group's
+row count), so when no group is hot the plan holds only the first two steps.
+
 For an even count the result is the mean of the two middle values, as usual.
 """
 
@@ -40,38 +43,43 @@ def _long_form(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     return melted.select(key, F.col("__column").cast("string").alias("__column"), F.col("__value").cast("double").alias("__value"))
 
 
+def _pairs(long: DataFrame, grp: list[str]) -> DataFrame:
+    """Distinct (group, value) pairs with their multiplicity; a group's NULLs form one pair."""
+    return long.groupBy(*grp, "__value").agg(F.count(F.lit(1)).alias("__n"))
+
+
+def _ranked_medians(pairs: DataFrame, grp: list[str]) -> DataFrame:
+    """Median per group by ordering the group's distinct values (groups of bounded size only)."""
+    present = F.col("__value").isNotNull()
+    ordered = (
+        Window.partitionBy(*grp).orderBy(F.asc_nulls_last("__value"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    counted = F.when(present, F.col("__n"))
+    ranked = (
+        pairs.withColumn("__last", F.sum(counted).over(ordered))
+        .withColumn("__total", F.sum(counted).over(Window.partitionBy(*grp)))
+        .withColumn("__first", F.col("__last") - F.col("__n") + 1)
+    )
+    lo = present & F.floor((F.col("__total") + 1) / 2).between(F.col("__first"), F.col("__last"))
+    hi = present & (F.floor(F.col("__total") / 2) + 1).between(F.col("__first"), F.col("__last"))
+    return ranked.groupBy(*grp).agg(
+        ((F.max(F.when(lo, F.col("__value"))) + F.max(F.when(hi, F.col("__value")))) / 2).alias("__median")
+    )
+
+
 def _medians_long(long: DataFrame, key: str, max_values_per_task: int, buckets: int) -> DataFrame:
     grp = [key, "__column"]
-    # NULL values stay in the pairs (as one pair per group) so that every key is listed.
-    all_pairs = long.groupBy(*grp, "__value").agg(F.count(F.lit(1)).alias("__n"))
+    all_pairs = _pairs(long, grp)
     pairs = all_pairs.where(F.col("__value").isNotNull())
-    stats = all_pairs.groupBy(*grp).agg(
-        F.count("__value").alias("__distinct"),
-        F.sum(F.when(F.col("__value").isNotNull(), F.col("__n"))).alias("__total"),
-    )
+    stats = pairs.groupBy(*grp).agg(F.count(F.lit(1)).alias("__distinct"), F.sum("__n").alias("__total"))
     # Hot groups each hold more than max_values_per_task distinct values, so there
     # are at most (distinct pairs / max_values_per_task) of them: a list small
     # enough to broadcast, which routes pairs without shuffling them.
     hot_groups = F.broadcast(stats.where(F.col("__distinct") > max_values_per_task).select(*grp, "__total"))
 
-    listed = stats.select(*grp, F.lit(None).cast("double").alias("__median"))
-    # Groups of bounded size: order each group's distinct values once and read the
-    # values at the two middle ranks from the running multiplicity.
-    ordered = Window.partitionBy(*grp).orderBy("__value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(*grp)
-    ranked = (
-        pairs.join(hot_groups, grp, "left_anti")
-        .withColumn("__last", F.sum("__n").over(ordered))
-        .withColumn("__total", F.sum("__n").over(whole))
-        .withColumn("__first", F.col("__last") - F.col("__n") + 1)
-    )
-    lo = F.floor((F.col("__total") + 1) / 2).between(F.col("__first"), F.col("__last"))
-    hi = (F.floor(F.col("__total") / 2) + 1).between(F.col("__first"), F.col("__last"))
-    cold = (
-        ranked.where(lo | hi)
-        .groupBy(*grp)
-        .agg(((F.max(F.when(lo, F.col("__value"))) + F.max(F.when(hi, F.col("__value")))) / 2).alias("__median"))
-    )
+    # Every other group (including groups with only NULL values) is ordered whole.
+    cold = _ranked_medians(all_pairs.join(hot_groups.select(*grp), grp, "left_anti"), grp)
 
     # Hot groups: bucket boundaries from a mergeable quantile sketch over the
     # group's distinct values, so each bucket holds about 1/buckets of them.
@@ -108,7 +116,7 @@ def _medians_long(long: DataFrame, key: str, max_values_per_task: int, buckets:
     hi = located.where(F.col("__hi").between(F.col("__first"), F.col("__last"))).select(*grp, F.col("__value").alias("__hi_value"))
     hot = lo.join(hi, grp, "inner").select(*grp, ((F.col("__lo_value") + F.col("__hi_value")) / 2).alias("__median"))
 
-    return listed.unionByName(cold).unionByName(hot)
+    return cold.unionByName(hot)
 
 
 def _wide(medians_long: DataFrame, key: str, values: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -132,6 +140,12 @@ def exact_medians(
     """
     names = list(names or values)
     long = _long_form(df, key, values)
+    # A group cannot hold more distinct values than rows. When no group has more rows
+    # than one task may order, the hot-group path is left out of the plan; finding
+    # out is one small aggregate whose single number comes back to the driver.
+    largest = df.where(F.col(key).isNotNull()).groupBy(key).count().agg(F.max("count")).first()[0]
+    if (largest or 0) <= max_values_per_task:
+        return _wide(_ranked_medians(_pairs(long, [key, "__column"]), [key, "__column"]), key, values, names)
     return _wide(_medians_long(long, key, max_values_per_task, buckets), key, values, names)
 
 
