@@ -1,12 +1,9 @@
-"""Session helpers: where jobs write, where they checkpoint, and a session for the command line.
+"""Session helpers: where jobs write, and a session configured for large inputs.
 
-Output and checkpoint folders come from the session so that on a cluster they
-are the shared folders the cluster is configured with:
-
-* ``mercato.output.dir`` (a session setting) is the root for written tables;
-  when unset, ``<spark.sql.warehouse.dir>/mercato`` is used.
-* ``spark.checkpoint.dir`` is read from the session; only when it is unset does
-  ``checkpoint_dir`` set one, under the output root.
+The output folder comes from the session so that on a cluster it is the shared
+folder the cluster is configured with: ``mercato.output.dir`` (a session
+setting) is the root for written tables; when unset,
+``<spark.sql.warehouse.dir>/mercato`` is used.
 """
 
 from __future__ import annotations
@@ -25,17 +22,6 @@ def output_dir(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/mercato"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set under the output root only if none is configured."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if current:
-        return current.rstrip("/")
-    path = f"{output_dir(spark)}/_checkpoints"
-    sc.setCheckpointDir(path)
-    return sc.getCheckpointDir() or path
-
-
 # Settings for large inputs on many executors. Adaptive execution re-plans at run
 # time: it coalesces small shuffle partitions, splits skewed join partitions and
 # turns a join into a broadcast only when the measured side is under the

@@ -7,7 +7,7 @@ whose ``foreachBatch`` writes everything it produces for micro-batch ``N`` into
 folders named after ``N`` (replacing them if the batch is replayed after a
 failure), and reads earlier batches only. A replayed batch therefore rewrites
 exactly what it wrote before: no record is lost or counted twice, and a
-restart resumes from the checkpoint.
+restart resumes from the checkpoint, kept beside the job's output.
 """
 
 from __future__ import annotations
@@ -15,11 +15,11 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.session import checkpoint_dir, output_dir
+from mercato.session import output_dir
 from mercato.sources.schemas import RAW_SCHEMAS
 
 BATCH = "batch"
@@ -31,10 +31,13 @@ def source_id(root: str) -> str:
 
 
 def stream_locations(spark: SparkSession, job: str, root: str) -> tuple[str, str]:
-    """(output folder, streaming checkpoint folder) of one job over one input folder."""
-    sid = source_id(root)
-    streaming_root = spark.conf.get("spark.sql.streaming.checkpointLocation", None) or f"{checkpoint_dir(spark)}/streams"
-    return f"{output_dir(spark)}/streams/{job}/{sid}", f"{streaming_root.rstrip('/')}/{job}/{sid}"
+    """(output folder, streaming checkpoint folder) of one job over one input folder.
+
+    The checkpoint lives inside the job's output folder, so the record of what
+    was processed and what was written always move, and survive, together.
+    """
+    base = f"{output_dir(spark)}/streams/{job}/{source_id(root)}"
+    return base, f"{base}/_checkpoint"
 
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -87,7 +90,3 @@ def run_available(query_builder, checkpoint: str, name: str):
     query = query_builder.option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
-
-
-def struct_of(columns: list[str]) -> Column:
-    return F.struct(*[F.col(c) for c in columns])
