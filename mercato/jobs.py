@@ -1,10 +1,12 @@
 """Jobs: each takes a Spark session and the folder of raw tables and returns a DataFrame.
 
 These are the entry points a scheduler or notebook calls. Each builds the
-model lazily over the raw tables under ``root`` and returns the lazy result;
-nothing is collected to the driver. Jobs that write (the model build, report
-publishing, exports, streams) write under the session's output folder, see
-``mercato.session.output_dir``.
+model lazily over the raw tables under ``root`` and returns the result;
+nothing is collected to the driver. Model tables, the audit, the checks, the
+quarantined lines and the headline rows are also written as tables (replacing
+earlier ones) under ``<output>/tables/`` and returned as written; the model
+build, report publishing, exports and streams write their own folders. The
+output root is the session's, see ``mercato.session.output_dir``.
 """
 
 from __future__ import annotations
@@ -15,6 +17,8 @@ from mercato.operators import quality
 from mercato.plans import exploration, measures, publish, reports, scope
 from mercato.plans.model import Model
 from mercato.plans.scope import Scope, ScopedModel
+from mercato.session import output_dir
+from mercato.sources import sinks
 from mercato.sources.schemas import RAW_TABLES
 from mercato.streaming import fact_orders as fact_orders_stream
 from mercato.streaming import monthly_sales as monthly_sales_stream
@@ -24,55 +28,67 @@ def _model(spark: SparkSession, root: str) -> Model:
     return Model.from_root(spark, root)
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet", order: list[str] | None = None) -> DataFrame:
+    """Write a result as the table ``name`` under the output folder (replacing it) and return the written table."""
+    path = f"{output_dir(spark)}/tables/{name}"
+    if fmt == "csv":
+        sinks.write_csv(df, path)
+        table = sinks.read_csv_table(spark, path, df.schema)
+    else:
+        sinks.write_parquet(df, path)
+        table = spark.read.parquet(path)
+    return table.orderBy(*order) if order else table
+
+
 # ---------------------------------------------------------------- model tables
 
 
 def dim_geolocation(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).dim_geolocation
+    return _written(spark, _model(spark, root).dim_geolocation, "dim_geolocation")
 
 
 def dim_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).dim_customers
+    return _written(spark, _model(spark, root).dim_customers, "dim_customers")
 
 
 def dim_products(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).dim_products
+    return _written(spark, _model(spark, root).dim_products, "dim_products")
 
 
 def dim_category(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).dim_category
+    return _written(spark, _model(spark, root).dim_category, "dim_category", order=["category_english"])
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).dim_date
+    return _written(spark, _model(spark, root).dim_date, "dim_date")
 
 
 def dim_sellers(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).dim_sellers
+    return _written(spark, _model(spark, root).dim_sellers, "dim_sellers")
 
 
 def fact_orders(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).fact_orders
+    return _written(spark, _model(spark, root).fact_orders, "fact_orders")
 
 
 def fact_order_items(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).fact_order_items
+    return _written(spark, _model(spark, root).fact_order_items, "fact_order_items")
 
 
 def fact_payments(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).fact_payments
+    return _written(spark, _model(spark, root).fact_payments, "fact_payments")
 
 
 def fact_reviews(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).fact_reviews
+    return _written(spark, _model(spark, root).fact_reviews, "fact_reviews")
 
 
 def fact_reviews_by_order(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).fact_reviews_by_order
+    return _written(spark, _model(spark, root).fact_reviews_by_order, "fact_reviews_by_order")
 
 
 def fact_order_category(spark: SparkSession, root: str) -> DataFrame:
-    return _model(spark, root).fact_order_category
+    return _written(spark, _model(spark, root).fact_order_category, "fact_order_category")
 
 
 # ---------------------------------------------------------------- reports
@@ -147,7 +163,7 @@ def review_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def headline_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.headline_summary(_model(spark, root))
+    return _written(spark, reports.headline_summary(_model(spark, root)), "headline_summary")
 
 
 def revenue_leaders(spark: SparkSession, root: str) -> DataFrame:
@@ -155,23 +171,27 @@ def revenue_leaders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dashboard_metrics(spark: SparkSession, root: str) -> DataFrame:
-    return reports.dashboard_metrics(_model(spark, root))
+    """The KPI row, also written as the headed CSV ``dashboard_metrics`` that the aggregate-only dashboard reads."""
+    return _written(spark, reports.dashboard_metrics(_model(spark, root)), "dashboard_metrics", fmt="csv")
 
 
 # ---------------------------------------------------------------- data quality
 
 
 def audit_raw_tables(spark: SparkSession, root: str) -> DataFrame:
-    return quality.audit_tables(_model(spark, root).sources.require(RAW_TABLES))
+    audit = quality.audit_tables(_model(spark, root).sources.require(RAW_TABLES))
+    return _written(spark, audit, "data_quality_audit")
 
 
 def relationship_checks(spark: SparkSession, root: str) -> DataFrame:
-    return quality.relationship_checks(_model(spark, root).sources.require(RAW_TABLES))
+    checks = quality.relationship_checks(_model(spark, root).sources.require(RAW_TABLES))
+    return _written(spark, checks, "relationship_checks")
 
 
 def orphan_item_lines(spark: SparkSession, root: str) -> DataFrame:
     t = _model(spark, root).sources
-    return quality.orphan_item_lines(t["order_items"], t["order_records"], t["products"], t["sellers"])
+    lines = quality.orphan_item_lines(t["order_items"], t["order_records"], t["products"], t["sellers"])
+    return _written(spark, lines, "orphan_item_lines")
 
 
 # ---------------------------------------------------------------- dashboard scope (default filters)

@@ -73,6 +73,13 @@ def write_batch(df: DataFrame, base: str, log: str, batch_id: int) -> None:
     df.withColumn(BATCH, F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(batch_folder(base, log, batch_id))
 
 
+def seed_logs(spark: SparkSession, base: str, logs: dict[str, T.StructType]) -> None:
+    """Give every log an empty folder beside its batches, so that reading a log never meets a missing path."""
+    for log, schema in logs.items():
+        empty = spark.createDataFrame([], schema).withColumn(BATCH, F.lit(None).cast("long"))
+        empty.write.mode("overwrite").parquet(f"{base}/{log}/{BATCH}_seed")
+
+
 def read_log(spark: SparkSession, base: str, log: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """All rows of a log (optionally only of batches before ``before``), empty if nothing was written yet."""
     full = T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())])

@@ -27,6 +27,7 @@ from mercato.streaming.common import (
     read_log,
     read_table_stream,
     run_available,
+    seed_logs,
     stream_locations,
     tagged_union,
     write_batch,
@@ -39,6 +40,16 @@ CUSTOMER_LOG = T.StructType(
     [T.StructField("customer_id", T.StringType()), T.StructField("customer_unique_id", T.StringType())]
 )
 ORDER_LOG = RAW_SCHEMAS["order_records"]
+CHANGE_LOG = T.StructType(
+    [
+        *RAW_SCHEMAS["order_records"].fields,
+        T.StructField("customer_unique_id", T.StringType()),
+        T.StructField("purchase_date", T.DateType()),
+        T.StructField("purchase_month", T.StringType()),
+        T.StructField("delivery_days", T.DoubleType()),
+        T.StructField("delivery_late", T.BooleanType()),
+    ]
+)
 
 
 def _facts(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -71,17 +82,7 @@ def process_batch(spark: SparkSession, base: str, batch: DataFrame, batch_id: in
 
 def current_fact_orders(spark: SparkSession, base: str) -> DataFrame:
     """The table as of the last processed batch: per order, its row with a buyer if any, else the latest."""
-    schema = T.StructType(
-        [
-            *RAW_SCHEMAS["order_records"].fields,
-            T.StructField("customer_unique_id", T.StringType()),
-            T.StructField("purchase_date", T.DateType()),
-            T.StructField("purchase_month", T.StringType()),
-            T.StructField("delivery_days", T.DoubleType()),
-            T.StructField("delivery_late", T.BooleanType()),
-        ]
-    )
-    changes = read_log(spark, base, "changes", schema)
+    changes = read_log(spark, base, "changes", CHANGE_LOG)
     rank = F.struct(F.col("customer_unique_id").isNotNull().alias("filled"), F.col(BATCH).alias("batch"))
     latest = changes.groupBy("order_id").agg(F.max_by(F.struct(*FACT_COLUMNS), rank).alias("row"))
     return latest.select("row.*")
@@ -90,6 +91,7 @@ def current_fact_orders(spark: SparkSession, base: str) -> DataFrame:
 def stream_fact_orders(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all order and customer records available under ``root``; return the current table."""
     base, checkpoint = stream_locations(spark, "fact_orders", root)
+    seed_logs(spark, base, {"customers": CUSTOMER_LOG, "orders": ORDER_LOG, "changes": CHANGE_LOG})
     orders = read_table_stream(spark, root, "order_records", max_files_per_trigger)
     customers = read_table_stream(spark, root, "order_customers", max_files_per_trigger)
     columns = [(f.name, f.dataType) for f in ORDER_LOG.fields] + [("customer_unique_id", T.StringType())]
