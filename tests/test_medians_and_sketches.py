@@ -85,3 +85,17 @@ def test_exact_medians_match_sql_on_odd_rows(spark, odd):
     assert set(got) == set(ref)
     for k, (a, b) in ref.items():
         assert _same(got[k][0], a) and _same(got[k][1], b)
+
+
+def test_hot_path_on_real_rows_matches_sql(spark, sf01):
+    geo = spark.read.parquet(f"{sf01}/geolocation.parquet")
+    got = {
+        r[0]: (r[1], r[2])
+        for r in exact_medians(
+            geo, "geolocation_zip_code_prefix", ["geolocation_lat", "geolocation_lng"], max_values_per_task=20, buckets=8
+        ).collect()
+    }
+    ref = {r[0]: (r[1], r[2]) for r in duck(sf01).execute(exploration.EXACT_GEOLOCATION_MEDIANS_SQL).fetchall()}
+    assert set(got) == set(ref)
+    for k, (a, b) in ref.items():
+        assert _same(got[k][0], a) and _same(got[k][1], b), k
