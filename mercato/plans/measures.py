@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
@@ -23,6 +23,7 @@ from mercato.plans.model import (
     FACT_ORDERS_SQL,
     FACT_REVIEWS_BY_ORDER_SQL,
     Model,
+    calendar_column,
 )
 
 
@@ -399,23 +400,22 @@ _RATIOS = {
 _STATUS_OVERRIDING = {"delivered_orders", "late_delivered_orders", "dated_delivered_orders"}
 
 
-def _order_attribute(m: Model, by: str) -> DataFrame:
-    """(order_id, __g) for an attribute that reaches orders; orders without a member are left out."""
-    orders = m.fact_orders
+def _with_order_attribute(orders: DataFrame, m: Model, by: str) -> DataFrame:
+    """Order rows with the group value ``__g``; orders without a member are left out."""
     if by in DATE_ATTRIBUTES:
-        cal = m.dim_date.select(F.col("date").alias("purchase_date"), _date_attribute(by).alias("__g"))
-        return orders.select("order_id", "purchase_date").join(cal, "purchase_date", "inner").select("order_id", "__g")
+        # Every purchase date lies in the calendar, so its attributes come straight from the date.
+        return orders.where(F.col("purchase_date").isNotNull()).withColumn(
+            "__g", calendar_column(F.col("purchase_date"), by)
+        )
     if by in CUSTOMER_ATTRIBUTES:
         cust = m.dim_customers.select("customer_id", F.col(by).alias("__g"))
-        return orders.select("order_id", "customer_id").join(cust, "customer_id", "inner").select("order_id", "__g")
-    return orders.select("order_id", F.col(by).alias("__g"))
+        return orders.join(cust, "customer_id", "inner")
+    return orders.withColumn("__g", F.col(by))
 
 
-def _date_attribute(by: str) -> Column:
-    """A calendar column of dim_date; ``year_quarter`` is derived as 'YYYY-Qn'."""
-    if by == "year_quarter":
-        return F.concat(F.col("year").cast("string"), F.lit("-"), F.col("quarter"))
-    return F.col(by)
+def _order_attribute(m: Model, by: str) -> DataFrame:
+    """(order_id, __g) for an attribute that reaches orders."""
+    return _with_order_attribute(m.order_facts, m, by).select("order_id", "__g")
 
 
 def _line_attribute(m: Model, lines: DataFrame, by: str) -> DataFrame:
@@ -441,6 +441,8 @@ def _keyed_fact(m: Model, fact: str, by: str) -> DataFrame | None:
         M.ORDER_CATEGORY: m.fact_order_category,
     }
     table = tables[fact]
+    if order_side and fact == M.ORDERS:
+        return _with_order_attribute(table, m, by)
     if order_side:
         return table.join(_order_attribute(m, by), "order_id", "inner")
     if fact == M.ITEMS:
@@ -510,7 +512,7 @@ def evaluate_measures(m: Model, by: str, names: Sequence[str] = MEASURE_NAMES) -
 def _attribute_domain(m: Model, by: str) -> DataFrame:
     """Distinct values of an attribute from its dimension (used when no fact is grouped by it)."""
     if by in DATE_ATTRIBUTES:
-        return m.dim_date.select(_date_attribute(by).alias("__g")).distinct()
+        return m.dim_date.select(calendar_column(F.col("date"), by).alias("__g")).distinct()
     if by in CUSTOMER_ATTRIBUTES:
         source = m.dim_customers
     elif by in ORDER_ATTRIBUTES:

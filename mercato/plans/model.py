@@ -121,16 +121,34 @@ def dim_date(orders: DataFrame) -> DataFrame:
     ).where(F.col("first").isNotNull())
     days = span.select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("date"))
     return days.select(
-        "date",
-        F.year("date").alias("year"),
-        F.concat(F.lit("Q"), F.quarter("date").cast("string")).alias("quarter"),
-        F.month("date").alias("month_number"),
-        F.date_format("date", "MMMM").alias("month_name"),
-        F.date_format("date", "yyyy-MM").alias("year_month"),
-        (F.year("date") * 100 + F.month("date")).alias("year_month_sort"),
+        "date", *[calendar_column(F.col("date"), name).alias(name) for name in CALENDAR_COLUMNS if name != "date"]
     )
 
 
+CALENDAR_COLUMNS = ("date", "year", "quarter", "month_number", "month_name", "year_month", "year_month_sort")
+
+
+def calendar_column(day, name: str):
+    """One calendar attribute of a date: the columns of ``dim_date``, plus ``year_quarter`` ('2023-Q2')."""
+    if name == "date":
+        return day
+    if name == "year":
+        return F.year(day)
+    if name == "quarter":
+        return F.concat(F.lit("Q"), F.quarter(day).cast("string"))
+    if name == "year_quarter":
+        return F.concat(F.year(day).cast("string"), F.lit("-Q"), F.quarter(day).cast("string"))
+    if name == "month_number":
+        return F.month(day)
+    if name == "month_name":
+        return F.date_format(day, "MMMM")
+    if name == "year_month":
+        return F.date_format(day, "yyyy-MM")
+    if name == "year_month_sort":
+        return F.year(day) * 100 + F.month(day)
+    raise ValueError(f"unknown calendar attribute {name!r}")
+
+
 # ---------------------------------------------------------------- facts
 
 
