@@ -9,15 +9,17 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.operators import quality
 from mercato.plans import reports
 from mercato.plans.model import MODEL_TABLES, Model
 from mercato.session import output_dir
 from mercato.sources import sinks
-from mercato.sources.schemas import RAW_TABLES
+from mercato.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from mercato.sources.tables import Sources
 
 
@@ -155,10 +157,8 @@ class MissingReportsError(FileNotFoundError):
         super().__init__(f"missing published reports under {folder}: {', '.join(missing)}")
 
 
-def report_schemas(spark: SparkSession) -> dict:
+def report_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     """The column types of the published reports (taken from their plans over empty tables)."""
-    from mercato.sources.schemas import RAW_SCHEMAS
-
     empty = Sources.of(spark, {n: spark.createDataFrame([], s) for n, s in RAW_SCHEMAS.items()})
     m = Model(empty)
     names = (*PUBLISHED_REPORTS, "dashboard_metrics")
@@ -170,15 +170,11 @@ def load_published(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
     Fails once, naming every report that is missing.
     """
-    from pyspark.errors import AnalysisException
-
     tables: dict[str, DataFrame] = {}
     missing: list[str] = []
     for name, schema in report_schemas(spark).items():
         try:
-            df = sinks.read_csv_table(spark, f"{folder.rstrip('/')}/{name}", schema)
-            df.limit(0).collect()
-            tables[name] = df
+            tables[name] = sinks.read_csv_table(spark, f"{folder.rstrip('/')}/{name}", schema)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 missing.append(name)
