@@ -284,6 +284,10 @@ def customer_geography_prefix(spark: SparkSession, root: str) -> DataFrame:
     return measures.customer_geography_prefix(_model(spark, root))
 
 
+def customer_city_geography(spark: SparkSession, root: str) -> DataFrame:
+    return measures.customer_city_geography(_model(spark, root))
+
+
 def seller_state_measures(spark: SparkSession, root: str) -> DataFrame:
     return measures.seller_state_measures(_model(spark, root))
 

@@ -186,6 +186,24 @@ def customer_geography_prefix(m: Model) -> DataFrame:
     ).orderBy("customer_zip_code_prefix")
 
 
+def customer_city_geography(m: Model) -> DataFrame:
+    """Buyers, orders and product revenue per customer state and city, city text exactly as written.
+
+    City text varies in case, accents and padding for one place; listing the
+    variants side by side shows how much a city-level report would split.
+    """
+    return (
+        _orders_with_revenue(m, ["customer_state", "customer_city"])
+        .groupBy(F.col("customer_state").alias("state"), F.col("customer_city").alias("city"))
+        .agg(
+            F.count_distinct("customer_unique_id").alias("customers"),
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("revenue").cast("decimal(22,2)").alias("product_revenue"),
+        )
+        .orderBy("state", "city")
+    )
+
+
 def sliced_measures(m: Model, payment_types: Sequence[str] = (), scores: Sequence[int] = ()) -> DataFrame:
     """Payment-type and review-score slicers that change only their own fact's measures."""
     payments = m.payments_raw
@@ -341,6 +359,15 @@ SELECT per.customer_zip_code_prefix, g.latitude, g.longitude, per.customers, per
 FROM per LEFT JOIN g ON g.geolocation_zip_code_prefix = per.customer_zip_code_prefix
 """
 
+CUSTOMER_CITY_GEOGRAPHY_SQL = """
+WITH per_order AS (SELECT order_id, sum(price) AS revenue FROM order_items GROUP BY order_id)
+SELECT c.customer_state AS state, c.customer_city AS city, count(DISTINCT c.customer_unique_id) AS customers,
+       count(DISTINCT o.order_id) AS orders, CAST(sum(p.revenue) AS DECIMAL(22, 2)) AS product_revenue
+FROM order_records o JOIN order_customers c ON o.customer_id = c.customer_id
+LEFT JOIN per_order p ON p.order_id = o.order_id
+GROUP BY c.customer_state, c.customer_city
+"""
+
 SLICED_MEASURES_SQL = """
 SELECT (SELECT sum(price) FROM order_items) AS product_revenue,
        (SELECT count(DISTINCT order_id) FROM order_records) AS orders,
