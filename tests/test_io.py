@@ -98,3 +98,27 @@ def test_published_reports_load_back(spark, sf001):
     publish_reports(spark, sf001, out)
     tables = load_published(spark, out)
     assert tables["monthly_sales"].count() > 0 and tables["dashboard_metrics"].count() == 1
+
+
+def test_build_model_writes_nothing_on_a_repeated_lookup_key(spark, sf001):
+    from mercato.plans.publish import DuplicateLookupKeyError
+
+    raw = tempfile.mkdtemp(prefix="dirty-")
+    for name in RAW_SCHEMAS:
+        df = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if name == "products":
+            df = df.unionByName(df.limit(1))
+        df.write.parquet(f"{raw}/{name}.parquet")
+    out = tempfile.mkdtemp(prefix="model-") + "/model"
+    with pytest.raises(DuplicateLookupKeyError, match="products.product_id"):
+        build_model(spark, raw, out)
+    assert not os.path.exists(out)
+
+
+def test_build_model_names_every_missing_table(spark, sf001):
+    raw = tempfile.mkdtemp(prefix="partial-")
+    for name in ("order_records", "order_items"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").write.parquet(f"{raw}/{name}.parquet")
+    with pytest.raises(MissingTablesError) as err:
+        build_model(spark, raw, tempfile.mkdtemp(prefix="model-"))
+    assert set(err.value.missing) == set(RAW_SCHEMAS) - {"order_records", "order_items"}
