@@ -30,8 +30,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_VALUES_PER_TASK = 2_000_000
-DEFAULT_BUCKETS = 200
+# A group with at most this many distinct values is ordered in one task (a sort
+# that spills to disk if needed). Larger groups are "hot": there are at most
+# (distinct pairs / DEFAULT_MAX_VALUES_PER_TASK) of them, and each broadcasts
+# DEFAULT_BUCKETS - 1 boundaries, so the broadcast boundary table stays under
+# about 80 MB even for 10^12 distinct (group, value) pairs.
+DEFAULT_MAX_VALUES_PER_TASK = 10_000_000
+DEFAULT_BUCKETS = 100
 SKETCH_ACCURACY = 100_000
 
 
@@ -75,7 +80,8 @@ def _medians_long(long: DataFrame, key: str, max_values_per_task: int, buckets:
     stats = pairs.groupBy(*grp).agg(F.count(F.lit(1)).alias("__distinct"), F.sum("__n").alias("__total"))
     # Hot groups each hold more than max_values_per_task distinct values, so there
     # are at most (distinct pairs / max_values_per_task) of them: a list small
-    # enough to broadcast, which routes pairs without shuffling them.
+    # enough to broadcast, which routes pairs without shuffling them (see the
+    # size bound at the top of the module).
     hot_groups = F.broadcast(stats.where(F.col("__distinct") > max_values_per_task).select(*grp, "__total"))
 
     # Every other group (including groups with only NULL values) is ordered whole.
