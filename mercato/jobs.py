@@ -288,6 +288,10 @@ def customer_city_geography(spark: SparkSession, root: str) -> DataFrame:
     return measures.customer_city_geography(_model(spark, root))
 
 
+def payment_type_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return measures.payment_type_by_month(_model(spark, root))
+
+
 def seller_state_measures(spark: SparkSession, root: str) -> DataFrame:
     return measures.seller_state_measures(_model(spark, root))
 

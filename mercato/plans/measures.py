@@ -204,6 +204,27 @@ def customer_city_geography(m: Model) -> DataFrame:
     )
 
 
+def payment_type_by_month(m: Model) -> DataFrame:
+    """Recorded payment value and records per purchase month and payment type.
+
+    Payments reach a month only through their order's purchase date (payments of
+    unknown orders or undated orders belong to no month); the payment type slices
+    payments alone.
+    """
+    month_of = m.order_facts.where(F.col("purchase_month").isNotNull()).select(
+        "order_id", F.col("purchase_month").alias("year_month")
+    )
+    return (
+        m.payments_raw.join(month_of, "order_id", "inner")
+        .groupBy("year_month", "payment_type")
+        .agg(
+            F.sum("payment_value").cast("decimal(22,2)").alias("payment_value"),
+            F.count(F.lit(1)).alias("payment_records"),
+        )
+        .orderBy("year_month", F.asc_nulls_first("payment_type"))
+    )
+
+
 def sliced_measures(m: Model, payment_types: Sequence[str] = (), scores: Sequence[int] = ()) -> DataFrame:
     """Payment-type and review-score slicers that change only their own fact's measures."""
     payments = m.payments_raw
@@ -368,6 +389,14 @@ LEFT JOIN per_order p ON p.order_id = o.order_id
 GROUP BY c.customer_state, c.customer_city
 """
 
+PAYMENT_TYPE_BY_MONTH_SQL = """
+SELECT strftime(o.order_purchase_timestamp, '%Y-%m') AS year_month, p.payment_type,
+       CAST(sum(p.payment_value) AS DECIMAL(22, 2)) AS payment_value, count(*) AS payment_records
+FROM order_payments p JOIN order_records o ON p.order_id = o.order_id
+WHERE o.order_purchase_timestamp IS NOT NULL
+GROUP BY 1, 2
+"""
+
 SLICED_MEASURES_SQL = """
 SELECT (SELECT sum(price) FROM order_items) AS product_revenue,
        (SELECT count(DISTINCT order_id) FROM order_records) AS orders,
