@@ -52,19 +52,36 @@ def build_model(spark: SparkSession, root: str, out: str | None = None) -> DataF
     counts: list[tuple[str, int]] = []
     for name in MODEL_TABLES:
         path = f"{out}/{name}"
-        counts.append((name, sinks.write_parquet(model[name], path)))
-        model.use(name, spark.read.parquet(path))
+        table = model[name]
+        counts.append((name, sinks.write_parquet(table, path, MODEL_PARTITIONS.get(name))))
+        model.use(name, read_model_table(spark, out, name, table.columns))
     sinks.write_parquet(quality.audit_tables(sources), f"{out}/data_quality_audit")
     sinks.write_parquet(quality.relationship_checks(sources), f"{out}/relationship_checks")
     return sinks.manifest(spark, counts, "table_name")
 
 
+# Written model tables partitioned for pruning: orders by purchase month, so a
+# month-range read of the written model touches only those months' files.
+MODEL_PARTITIONS = {"fact_orders": ["purchase_month"]}
+
+
+def read_model_table(spark: SparkSession, model_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """One written model table, with its columns in model order (a partition column comes back last)."""
+    table = spark.read.parquet(f"{model_dir.rstrip('/')}/{name}")
+    return table.select(*columns) if columns else table
+
+
 def load_model(spark: SparkSession, model_dir: str, root: str) -> Model:
     """A model whose twelve tables are read from a previous ``build_model`` output."""
-    tables = {name: spark.read.parquet(f"{model_dir.rstrip('/')}/{name}") for name in MODEL_TABLES}
+    order = {"fact_orders": Model(Sources.of(spark, _empty_sources(spark))).fact_orders.columns}
+    tables = {name: read_model_table(spark, model_dir, name, order.get(name)) for name in MODEL_TABLES}
     return Model(Sources(spark, root), tables)
 
 
+def _empty_sources(spark: SparkSession) -> dict[str, DataFrame]:
+    return {n: spark.createDataFrame([], s) for n, s in RAW_SCHEMAS.items()}
+
+
 # Model pieces that most reports read; kept in executor storage while a job publishes.
 SHARED_BY_REPORTS = ("order_facts", "fact_order_items", "fact_reviews_by_order")
 
@@ -159,8 +176,7 @@ class MissingReportsError(FileNotFoundError):
 
 def report_schemas(spark: SparkSession) -> dict[str, T.StructType]:
     """The column types of the published reports (taken from their plans over empty tables)."""
-    empty = Sources.of(spark, {n: spark.createDataFrame([], s) for n, s in RAW_SCHEMAS.items()})
-    m = Model(empty)
+    m = Model(Sources.of(spark, _empty_sources(spark)))
     names = (*PUBLISHED_REPORTS, "dashboard_metrics")
     return {name: getattr(reports, name)(m).schema for name in names}
 

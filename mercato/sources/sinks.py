@@ -42,9 +42,13 @@ def _rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
-def write_parquet(df: DataFrame, path: str) -> int:
+def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
+    """Parquet table at ``path``; with ``partition_by``, one folder per value so reads can prune."""
     observed, obs = _observed(df)
-    observed.write.mode("overwrite").parquet(path)
+    writer = observed.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return _rows(obs)
 
 
