@@ -9,7 +9,7 @@ grouping instead of narrowing it. Ratios are computed last.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -486,59 +486,99 @@ def _line_attribute(m: Model, lines: DataFrame, by: str) -> DataFrame:
     return lines.join(sellers, "seller_id", "inner")
 
 
-def _keyed_fact(m: Model, fact: str, by: str) -> DataFrame | None:
-    """The fact's rows with the group value ``__g``, or None when the attribute does not reach the fact."""
-    order_side = by in DATE_ATTRIBUTES + CUSTOMER_ATTRIBUTES + ORDER_ATTRIBUTES
-    tables = {
+ORDER_SIDE = DATE_ATTRIBUTES + CUSTOMER_ATTRIBUTES + ORDER_ATTRIBUTES
+KNOWN_ATTRIBUTES = ORDER_SIDE + PRODUCT_ATTRIBUTES + SELLER_ATTRIBUTES
+
+
+def _fact_table(m: Model, fact: str) -> DataFrame:
+    return {
         M.ORDERS: _orders_fact(m),
         M.ITEMS: m.fact_order_items,
         M.PAYMENTS: m.fact_payments,
         M.REVIEWS_BY_ORDER: m.fact_reviews_by_order,
         M.ORDER_CATEGORY: m.fact_order_category,
-    }
-    table = tables[fact]
-    if order_side and fact == M.ORDERS:
+    }[fact]
+
+
+def _filtered_fact(m: Model, fact: str, filters: Mapping[str, Sequence], keep_status: bool) -> DataFrame:
+    """A fact's rows under the filters that reach it.
+
+    An order-side filter (calendar, customer, status) keeps the fact's rows of
+    matching orders; a line-side filter (category, product, seller) narrows item
+    lines, and the category also order-category rows, but never orders, payments
+    or reviews. With ``keep_status`` a status filter is ignored (delivered-order
+    measures carry their own status condition).
+    """
+    table = _fact_table(m, fact)
+    for attr, values in filters.items():
+        if attr in ORDER_SIDE:
+            if keep_status and attr == "order_status":
+                continue
+            orders = _with_order_attribute(m.order_facts, m, attr)
+            table = table.join(orders.where(F.col("__g").isin(list(values))).select("order_id"), "order_id", "left_semi")
+        elif fact == M.ITEMS:
+            table = _line_attribute(m, table, attr).where(F.col("__g").isin(list(values))).drop("__g")
+        elif fact == M.ORDER_CATEGORY and attr == "category_english":
+            table = table.where(F.col("category_english").isin(list(values)))
+    return table
+
+
+def _reaches(fact: str, by: str) -> bool:
+    return by in ORDER_SIDE or fact == M.ITEMS or (fact == M.ORDER_CATEGORY and by == "category_english")
+
+
+def _keyed(m: Model, table: DataFrame, fact: str, by: str) -> DataFrame:
+    """The fact's rows with the group value ``__g`` (the attribute must reach the fact)."""
+    if by in ORDER_SIDE and fact == M.ORDERS:
         return _with_order_attribute(table, m, by)
-    if order_side:
+    if by in ORDER_SIDE:
         return table.join(_order_attribute(m, by), "order_id", "inner")
     if fact == M.ITEMS:
         return _line_attribute(m, table, by)
-    if fact == M.ORDER_CATEGORY and by == "category_english":
-        return table.withColumn("__g", F.col("category_english"))
-    return None
+    return table.withColumn("__g", F.col("category_english"))
 
 
-def evaluate_measures(m: Model, by: str, names: Sequence[str] = MEASURE_NAMES) -> DataFrame:
-    """The named measures grouped by one model attribute, along the one-way relationships.
+def evaluate_measures(
+    m: Model,
+    by: str,
+    names: Sequence[str] = MEASURE_NAMES,
+    filters: Mapping[str, Sequence] | None = None,
+) -> DataFrame:
+    """The named measures grouped by one model attribute and filtered, along the one-way relationships.
 
     Each fact is aggregated on its own: by the attribute where the attribute
     reaches it, otherwise as one total repeated on every row (orders under a
-    seller grouping, for example). Delivered-order measures replace a grouping
-    on order status instead of narrowing it. Rows are the attribute values
+    seller grouping, for example). Filters (attribute -> allowed values) narrow
+    only the facts they reach. Delivered-order measures replace a grouping or a
+    filter on order status instead of narrowing it. Rows are the attribute values
     that at least one reached fact carries; ratios are formed last.
     """
-    known = DATE_ATTRIBUTES + CUSTOMER_ATTRIBUTES + ORDER_ATTRIBUTES + PRODUCT_ATTRIBUTES + SELLER_ATTRIBUTES
-    if by not in known:
-        raise ValueError(f"unknown attribute {by!r}; choose one of {', '.join(known)}")
+    filters = dict(filters or {})
+    bad = [a for a in (by, *filters) if a not in KNOWN_ATTRIBUTES]
+    if bad:
+        raise ValueError(f"unknown attribute {bad[0]!r}; choose one of {', '.join(KNOWN_ATTRIBUTES)}")
     unknown = [n for n in names if n not in _NEEDS]
     if unknown:
         raise ValueError(f"unknown measures: {', '.join(unknown)}")
 
-    grouped: dict[str, list[M.Measure]] = {}
-    totals: dict[str, list[M.Measure]] = {}
+    # Aggregations to run, keyed by (fact, grouped?, status condition kept?).
+    plans: dict[tuple[str, bool, bool], list[M.Measure]] = {}
     for name in names:
         for base in _NEEDS[name]:
-            reached = _keyed_fact(m, base.fact, by) is not None and not (
-                by == "order_status" and base.name in _STATUS_OVERRIDING
-            )
-            target = grouped if reached else totals
-            bucket = target.setdefault(base.fact, [])
+            own_status = base.name in _STATUS_OVERRIDING
+            grouped = _reaches(base.fact, by) and not (by == "order_status" and own_status)
+            key = (base.fact, grouped, own_status and "order_status" in filters)
+            bucket = plans.setdefault(key, [])
             if base.name not in [b.name for b in bucket]:
                 bucket.append(base)
 
-    parts = [
-        _agg(_keyed_fact(m, fact, by), measures, ["__g"]) for fact, measures in grouped.items()
-    ]
+    parts, totals = [], []
+    for (fact, grouped, keep_status), measures in plans.items():
+        table = _filtered_fact(m, fact, filters, keep_status)
+        if grouped:
+            parts.append(_agg(_keyed(m, table, fact, by), measures, ["__g"]))
+        else:
+            totals.append(_agg(table, measures))
     if parts:
         rows = parts[0]
         for i, part in enumerate(parts[1:]):
@@ -550,15 +590,8 @@ def evaluate_measures(m: Model, by: str, names: Sequence[str] = MEASURE_NAMES) -
             )
     else:
         rows = _attribute_domain(m, by)
-    for fact, measures in totals.items():
-        table = {
-            M.ORDERS: _orders_fact(m),
-            M.ITEMS: m.fact_order_items,
-            M.PAYMENTS: m.fact_payments,
-            M.REVIEWS_BY_ORDER: m.fact_reviews_by_order,
-            M.ORDER_CATEGORY: m.fact_order_category,
-        }[fact]
-        rows = rows.crossJoin(F.broadcast(_agg(table, measures)))
+    for total in totals:
+        rows = rows.crossJoin(F.broadcast(total))
     out = [F.col("__g").alias(by)]
     for name in names:
         out.append(_RATIOS[name]().alias(name) if name in _RATIOS else F.col(name))

@@ -56,3 +56,46 @@ def test_seller_attribute_repeats_order_totals(spark, sf001):
 def test_unknown_attribute_is_rejected(spark, sf001):
     with pytest.raises(ValueError):
         measures.evaluate_measures(Model.from_root(spark, sf001), "colour")
+
+
+def test_filters_flow_along_relationships(spark, sf01):
+    from conftest import duck
+
+    m = Model.from_root(spark, sf01)
+    state = "AE"
+    got = measures.evaluate_measures(
+        m, "seller_state", ["product_revenue", "orders", "payment_value"], {"customer_state": [state]}
+    ).collect()
+    con = duck(sf01)
+    expected_rev = dict(
+        con.execute(
+            "SELECT s.seller_state, sum(i.price) FROM order_items i JOIN sellers s ON i.seller_id = s.seller_id "
+            "JOIN order_records o ON i.order_id = o.order_id JOIN order_customers c ON o.customer_id = c.customer_id "
+            f"WHERE c.customer_state = '{state}' GROUP BY 1"
+        ).fetchall()
+    )
+    orders = con.execute(
+        "SELECT count(DISTINCT o.order_id) FROM order_records o JOIN order_customers c ON o.customer_id = c.customer_id "
+        f"WHERE c.customer_state = '{state}'"
+    ).fetchone()[0]
+    paid = con.execute(
+        "SELECT sum(p.payment_value) FROM order_payments p JOIN order_records o ON p.order_id = o.order_id "
+        f"JOIN order_customers c ON o.customer_id = c.customer_id WHERE c.customer_state = '{state}'"
+    ).fetchone()[0]
+    assert {r["seller_state"]: r["product_revenue"] for r in got} == expected_rev
+    assert {r["orders"] for r in got} == {orders}
+    assert {r["payment_value"] for r in got} == {paid}
+
+
+def test_category_filter_never_narrows_orders_and_status_filter_spares_delivered(spark, sf01):
+    m = Model.from_root(spark, sf01)
+    names = ["product_revenue", "orders", "delivered_orders"]
+    plain = {r["year_month"]: r for r in measures.evaluate_measures(m, "year_month", names).collect()}
+    by_cat = measures.evaluate_measures(m, "year_month", names, {"category_english": ["Climate Fashion"]}).collect()
+    for r in by_cat:
+        assert r["orders"] == plain[r["year_month"]]["orders"]
+        assert r["product_revenue"] is None or r["product_revenue"] <= plain[r["year_month"]]["product_revenue"]
+    shipped = measures.evaluate_measures(m, "year_month", names, {"order_status": ["shipped"]}).collect()
+    for r in shipped:
+        assert r["delivered_orders"] == plain[r["year_month"]]["delivered_orders"]
+        assert r["orders"] is None or r["orders"] <= plain[r["year_month"]]["orders"]
