@@ -124,18 +124,19 @@ def test_build_model_names_every_missing_table(spark, sf001):
     assert set(err.value.missing) == set(RAW_SCHEMAS) - {"order_records", "order_items"}
 
 
-def test_written_orders_are_partitioned_by_month_and_load_back(spark, sf001):
+def test_written_orders_are_partitioned_by_month_and_load_back(spark, odd):
     from pyspark.sql import functions as F
 
     from mercato.plans.model import Model
     from mercato.plans.publish import load_model
 
     out = tempfile.mkdtemp(prefix="model-") + "/model"
-    build_model(spark, sf001, out)
+    build_model(spark, odd, out)
+    assert Model.from_root(spark, odd).fact_orders.where(F.col("purchase_month").isNull()).count() > 0
     folders = [d for d in os.listdir(f"{out}/fact_orders") if d.startswith("purchase_month=")]
     assert len(folders) > 10
-    loaded = load_model(spark, out, sf001).fact_orders
-    fresh = Model.from_root(spark, sf001).fact_orders
+    loaded = load_model(spark, out, odd).fact_orders
+    fresh = Model.from_root(spark, odd).fact_orders
     assert loaded.columns == fresh.columns
     assert loaded.exceptAll(fresh).count() == 0 and fresh.exceptAll(loaded).count() == 0
     pruned = loaded.where(F.col("purchase_month") == "2023-01")
