@@ -3,13 +3,15 @@
     python -m mercato JOB ROOT [--out DIR] [--show N] [--save PATH]
                                [--month-from YYYY-MM] [--month-to YYYY-MM]
                                [--statuses a,b] [--states a,b] [--categories a,b]
+                               [--payment-types a,b] [--scores 1,2]
 
 ``JOB`` is any function of ``mercato.jobs`` (``monthly_sales``, ``build_model``,
 ``stream_fact_orders``, ...). Jobs that write put their tables under ``--out``
 (the session setting ``mercato.output.dir``). The result is shown (``--show``
 rows) or, with ``--save PATH``, written as Parquet. The filter options apply to
 the dashboard-scope jobs (``scoped_*``, ``delivery_review_points``); an empty
-``--statuses ""`` selects no order, as in the dashboard.
+``--statuses ""`` selects no order, as in the dashboard. ``--payment-types`` and
+``--scores`` are the slicers of ``sliced_measures``.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ import argparse
 import inspect
 
 from mercato import jobs
-from mercato.plans import scope
+from mercato.plans import measures, scope
 from mercato.plans.model import Model
 from mercato.session import OUTPUT_DIR_KEY, build_session
 
@@ -50,7 +52,12 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--statuses", help="order statuses of a dashboard scope, comma separated")
     parser.add_argument("--states", help="customer states of a dashboard scope, comma separated")
     parser.add_argument("--categories", help="display categories of a dashboard scope, comma separated")
+    parser.add_argument("--payment-types", help="payment types for sliced_measures, comma separated")
+    parser.add_argument("--scores", help="review scores for sliced_measures, comma separated")
     args = parser.parse_args(argv)
+    slicers = (args.payment_types, args.scores)
+    if any(v is not None for v in slicers) and args.job != "sliced_measures":
+        parser.error("--payment-types and --scores apply only to sliced_measures")
     filters = (args.month_from, args.month_to, args.statuses, args.states, args.categories)
     if any(f is not None for f in filters) and args.job not in SCOPED_JOBS:
         parser.error(f"scope filters apply only to {', '.join(SCOPED_JOBS)}")
@@ -67,6 +74,12 @@ def main(argv: list[str] | None = None) -> None:
             categories=_items(args.categories) or (),
         )
         result = getattr(scope, args.job)(scope.ScopedModel(Model.from_root(spark, args.root), chosen))
+    elif args.job == "sliced_measures" and any(v is not None for v in slicers):
+        result = measures.sliced_measures(
+            Model.from_root(spark, args.root),
+            payment_types=_items(args.payment_types) or (),
+            scores=tuple(int(v) for v in (_items(args.scores) or ())),
+        )
     else:
         result = getattr(jobs, args.job)(spark, args.root)
     if args.save:

@@ -99,3 +99,19 @@ def test_category_filter_never_narrows_orders_and_status_filter_spares_delivered
     for r in shipped:
         assert r["delivered_orders"] == plain[r["year_month"]]["delivered_orders"]
         assert r["orders"] is None or r["orders"] <= plain[r["year_month"]]["orders"]
+
+
+def test_slicers_change_only_their_own_fact(spark, sf01):
+    from conftest import duck
+
+    m = Model.from_root(spark, sf01)
+    got = measures.sliced_measures(m, payment_types=["voucher", "boleto"], scores=[1, 2]).collect()[0]
+    plain = measures.sliced_measures(m).collect()[0]
+    con = duck(sf01)
+    pay = con.execute(
+        "SELECT sum(payment_value), count(*) FROM order_payments WHERE payment_type IN ('voucher', 'boleto')"
+    ).fetchone()
+    rev = con.execute("SELECT count(*), avg(review_score) FROM order_reviews WHERE review_score IN (1, 2)").fetchone()
+    assert (got["product_revenue"], got["orders"]) == (plain["product_revenue"], plain["orders"])
+    assert (got["payment_value"], got["payment_records"]) == pay
+    assert got["review_records"] == rev[0] and abs(got["average_review_score"] - rev[1]) < 1e-12
