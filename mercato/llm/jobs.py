@@ -11,11 +11,14 @@ from zlib import crc32
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from mercato.llm.decontaminate import benchmark_passages
 from mercato.llm.language_id import identify_languages, learn_languages
 from mercato.llm.line_spread import remove_spread_lines
 from mercato.llm.packing import pack_sequences
+from mercato.llm.quality import quality_rules
+from mercato.llm.repeats import remove_repeats
 from mercato.llm.simhash import near_duplicates
 from mercato.llm.staging import new_folder, written
 from mercato.llm.token_counts import byte_pieces, token_counts
@@ -59,9 +62,9 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as bit-packed token ids; report each as read back from the files."""
-    tokenizer = tokenizer_json()
+    tokenizer = Tokenizer.from_str(tokenizer_json())
     path = new_folder(spark, "token_blocks")
-    write_token_blocks(table(spark, root, "documents"), tokenizer, path, END_ID, WordEncoder)
+    write_token_blocks(table(spark, root, "documents"), WordEncoder(tokenizer), path, END_ID)
     return read_token_blocks(spark.read.parquet(path), id_bits(tokenizer, END_ID), lambda ids: crc32(ids), "ids_crc32")
 
 
@@ -86,3 +89,14 @@ def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's place in training sequences of 512 to 8,192 tokens."""
     return pack_sequences(written(piece_counts(spark, root), "sizes"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Quality counts and verdict for every document."""
+    return quality_rules(table(spark, root, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document an earlier one has too, and a digest of what is left."""
+    left = remove_repeats(table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -107,18 +107,17 @@ def token_counts(docs: DataFrame, pieces: Iterable[bytes]) -> DataFrame:
     last piece may only be one that ``pieces`` marks with ``WORD_END``. A null or empty text has
     no words. Rows are kept as they come, repeated ones too; other columns are ignored.
     """
-    counter = docs.sparkSession.sparkContext.broadcast(PieceCounter(pieces))
-    known: list[WordCounts] = []  # one per task
+    # A Python worker keeps the broadcast value, and with it the words it knows, from task to task.
+    counts = docs.sparkSession.sparkContext.broadcast(WordCounts(PieceCounter(pieces)))
 
     @F.arrow_udf("struct<n_words:bigint,n_tokens:bigint>")
     def counted(texts: pa.Array) -> pa.Array:
-        if not known:
-            known.append(WordCounts(counter.value))
+        pieces_of = counts.value.__getitem__
         n_words, n_tokens = [], []
         for text in texts:
             words = (text.as_py() or b"").lower().split()
             n_words.append(len(words))
-            n_tokens.append(sum(map(known[0].__getitem__, words)))
+            n_tokens.append(sum(map(pieces_of, words)))
         return pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), pa.array(n_tokens, pa.int64())], ["n_words", "n_tokens"])
 
     return docs.select("doc_id", counted(text_bytes()).alias("n")).select("doc_id", "n.n_words", "n.n_tokens")

@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -96,9 +96,9 @@ class TextEncoder:
         return [np.array(e.ids, "<u4").tobytes() for e in encoded]
 
 
-def _blocks(tokenizer_json: str, encoder: type, end_id: int, bits: int, block_ids: int) -> Callable:
+def _blocks(encoder: Broadcast, end_id: int, bits: int, block_ids: int) -> Callable:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(Tokenizer.from_str(tokenizer_json)).encode
+        encode = encoder.value.encode
         shard, block = TaskContext.get().partitionId(), 0
         end = np.array([end_id], "<u4").tobytes()
         doc_ids: list = []
@@ -128,27 +128,27 @@ def _blocks(tokenizer_json: str, encoder: type, end_id: int, bits: int, block_id
     return blocks
 
 
-def id_bits(tokenizer_json: str, end_id: int) -> int:
+def id_bits(tokenizer: Tokenizer, end_id: int) -> int:
     """Bits that hold every id of the vocabulary and the end id."""
-    return max(end_id, Tokenizer.from_str(tokenizer_json).get_vocab_size() - 1, 1).bit_length()
+    return max(end_id, tokenizer.get_vocab_size() - 1, 1).bit_length()
 
 
 def write_token_blocks(
     docs: DataFrame,
-    tokenizer_json: str,
+    encoder: WordEncoder | TextEncoder,
     path: str,
     end_id: int,
-    encoder: type = TextEncoder,
     block_ids: int = BLOCK_IDS,
 ) -> None:
     """Encode every document and write token blocks under ``path``, which must not exist.
 
-    ``tokenizer_json`` is the tokenizer file's content. A null or empty text has the end id
+    The encoder is broadcast, so a Python worker keeps the words it knows from task to task. A null or empty text has the end id
     alone. Rows without a ``doc_id`` come first; repeated rows are all written. A document is
     never cut, so a block may exceed ``block_ids`` by one document.
     """
     ordered = docs.select("doc_id", text_bytes().alias("text")).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    blocks = _blocks(tokenizer_json, encoder, end_id, id_bits(tokenizer_json, end_id), block_ids)
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    blocks = _blocks(shared, end_id, id_bits(encoder.tokenizer, end_id), block_ids)
     ordered.mapInArrow(blocks, _BLOCKS).write.option("compression", "zstd").parquet(path)
 
 
@@ -172,14 +172,22 @@ def read_token_blocks(blocks: DataFrame, bits: int, per_document: Callable[[np.n
     Returns ``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and column ``name``.
     """
 
+    names = ["shard", "block", "doc_id", "start", "n_tokens", name]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, doc_ids, lengths, packed in zip(*(c.to_pylist() for c in batch.columns)):
-                ends = np.cumsum(lengths)
-                ids = unpack(packed, bits, 0, int(ends[-1]))
-                made = [per_document(ids[e - n : e]) for e, n in zip(ends, lengths)]
-                columns = [pa.array(doc_ids, pa.int64()), pa.array(start + ends - lengths), pa.array(lengths), pa.array(made, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", name])
-
-    placed = blocks.join(block_offsets(blocks), ["shard", "block"])
-    return placed.select("start", "doc_ids", "lengths", "packed").mapInArrow(read, f"doc_id bigint, start bigint, n_tokens bigint, {name} bigint")
+            for shard, block, doc_ids, lengths, packed in zip(*batch.columns):
+                n = np.array(lengths.as_py())
+                ends = np.cumsum(n)
+                ids = unpack(packed.as_py(), bits, 0, int(ends[-1]))
+                made = [per_document(ids[e - k : e]) for e, k in zip(ends, n)]
+                place = [np.full(len(n), shard.as_py(), np.int32), np.full(len(n), block.as_py(), np.int32)]
+                columns = [*place, pa.array(doc_ids.as_py(), pa.int64()), ends - n, n, pa.array(made, pa.int64())]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
+
+    documents = blocks.select("shard", "block", "doc_ids", "lengths", "packed").mapInArrow(
+        read, f"shard int, block int, doc_id bigint, start bigint, n_tokens bigint, {name} bigint"
+    )
+    offsets = block_offsets(blocks).withColumnRenamed("start", "block_start")
+    start = (F.col("block_start") + F.col("start")).alias("start")
+    return documents.join(offsets, ["shard", "block"]).select("doc_id", start, "n_tokens", name)

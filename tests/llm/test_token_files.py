@@ -48,11 +48,12 @@ def test_files_hold_documents_in_order(spark, word_json, encoder):
     docs = [(i * 37 % 101, f"Text {i} " * (i % 9), "clash") for i in range(101)] + [(500, None, ""), (501, "long " * 40_000, "")]
     path = new_folder(spark, "tokens")
     frame = spark.createDataFrame(docs, "doc_id long, text string, start string")
-    write_token_blocks(frame, word_json, path, end_id=1, encoder=encoder, block_ids=100)
+    tokenizer = Tokenizer.from_str(word_json)
+    write_token_blocks(frame, encoder(tokenizer), path, end_id=1, block_ids=100)
     blocks = spark.read.parquet(path)
     assert blocks.count() > 10
-    rows = read_token_blocks(blocks, id_bits(word_json, 1), lambda ids: crc32(ids.tobytes()), "crc").collect()
-    tokenizer, start, expected = Tokenizer.from_str(word_json), 0, []
+    rows = read_token_blocks(blocks, id_bits(tokenizer, 1), lambda ids: crc32(ids.tobytes()), "crc").collect()
+    start, expected = 0, []
     for doc_id, text, _ in sorted(docs):
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
         expected.append((doc_id, start, len(ids), crc32(np.array(ids, "<u4").tobytes())))
@@ -62,6 +63,6 @@ def test_files_hold_documents_in_order(spark, word_json, encoder):
 
 def test_empty_table(spark, word_json):
     path = new_folder(spark, "tokens")
-    write_token_blocks(spark.createDataFrame([], "doc_id long, text string"), word_json, path, end_id=1)
+    write_token_blocks(spark.createDataFrame([], "doc_id long, text string"), TextEncoder(Tokenizer.from_str(word_json)), path, end_id=1)
     blocks = spark.read.schema("shard int, block int, doc_ids array<bigint>, lengths array<bigint>, packed binary").parquet(path)
     assert read_token_blocks(blocks, 16, len, "n").count() == 0
