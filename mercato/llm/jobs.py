@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from mercato.llm.decontaminate import benchmark_passages
+from mercato.llm.hidden_markov import score_texts
 from mercato.llm.language_id import identify_languages, learn_languages
 from mercato.llm.line_spread import remove_spread_lines
 from mercato.llm.packing import pack_sequences
@@ -100,3 +101,11 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """How much of each document an earlier one has too, and a digest of what is left."""
     left = remove_repeats(table(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is held out from training."""
+    docs = table(spark, root, "documents")
+    held_out = F.coalesce(fold(7) == 2, F.lit(False))
+    scores = score_texts(docs, training=~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
