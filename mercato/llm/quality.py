@@ -24,13 +24,12 @@ JUDGED_WORDS = 50
 FARTHEST_CLASSES = 0.25
 FARTHEST_WORDS = 0.5
 
-# Characters per class; all others are letters.
+# Characters per class; all others, mostly small letters and white space, are the rest.
 CHARACTER_CLASSES = {
     "upper": "[A-Z]",
     "digit": "[0-9]",
-    "space": r"[\x20\x09-\x0D]",
     "stop": r"[.,;:!?'\"()-]",
-    "symbol": r"[#*$%&|<>@^~=+/\\_`{}\[\]]",
+    "symbol": "[#*$%&|<>]",
 }
 
 
@@ -81,12 +80,12 @@ def language_references(docs: DataFrame) -> DataFrame:
 
     Counts cover all documents. Rows without a language share a reference of their own.
     """
-    texts = docs.select("lang", F.lower("text").alias("lowered"), "text")
+    texts = docs.select("lang", "text")
     sums = [F.sum(c).alias(name) for name, c in zip(CHARACTER_CLASSES, _class_counts(F.col("text")))]
-    n_words = F.sum(F.size(_words(F.col("lowered")))).alias("n_words")
+    n_words = F.sum(F.size(_words(F.col("text")))).alias("n_words")
     classes = texts.groupBy(F.col("lang").alias("ref_lang")).agg(F.sum(F.length("text")).alias("chars"), n_words, *sums)
     class_shares = F.array(*[F.coalesce(F.try_divide(name, "chars"), F.lit(0.0)) for name in CHARACTER_CLASSES])
-    words = texts.select("lang", F.explode(_words(F.col("lowered"))).alias("word")).groupBy("lang", "word").count()
+    words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
     words = written(words.where("count > 1"), "word_counts")
     first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     top = words.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= COMMON_WORDS)
@@ -131,14 +130,14 @@ def quality_rules(docs: DataFrame) -> DataFrame:
         "words",
         F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
-        F.coalesce(F.regexp_count("text", F.lit("[#*$%&|<>]")), F.lit(0)).cast("bigint").alias("n_symbols"),
         F.coalesce(F.size("lines") - F.size(F.array_distinct("lines")), F.lit(0)).cast("bigint").alias("n_dup_lines"),
         "n_repeat_words",
         F.array(*_class_counts(F.col("text"))).alias("classes"),
         F.length("text").alias("chars"),
     )
+    rows = rows.withColumn("n_symbols", F.get("classes", F.lit(list(CHARACTER_CLASSES).index("symbol"))).cast("bigint"))
     rows = rows.join(references, rows["lang"].eqNullSafe(references["ref_lang"]), "left")
-    seen = F.filter(F.transform("words", F.lower), lambda w: F.array_contains("common", w))
+    seen = F.filter("words", lambda w: F.array_contains("common", w))
     own_words = _once(
         seen,
         lambda words: F.transform("common", lambda c: F.size(F.filter(words, lambda w: w == c)) / F.greatest("n_words", F.lit(1))),
