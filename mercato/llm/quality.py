@@ -26,10 +26,10 @@ FARTHEST_WORDS = 0.5
 
 # Characters per class; all others, mostly small letters and white space, are the rest.
 CHARACTER_CLASSES = {
-    "upper": "[A-Z]",
-    "digit": "[0-9]",
-    "stop": r"[.,;:!?'\"()-]",
-    "symbol": "[#*$%&|<>]",
+    "upper": "A-Z",
+    "digit": "0-9",
+    "stop": r".,;:!?'\"()-",
+    "symbol": "#*$%&|<>",
 }
 
 
@@ -71,7 +71,7 @@ def _with_repeated_words(docs: DataFrame) -> DataFrame:
 
 
 def _class_counts(text: Column) -> list[Column]:
-    counts = [F.regexp_count(text, F.lit(pattern)) for pattern in CHARACTER_CLASSES.values()]
+    counts = [F.length(F.regexp_replace(text, f"[^{members}]+", "")) for members in CHARACTER_CLASSES.values()]
     return [F.coalesce(c, F.lit(0)).cast("double").alias(name) for name, c in zip(CHARACTER_CLASSES, counts)]
 
 
