@@ -57,8 +57,14 @@ def delivery_micros(
     purchase: str | Column = "order_purchase_timestamp",
     delivered: str | Column = "order_delivered_customer_date",
 ) -> Column:
-    """Exact elapsed microseconds from purchase to delivery (NULL if either is NULL)."""
-    return F.timestamp_diff("MICROSECOND", col(purchase), col(delivered))
+    """Exact elapsed microseconds from purchase to delivery (NULL if either is NULL).
+
+    The times carry no zone. Subtracting them gives an interval without reading them in the session's zone.
+    """
+    elapsed = col(delivered) - col(purchase)
+    days, hours, minutes, seconds = (F.extract(F.lit(part), elapsed) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    whole_minutes = (days.cast("bigint") * 24 + hours) * 60 + minutes
+    return whole_minutes * 60_000_000 + (seconds * 1_000_000).cast("bigint")
 
 
 def delivery_days(
@@ -92,12 +98,9 @@ def year_month(ts: str | Column) -> Column:
 
 def timestamp_text(ts: str | Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS', plus '.ffffff' only when the fraction of a second is non-zero."""
-    whole = F.date_format(col(ts), "yyyy-MM-dd HH:mm:ss")
-    fraction = F.date_format(col(ts), "SSSSSS")
-    return F.when(
-        col(ts).isNotNull(),
-        F.concat(whole, F.when(fraction != F.lit("000000"), F.concat(F.lit("."), fraction)).otherwise(F.lit(""))),
-    )
+    text = col(ts).cast("string")  # a fraction without its trailing zeros, and none if it is zero
+    fraction = F.when(F.length(text) > 19, F.concat(F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0")))
+    return F.concat(F.substring(text, 1, 19), F.coalesce(fraction, F.lit("")))
 
 
 def mean_days_from_micros(total_micros: Column, count: Column) -> Column:

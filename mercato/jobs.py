@@ -122,6 +122,11 @@ def review_distribution(spark: SparkSession, root: str) -> DataFrame:
     return reports.review_distribution(_model(spark, root))
 
 
+def category_review_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per display category and order-level mean review score."""
+    return reports.category_review_distribution(_model(spark, root))
+
+
 def delivery_review(spark: SparkSession, root: str) -> DataFrame:
     return reports.delivery_review(_model(spark, root))
 

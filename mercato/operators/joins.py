@@ -54,6 +54,15 @@ def _all_not_null(keys: Sequence[str]) -> Column:
     return cond
 
 
+def repeated_key(table: DataFrame, key: str | Sequence[str], name: str) -> DataFrame:
+    """One row with ``__problem``: a message naming a key that occurs more than once, or NULL."""
+    keys = _keys(key)
+    repeated = table.where(_all_not_null(keys)).groupBy(*keys).count().where("count > 1")
+    found = F.concat_ws(", ", *[F.col(k).cast("string") for k in keys])
+    message = F.concat(F.lit(f"duplicate key in {name} ({', '.join(keys)}): "), found)
+    return repeated.agg(F.min(message).alias("__problem"))
+
+
 def checked_join(
     left: DataFrame,
     right: DataFrame,
@@ -66,8 +75,10 @@ def checked_join(
     """Many-to-one join that fails when the "one" side repeats a key.
 
     ``columns`` are the right-hand columns to bring over (default: all). With
-    ``right_on`` the right key is renamed to the left key first. Spark chooses
-    broadcast or sort-merge by the measured size of the right side.
+    ``right_on`` the right key is renamed to the left key first. Both sides are
+    joined as they are, so Spark can choose broadcast by measured size and split
+    the partitions of a hot key. The keys are checked in an aggregate of their own,
+    whose single row guards the result.
     """
     if right_on is not None:
         if not isinstance(on, str):
@@ -75,7 +86,12 @@ def checked_join(
         right = right.withColumnRenamed(right_on, on)
     keys = _keys(on)
     cols = [c for c in (columns if columns is not None else right.columns) if c not in keys]
-    return left.join(unique_lookup(right, keys, cols, name), keys, how)
+    lookup = right.where(_all_not_null(keys)).select(*keys, *cols)
+    joined = left.join(lookup, keys, how)
+    guarded = joined.crossJoin(F.broadcast(repeated_key(right, keys, name)))
+    problem = F.col("__problem")
+    sound = F.when(problem.isNotNull(), F.raise_error(problem).cast("boolean")).otherwise(F.lit(True))
+    return guarded.where(sound).drop("__problem")
 
 
 def join_rollup(

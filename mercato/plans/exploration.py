@@ -21,11 +21,10 @@ MEDIAN_SKETCH_ACCURACY = 10_000
 
 # Relative standard deviation of the distinct-count sketch; 5% relative error
 # is then more than five standard deviations away.
-DISTINCT_SKETCH_RSD = 0.01
+BUYER_SKETCH_LOG2 = 14
 
 # Groups whose sketch estimate is at most this many distinct values are counted
 # exactly (comfortably above 100 so that sketch error cannot hide a small group).
-EXACT_DISTINCT_UP_TO = 1_000
 
 
 def approx_geolocation_medians(m: Model) -> DataFrame:
@@ -42,34 +41,17 @@ def approx_geolocation_medians(m: Model) -> DataFrame:
 def approx_state_buyers(m: Model) -> DataFrame:
     """Exact delivered orders and approximate distinct buyers per customer state.
 
-    States whose estimate is small are recounted exactly from the (small) set of
-    their rows, so a state with few buyers is never misreported.
+    A theta sketch per state counts up to 2^14 buyers exactly, and more with a standard error of
+    under 1 percent. Sketches merge, so a large state is never gathered in one place.
     """
     delivered = m.orders_raw.where(C.is_delivered()).select("order_id", "customer_id").join(
         m.customers_raw.select("customer_id", "customer_unique_id", F.col("customer_state").alias("state")),
         "customer_id",
-        "inner",
     )
-    # One row per delivered order, so orders are counted as rows. The sketch is its own
-    # aggregate: next to a distinct count, Spark would keep one sketch buffer per
-    # (state, order) pair of the distinct rewrite.
-    orders = delivered.groupBy("state").agg(F.count(F.lit(1)).alias("orders"))
-    sketched = delivered.groupBy(F.col("state").alias("s_state")).agg(
-        F.approx_count_distinct("customer_unique_id", DISTINCT_SKETCH_RSD).alias("estimate")
+    buyers = F.theta_sketch_estimate(F.theta_sketch_agg("customer_unique_id", F.lit(BUYER_SKETCH_LOG2)))
+    return delivered.groupBy("state").agg(
+        F.count(F.lit(1)).alias("orders"), F.coalesce(buyers, F.lit(0)).cast("bigint").alias("approx_buyers")
     )
-    estimated = orders.join(sketched, F.col("state").eqNullSafe(F.col("s_state")), "inner")
-    small_states = estimated.where(F.col("estimate") <= EXACT_DISTINCT_UP_TO).select(F.col("state").alias("x_state"))
-    exact_small = (
-        delivered.join(small_states, F.col("state").eqNullSafe(F.col("x_state")), "left_semi")
-        .groupBy(F.col("state").alias("e_state"))
-        .agg(F.count_distinct("customer_unique_id").alias("exact"))
-    )
-    joined = estimated.join(exact_small, F.col("state").eqNullSafe(F.col("e_state")), "left")
-    return joined.select(
-        "state",
-        "orders",
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("bigint").alias("approx_buyers"),
-    ).orderBy("state")
 
 
 # Exact statements of the same quantities; the approximations are tested against them.

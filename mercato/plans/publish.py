@@ -144,7 +144,7 @@ def kpi_dashboard(spark: SparkSession, root: str, out: str | None = None) -> Dat
         kpis = reports.kpi_row(m)
         parts = [sinks.json_records(getattr(reports, name)(m), name) for name in DASHBOARD_REPORTS]
         parts.append(sinks.json_records(kpis, "kpis"))
-        sinks.write_text(reduce(DataFrame.unionByName, parts), f"{out}/data")
+        sinks.write_text(reduce(DataFrame.unionByName, parts).repartition(1), f"{out}/data")  # one data file
         sinks.write_parquet(kpis, f"{out}/kpis")
     return spark.read.parquet(f"{out}/kpis")
 

@@ -43,7 +43,13 @@ def _rows(obs: Observation) -> int:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
-    """Parquet table at ``path``; with ``partition_by``, one folder per value so reads can prune."""
+    """Parquet table at ``path``; with ``partition_by``, one folder per value so reads can prune.
+
+    Rows are brought together by those values first, or every task would write a file for each.
+    Large values are still split over several tasks.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     observed, obs = _observed(df)
     writer = observed.write.mode("overwrite")
     if partition_by:
@@ -91,10 +97,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> Data
 
 
 def json_records(df: DataFrame, name: str) -> DataFrame:
-    """One JSON object per row: ``{"report": name, "data": {...the row...}}``."""
-    return df.select(
-        F.to_json(F.struct(F.lit(name).alias("report"), F.struct(*df.columns).alias("data"))).alias("value")
-    )
+    """One JSON object per row: ``{"report": name, "data": {...the row, NULLs included...}}``."""
+    record = F.struct(F.lit(name).alias("report"), F.struct(*df.columns).alias("data"))
+    return df.select(F.to_json(record, {"ignoreNullFields": "false"}).alias("value"))
 
 
 def write_text(df: DataFrame, path: str) -> int:

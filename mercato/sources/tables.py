@@ -36,6 +36,10 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "<NA>", "NaT")
 
 
+# Only these have line breaks inside fields. A file read with multiLine can't be split.
+TABLES_WITH_LINE_BREAKS = ("order_reviews",)
+
+
 def _typed_from_text(name: str, text: Column, dtype: T.DataType) -> Column:
     """Lenient typing of a CSV text field: bad input becomes NULL instead of failing."""
     value = F.when(~text.isin(*NULL_TOKENS), text)
@@ -44,12 +48,12 @@ def _typed_from_text(name: str, text: Column, dtype: T.DataType) -> Column:
     return value.try_cast(dtype).alias(name)
 
 
-def _read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def _read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool) -> DataFrame:
     text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
     raw = (
         spark.read.schema(text_schema)
         .option("header", True)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .csv(path)
@@ -64,7 +68,7 @@ def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        return _read_csv(spark, path, schema)
+        return _read_csv(spark, path, schema, multi_line=name in TABLES_WITH_LINE_BREAKS)
     raise ValueError(f"unsupported raw format: {fmt}")
 
 

@@ -1,8 +1,8 @@
 """Shared pieces of the streaming jobs: file-stream sources, batch logs and locations.
 
-Raw records land as Parquet files in a folder; a table's files are those whose
-names start with the table name (``order_records.parquet``,
-``order_records-0001.parquet``, ...). Each job runs a Structured Streaming query
+Raw records land as Parquet in a folder. What starts with the table name is the
+table's: one file (``order_records.parquet``), a folder of part files under that
+name, or files and folders that land over time (``order_records-0001.parquet``, ...). Each job runs a Structured Streaming query
 whose ``foreachBatch`` writes everything it produces for micro-batch ``N`` into
 folders named after ``N`` (replacing them if the batch is replayed after a
 failure), and reads earlier batches only. A replayed batch therefore rewrites
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 
 from mercato.session import output_dir
 from mercato.sources.schemas import RAW_SCHEMAS
+from mercato.sources.tables import MissingTablesError
 
 BATCH = "batch"
 
@@ -42,10 +43,22 @@ def stream_locations(spark: SparkSession, job: str, root: str) -> tuple[str, str
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream of one raw table's Parquet files in ``folder``, with the declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+
+
+def require_input(spark: SparkSession, folder: str, names: list[str]) -> None:
+    """Fail, naming the tables, if none of them has any input yet; one may land before another."""
+    for name in names:
+        try:
+            spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{folder.rstrip('/')}/{name}*.parquet")
+            return
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+    raise MissingTablesError(folder, names)
 
 
 def tagged_union(streams: dict[str, tuple[DataFrame, list[str]]], columns: list[tuple[str, T.DataType]]) -> DataFrame:

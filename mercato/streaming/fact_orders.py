@@ -26,6 +26,7 @@ from mercato.streaming.common import (
     BATCH,
     read_log,
     read_table_stream,
+    require_input,
     run_available,
     seed_logs,
     stream_locations,
@@ -90,6 +91,7 @@ def current_fact_orders(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_fact_orders(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all order and customer records available under ``root``; return the current table."""
+    require_input(spark, root, ["order_records", "order_customers"])
     base, checkpoint = stream_locations(spark, "fact_orders", root)
     seed_logs(spark, base, {"customers": CUSTOMER_LOG, "orders": ORDER_LOG, "changes": CHANGE_LOG})
     orders = read_table_stream(spark, root, "order_records", max_files_per_trigger)

@@ -21,6 +21,7 @@ from mercato.streaming.common import (
     BATCH,
     read_log,
     read_table_stream,
+    require_input,
     run_available,
     seed_logs,
     stream_locations,
@@ -100,6 +101,7 @@ def current_monthly_sales(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_monthly_sales(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Process all orders and item lines available under ``root``; return the current monthly sales."""
+    require_input(spark, root, ["order_records", "order_items"])
     base, checkpoint = stream_locations(spark, "monthly_sales", root)
     seed_logs(spark, base, {"orders": ORDER_LOG, "lines": LINE_LOG, "monthly": SNAPSHOT})
     orders = read_table_stream(spark, root, "order_records", max_files_per_trigger)
