@@ -60,7 +60,8 @@ def remove_spread_lines(docs: DataFrame, sites: int = SITES) -> DataFrame:
     hashes = lines.select("doc_id", _line_hash(F.col("line")).alias("line")).where("line is not null").distinct()
     found = hashes.join(spread, "line", "left_semi").groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
     found = written(found, "found").select(F.struct("doc_id", "lines").alias("_spread"))
-    rows = docs.join(found, docs["doc_id"] == F.col("_spread.doc_id"), "left")
+    # Large inputs need a shuffle here; the hint gives small ones the same plan.
+    rows = docs.join(found.hint("merge"), docs["doc_id"] == F.col("_spread.doc_id"), "left")
     kept = F.filter(_lines(docs["text"]), lambda line: ~F.coalesce(F.array_contains("_spread.lines", _line_hash(line)), F.lit(False)))
     kept_text = F.array_join(kept, "\n")
     boilerplate = F.length(kept_text) >= COPY_SHARE * F.length(docs["text"])
