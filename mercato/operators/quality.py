@@ -113,9 +113,13 @@ def orphan_item_lines(items: DataFrame, orders: DataFrame, products: DataFrame,
 
 
 def _count_anti(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Rows of ``child`` whose ``column`` matches no ``parent_column`` value (NULL included), counted."""
-    keys = parent.select(F.col(parent_column).alias(column)).distinct()
-    return orphans(child.select(column), keys, column).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
+    """Rows of ``child`` whose ``column`` matches no ``parent_column`` value (NULL included), counted.
+
+    Rows collapse to one per key before they are joined, so a hot key costs no more than another.
+    """
+    rows_per_key = child.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
+    unmatched = orphans(rows_per_key, parent, column, parent_column)
+    return unmatched.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("count"))
 
 
 def _check(name: str, counted: DataFrame, column: str = "count") -> DataFrame:
@@ -128,18 +132,11 @@ def relationship_checks(t: Mapping[str, DataFrame]) -> DataFrame:
     payments, reviews, products = t["order_payments"], t["order_reviews"], t["products"]
     sellers, geo, translation = t["sellers"], t["geolocation"], t["category_translation"]
 
-    item_flags = item_reference_flags(
-        items.select("order_id", "product_id", "seller_id"), orders, products, sellers
-    ).agg(
-        F.count_if("missing_order").alias("o"),
-        F.count_if("missing_product").alias("p"),
-        F.count_if("missing_seller").alias("s"),
-    )
     checks = [
         _check("orders_without_customer", _count_anti(orders, "customer_id", customers, "customer_id")),
-        _check("items_without_order", item_flags, "o"),
-        _check("items_without_product", item_flags, "p"),
-        _check("items_without_seller", item_flags, "s"),
+        _check("items_without_order", _count_anti(items, "order_id", orders, "order_id")),
+        _check("items_without_product", _count_anti(items, "product_id", products, "product_id")),
+        _check("items_without_seller", _count_anti(items, "seller_id", sellers, "seller_id")),
         _check("payments_without_order", _count_anti(payments, "order_id", orders, "order_id")),
         _check("reviews_without_order", _count_anti(reviews, "order_id", orders, "order_id")),
         _check("duplicate_order_primary_keys", surplus_rows(orders, ["order_id"]), "surplus"),

@@ -1,8 +1,7 @@
 """Jobs that write: the model build, report publishing, the dashboard data and the CSV export.
 
 Each returns a small manifest of what it wrote. Written tables replace the
-earlier ones at the same place (Spark's overwrite mode on the job's own
-output folders).
+earlier ones at the same place, once their rows are computed.
 """
 
 from __future__ import annotations
@@ -144,7 +143,7 @@ def kpi_dashboard(spark: SparkSession, root: str, out: str | None = None) -> Dat
         kpis = reports.kpi_row(m)
         parts = [sinks.json_records(getattr(reports, name)(m), name) for name in DASHBOARD_REPORTS]
         parts.append(sinks.json_records(kpis, "kpis"))
-        sinks.write_text(reduce(DataFrame.unionByName, parts).repartition(1), f"{out}/data")  # one data file
+        sinks.write_text(reduce(DataFrame.unionByName, parts).repartition(1), f"{out}/data")
         sinks.write_parquet(kpis, f"{out}/kpis")
     return spark.read.parquet(f"{out}/kpis")
 

@@ -1,12 +1,17 @@
 """Writing tables: Parquet, headed CSV that round-trips exactly, and JSON records.
 
-Every writer replaces the table at its path (Spark's overwrite mode) and
-returns the number of rows written, measured with an ``Observation`` during
-the write itself, so no second pass over the data is needed.
+Every writer replaces the table at its path and returns the number of rows
+written, measured with an ``Observation`` during the write itself. Spark's
+overwrite mode removes the old table before it computes the new one, so where
+there is a table to lose, the new rows are first computed in full into a folder
+beside it. A job that fails then leaves the earlier table as it was.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,20 +47,41 @@ def _rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
+def _replace(df: DataFrame, path: str, save: Callable[[DataFrame], None]) -> int:
+    """Let ``save`` put ``df`` at ``path``, computed beforehand if a table is there already."""
+    spark = df.sparkSession
+    observed, obs = _observed(df)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(target):
+        save(observed)
+        return _rows(obs)
+    computed = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+    computed_path = spark._jvm.org.apache.hadoop.fs.Path(computed)
+    try:
+        observed.write.parquet(computed)
+    except Exception:
+        files.delete(computed_path, True)
+        raise
+    save(spark.read.schema(df.schema).parquet(computed))  # if this fails, the computed rows stay
+    files.delete(computed_path, True)
+    return _rows(obs)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Parquet table at ``path``; with ``partition_by``, one folder per value so reads can prune.
 
     Rows are brought together by those values first, or every task would write a file for each.
     Large values are still split over several tasks.
     """
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    observed, obs = _observed(df)
-    writer = observed.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return _rows(obs)
+
+    def save(rows: DataFrame) -> None:
+        if partition_by:
+            rows.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        else:
+            rows.write.mode("overwrite").parquet(path)
+
+    return _replace(df, path, save)
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -71,9 +97,7 @@ def csv_ready(df: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> int:
     """Headed CSV folder that reads back (``read_csv_table``) to exactly the same rows."""
-    observed, obs = _observed(csv_ready(df))
-    observed.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    return _rows(obs)
+    return _replace(csv_ready(df), path, lambda rows: rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -103,9 +127,8 @@ def json_records(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_text(df: DataFrame, path: str) -> int:
-    observed, obs = _observed(df)
-    observed.write.mode("overwrite").text(path)
-    return _rows(obs)
+    """One text file, for small results, in a folder at ``path``."""
+    return _replace(df, path, lambda rows: rows.coalesce(1).write.mode("overwrite").text(path))
 
 
 def manifest(spark: SparkSession, rows: list[tuple[str, int]], name_column: str) -> DataFrame:

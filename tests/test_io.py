@@ -74,6 +74,25 @@ def test_writing_jobs_report_what_they_wrote(spark, sf001):
     assert exported == manifest
 
 
+@pytest.mark.parametrize("write", [sinks.write_parquet, sinks.write_csv])
+def test_a_failed_write_leaves_the_earlier_table(spark, write):
+    folder = tempfile.mkdtemp(prefix="replace-")
+    path = f"{folder}/numbers"
+
+    def ids():
+        table = spark.read.parquet(path) if write is sinks.write_parquet else sinks.read_csv_table(spark, path, spark.range(1).schema)
+        return sorted(r.id for r in table.collect())
+
+    assert write(spark.range(5), path) == 5
+    failing = spark.range(9).selectExpr("if(id = 7, cast(raise_error('made up for this test') as bigint), id) as id")
+    with pytest.raises(Exception, match="made up for this test"):
+        write(failing, path)
+    assert ids() == [0, 1, 2, 3, 4]
+    assert write(spark.range(3), path) == 3
+    assert ids() == [0, 1, 2]
+    assert os.listdir(folder) == ["numbers"]
+
+
 def test_model_views_answer_sql(spark, sf001):
     from mercato.plans.model import Model
     from mercato.plans.publish import register_views
