@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import quality
-from mercato.plans import exploration, measures, publish, reports, scope
+from mercato.plans import exploration, measures, operations, publish, reports, scope
 from mercato.plans.model import Model
 from mercato.plans.scope import Scope, ScopedModel
 from mercato.session import output_dir
@@ -351,3 +351,30 @@ def stream_fact_orders(spark: SparkSession, root: str) -> DataFrame:
 def stream_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
     """Stream the orders and item lines under ``root`` into monthly sales; return the current result."""
     return monthly_sales_stream.stream_monthly_sales(spark, root)
+
+
+# ---------------------------------------------------------------- retention, baskets, payments, shipping
+
+
+def buyer_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return operations.buyer_cohorts(_model(spark, root))
+
+
+def category_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return operations.category_pairs(_model(spark, root))
+
+
+def overview_measures(spark: SparkSession, root: str) -> DataFrame:
+    return operations.overview_measures(_model(spark, root))
+
+
+def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return operations.payment_reconciliation(_model(spark, root))
+
+
+def seller_handover(spark: SparkSession, root: str) -> DataFrame:
+    return operations.seller_handover(_model(spark, root))
+
+
+def shipping_lanes(spark: SparkSession, root: str) -> DataFrame:
+    return operations.shipping_lanes(_model(spark, root))
