@@ -14,12 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import quality
-from mercato.plans import exploration, measures, operations, publish, reports, scope
+from mercato.plans import exploration, ingest, measures, operations, publish, reports, scope
 from mercato.plans.model import Model
 from mercato.plans.scope import Scope, ScopedModel
 from mercato.session import output_dir
 from mercato.sources import sinks
 from mercato.sources.schemas import RAW_TABLES
+from mercato.sources.tables import Sources
 from mercato.streaming import fact_orders as fact_orders_stream
 from mercato.streaming import monthly_sales as monthly_sales_stream
 
@@ -378,3 +379,20 @@ def seller_handover(spark: SparkSession, root: str) -> DataFrame:
 
 def shipping_lanes(spark: SparkSession, root: str) -> DataFrame:
     return operations.shipping_lanes(_model(spark, root))
+
+
+# ---------------------------------------------------------------- loading and updating
+
+
+def ingest_csv_feeds(spark: SparkSession, root: str) -> DataFrame:
+    """Load headed CSV feeds into ``<output>/sources``, which every other job can read."""
+    return ingest.ingest_csv_feeds(spark, root)
+
+
+def reports_from_model(spark: SparkSession, root: str) -> DataFrame:
+    return publish.reports_from_model(spark, root)
+
+
+def refresh_model(spark: SparkSession, root: str) -> DataFrame:
+    """Update the model under ``<output>/model`` with the delivery in ``root``."""
+    return publish.refresh_model(Sources(spark, root), f"{output_dir(spark)}/model")

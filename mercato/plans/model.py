@@ -272,26 +272,32 @@ class Model:
     def _pick(self, name: str, build):
         return self._given[name] if name in self._given else build()
 
-    # raw tables
+    # Raw tables. A written model table holds all columns of the raw table it was built from, and
+    # takes its place, so a saved model needs no raw folder.
+    def _raw(self, raw: str, table: str) -> DataFrame:
+        if table in self._given:
+            return self._given[table].select(*RAW_SCHEMAS[raw].names)
+        return self.sources[raw]
+
     @property
     def orders_raw(self) -> DataFrame:
-        return self.sources["order_records"]
+        return self._raw("order_records", "fact_orders")
 
     @property
     def customers_raw(self) -> DataFrame:
-        return self.sources["order_customers"]
+        return self._raw("order_customers", "dim_customers")
 
     @property
     def items_raw(self) -> DataFrame:
-        return self.sources["order_items"]
+        return self._raw("order_items", "fact_order_items")
 
     @property
     def payments_raw(self) -> DataFrame:
-        return self.sources["order_payments"]
+        return self._raw("order_payments", "fact_payments")
 
     @property
     def reviews_raw(self) -> DataFrame:
-        return self.sources["order_reviews"]
+        return self._raw("order_reviews", "fact_reviews")
 
     # dimensions
     @cached_property

@@ -1,7 +1,8 @@
 """Jobs that write: the model build, report publishing, the dashboard data and the CSV export.
 
 Each returns a small manifest of what it wrote. Written tables replace the
-earlier ones at the same place, once their rows are computed.
+earlier ones at the same place, once their rows are computed. Publishing, the dashboard
+and the export read the raw tables, or with ``saved`` the model that was built there.
 """
 
 from __future__ import annotations
@@ -46,17 +47,22 @@ def build_model(spark: SparkSession, root: str, out: str | None = None) -> DataF
     """
     out = (out or f"{output_dir(spark)}/model").rstrip("/")
     sources = Sources(spark, root).require(RAW_TABLES)
+    counts = write_model(sources, out)
+    sinks.write_parquet(quality.audit_tables(sources), f"{out}/data_quality_audit")
+    sinks.write_parquet(quality.relationship_checks(sources), f"{out}/relationship_checks")
+    return sinks.manifest(spark, counts, "table_name")
+
+
+def write_model(sources: Sources, out: str) -> list[tuple[str, int]]:
+    """Check the lookup keys, then write the twelve tables to ``out``; returns their names and row counts."""
     check_lookup_keys(sources)
     model = Model(sources)
     counts: list[tuple[str, int]] = []
     for name in MODEL_TABLES:
-        path = f"{out}/{name}"
         table = model[name]
-        counts.append((name, sinks.write_parquet(table, path, MODEL_PARTITIONS.get(name))))
-        model.use(name, read_model_table(spark, out, name, table.columns))
-    sinks.write_parquet(quality.audit_tables(sources), f"{out}/data_quality_audit")
-    sinks.write_parquet(quality.relationship_checks(sources), f"{out}/relationship_checks")
-    return sinks.manifest(spark, counts, "table_name")
+        counts.append((name, sinks.write_parquet(table, f"{out}/{name}", MODEL_PARTITIONS.get(name))))
+        model.use(name, read_model_table(sources.spark, out, name, table.columns))
+    return counts
 
 
 # Written model tables partitioned for pruning: orders by purchase month, so a
@@ -70,11 +76,11 @@ def read_model_table(spark: SparkSession, model_dir: str, name: str, columns: li
     return table.select(*columns) if columns else table
 
 
-def load_model(spark: SparkSession, model_dir: str, root: str) -> Model:
-    """A model whose twelve tables are read from a previous ``build_model`` output."""
+def load_model(spark: SparkSession, model_dir: str) -> Model:
+    """The model that ``build_model`` saved. Its tables are all that reports need; no raw table is read."""
     order = {"fact_orders": Model(Sources.of(spark, _empty_sources(spark))).fact_orders.columns}
     tables = {name: read_model_table(spark, model_dir, name, order.get(name)) for name in MODEL_TABLES}
-    return Model(Sources(spark, root), tables)
+    return Model(Sources.of(spark, {}), tables)
 
 
 def _empty_sources(spark: SparkSession) -> dict[str, DataFrame]:
@@ -97,13 +103,13 @@ PUBLISHED_REPORTS = (
 )
 
 
-def publish_reports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def publish_reports(spark: SparkSession, root: str, out: str | None = None, saved: str | None = None) -> DataFrame:
     """Write the nine reports (and state sales again as region sales) as headed CSV; return a manifest.
 
     The headline summary and the revenue leaders are written beside them.
     """
     out = (out or f"{output_dir(spark)}/reports").rstrip("/")
-    m = Model.from_root(spark, root)
+    m = load_model(spark, saved) if saved else Model.from_root(spark, root)
     counts: list[tuple[str, int]] = []
     with m.persisted(*SHARED_BY_REPORTS):
         for name in PUBLISHED_REPORTS:
@@ -117,6 +123,86 @@ def publish_reports(spark: SparkSession, root: str, out: str | None = None) -> D
     return sinks.manifest(spark, counts, "report_name")
 
 
+VALUE_COLUMNS = ("product_revenue", "recorded_payment_value", "delivered_product_revenue")
+
+
+def reports_from_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Save the model, then compute and write the nine reports from the saved tables alone.
+
+    Returns control totals per written report: its rows, its orders and, where it has one, the sum
+    of its money column.
+    """
+    out = (out or output_dir(spark)).rstrip("/")
+    build_model(spark, root, f"{out}/model")
+    m = load_model(spark, f"{out}/model")
+    totals = []
+    for name in PUBLISHED_REPORTS:
+        path = f"{out}/report_tables/{name}"
+        sinks.write_parquet(getattr(reports, name)(m), path)
+        report = spark.read.parquet(path)
+        orders = "orders_using_method" if name == "payment_methods" else "orders"
+        value = next((F.sum(c) for c in VALUE_COLUMNS if c in report.columns), F.lit(None))
+        totals.append(report.agg(
+            F.lit(name).alias("report_name"), F.count(F.lit(1)).alias("row_count"),
+            F.sum(orders).alias("orders_total"), value.cast("decimal(22,2)").alias("value_total"),
+        ))
+    return reduce(DataFrame.unionByName, totals)
+
+
+# What tells the rows of a fact apart. Payment records have copies, so none can be called changed.
+FACT_KEYS = {
+    "fact_orders": ["order_id"],
+    "fact_order_items": ["order_id", "order_item_id"],
+    "fact_payments": None,
+    "fact_reviews": ["review_id", "order_id"],
+    "fact_reviews_by_order": ["order_id"],
+    "fact_order_category": ["order_id", "category_english"],
+}
+DELIVERED_KEYS = {
+    "order_records": ["order_id"],
+    "order_items": ["order_id", "order_item_id"],
+    "order_payments": ["order_id", "payment_sequential"],
+    "order_reviews": ["review_id", "order_id"],
+}
+
+
+def _changed(before: DataFrame, after: DataFrame, keys: list[str]) -> int:
+    """Rows whose key is in both tables and whose other values differ."""
+    values = [c for c in before.columns if c not in keys]
+    old = before.select(*keys, F.struct(*values).alias("__old"))
+    return old.join(after.select(*keys, F.struct(*values).alias("__new")), keys).where("not (__old <=> __new)").count()
+
+
+def refresh_model(delivery: Sources, model_dir: str) -> DataFrame:
+    """Bring a saved model up to date with a later delivery; returns what changed in each fact table.
+
+    A delivered order, item line, payment or review replaces the saved one with its key, or is new.
+    The other five tables are delivered whole. The new model is built beside the saved one, and takes
+    its place table by table once all of it is written.
+    """
+    spark = delivery.spark
+    saved = load_model(spark, model_dir)
+    kept = {
+        "order_records": saved.orders_raw, "order_items": saved.items_raw,
+        "order_payments": saved.payments_raw, "order_reviews": saved.reviews_raw,
+    }
+    tables = dict(delivery.require().items())
+    for name, keys in DELIVERED_KEYS.items():
+        new = tables[name]
+        tables[name] = kept[name].join(new.select(*keys), keys, "left_anti").unionByName(new)
+
+    with sinks.temporary_folder(spark, model_dir) as built:
+        after = dict(write_model(Sources.of(spark, tables), built))
+        fresh = load_model(spark, built)
+        changes = [
+            (name, saved[name].count(), after[name], _changed(saved[name], fresh[name], keys) if keys else 0)
+            for name, keys in FACT_KEYS.items()
+        ]
+        for name in MODEL_TABLES:
+            sinks.overwrite_parquet(fresh[name], f"{model_dir.rstrip('/')}/{name}", MODEL_PARTITIONS.get(name))
+    return spark.createDataFrame(changes, "table_name string, rows_before bigint, rows_after bigint, rows_changed bigint")
+
+
 DASHBOARD_REPORTS = (
     "monthly_sales",
     "category_sales",
@@ -129,7 +215,7 @@ DASHBOARD_REPORTS = (
 )
 
 
-def kpi_dashboard(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def kpi_dashboard(spark: SparkSession, root: str, out: str | None = None, saved: str | None = None) -> DataFrame:
     """Write the static dashboard's data (eight reports and the KPI row as JSON records); return the KPI row.
 
     The KPI row is also kept as a one-row table, which is what the job returns.
@@ -138,7 +224,7 @@ def kpi_dashboard(spark: SparkSession, root: str, out: str | None = None) -> Dat
     aggregates, so the data file stays small whatever the input size.
     """
     out = (out or f"{output_dir(spark)}/dashboard").rstrip("/")
-    m = Model.from_root(spark, root)
+    m = load_model(spark, saved) if saved else Model.from_root(spark, root)
     with m.persisted(*SHARED_BY_REPORTS):
         kpis = reports.kpi_row(m)
         parts = [sinks.json_records(getattr(reports, name)(m), name) for name in DASHBOARD_REPORTS]
@@ -148,10 +234,10 @@ def kpi_dashboard(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return spark.read.parquet(f"{out}/kpis")
 
 
-def export_model_csv(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def export_model_csv(spark: SparkSession, root: str, out: str | None = None, saved: str | None = None) -> DataFrame:
     """Export the twelve model tables as headed CSV folders that round-trip exactly; return a manifest."""
     out = (out or f"{output_dir(spark)}/model_csv").rstrip("/")
-    m = Model.from_root(spark, root)
+    m = load_model(spark, saved) if saved else Model.from_root(spark, root)
     with m.persisted("dim_geolocation", "dim_products", "order_facts", "fact_order_items", "fact_reviews_by_order"):
         counts = [(name, sinks.write_csv(m[name], f"{out}/{name}")) for name in MODEL_TABLES]
     return sinks.manifest(spark, counts, "table_name")

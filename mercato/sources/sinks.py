@@ -10,7 +10,8 @@ beside it. A job that fails then leaves the earlier table as it was.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -68,20 +69,30 @@ def _replace(df: DataFrame, path: str, save: Callable[[DataFrame], None]) -> int
     return _rows(obs)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, beside: str) -> Iterator[str]:
+    """A new folder next to ``beside``, removed if all goes well. After a failure its tables stay."""
+    folder = f"{beside.rstrip('/')}.new-{uuid.uuid4().hex}"
+    yield folder
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Put rows that are stored elsewhere at ``path``, see ``write_parquet``."""
+    if partition_by:
+        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
+
+
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Parquet table at ``path``; with ``partition_by``, one folder per value so reads can prune.
 
     Rows are brought together by those values first, or every task would write a file for each.
     Large values are still split over several tasks.
     """
-
-    def save(rows: DataFrame) -> None:
-        if partition_by:
-            rows.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-        else:
-            rows.write.mode("overwrite").parquet(path)
-
-    return _replace(df, path, save)
+    return _replace(df, path, lambda rows: overwrite_parquet(rows, path, partition_by))
 
 
 def csv_ready(df: DataFrame) -> DataFrame:
@@ -100,13 +111,16 @@ def write_csv(df: DataFrame, path: str) -> int:
     return _replace(csv_ready(df), path, lambda rows: rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a folder written by ``write_csv`` with the table's schema."""
+def read_csv_table(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool = True) -> DataFrame:
+    """Read a folder written by ``write_csv`` with the table's schema.
+
+    Without ``multi_line`` no field may hold a line break, and Spark can split large files.
+    """
     raw = (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS)
         .option("emptyValue", EMPTY_MARK)
-        .option("multiLine", "true")
+        .option("multiLine", multi_line)
         .option("mode", "FAILFAST")
         .option("timestampNTZFormat", TIMESTAMP_READ_FORMAT)
         .csv(path)

@@ -2,7 +2,9 @@
 
 Every table is read with its declared schema. A folder of raw tables is
 either Parquet (``<root>/<name>.parquet``, a file or a folder of part files)
-or headed CSV (``<root>/<name>.csv``). Reading is lazy apart from Spark's file
+or headed CSV (``<root>/<name>.csv``). CSV comes in two kinds: ``csv`` from a
+spreadsheet, where words such as NA stand for a missing value, and ``feed``,
+where only an empty field without quotes does and all text stays as it is. Reading is lazy apart from Spark's file
 listing, so a missing table is noticed at once; all missing tables are named
 in one error.
 """
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mercato.sources import sinks
 from mercato.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 
@@ -29,7 +32,7 @@ class MissingTablesError(FileNotFoundError):
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
-    return f"{root.rstrip('/')}/{name}.{fmt}"
+    return f"{root.rstrip('/')}/{name}.{'csv' if fmt == 'feed' else fmt}"
 
 
 # Tokens that a spreadsheet-style CSV export uses for a missing value; all read as NULL.
@@ -61,14 +64,20 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line:
     return raw.select(*[_typed_from_text(f.name, F.col(f.name), f.dataType) for f in schema.fields])
 
 
+def _read_feed(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool) -> DataFrame:
+    text = sinks.read_csv_table(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in schema.names]), multi_line)
+    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table with its declared schema (columns in declared order)."""
     schema = RAW_SCHEMAS[name]
     path = table_path(root, name, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    if fmt == "csv":
-        return _read_csv(spark, path, schema, multi_line=name in TABLES_WITH_LINE_BREAKS)
+    if fmt in ("csv", "feed"):
+        read = _read_csv if fmt == "csv" else _read_feed
+        return read(spark, path, schema, multi_line=name in TABLES_WITH_LINE_BREAKS)
     raise ValueError(f"unsupported raw format: {fmt}")
 
 

@@ -154,7 +154,7 @@ def test_written_orders_are_partitioned_by_month_and_load_back(spark, odd):
     assert Model.from_root(spark, odd).fact_orders.where(F.col("purchase_month").isNull()).count() > 0
     folders = [d for d in os.listdir(f"{out}/fact_orders") if d.startswith("purchase_month=")]
     assert len(folders) > 10
-    loaded = load_model(spark, out, odd).fact_orders
+    loaded = load_model(spark, out).fact_orders
     fresh = Model.from_root(spark, odd).fact_orders
     assert loaded.columns == fresh.columns
     assert loaded.exceptAll(fresh).count() == 0 and fresh.exceptAll(loaded).count() == 0
