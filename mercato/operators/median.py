@@ -1,24 +1,9 @@
 """Grouped medians that stay exact and survive hot groups.
 
-Spark's ``median`` / ``percentile`` keeps a value-to-count map per group and
-merges each group's maps in one task. That is fine while a group has a
-bounded number of distinct values, but a hot group (one postal prefix may hold
-a large share of all observations) would pull all its distinct values into a
-single task. The exact median here splits the work:
-
-1. Rows collapse to distinct ``(group, value)`` pairs with their multiplicity
-   (map-side combined, shuffled by the pair, so a hot group spreads out).
-2. Groups with at most ``max_values_per_task`` distinct values are ordered as a
-   whole (a window over the group's distinct values) and the two middle ranks
-   are read from the running multiplicity: bounded work per group.
-3. Hot groups use a bucketed rank selection: approximate quantiles (a mergeable
-   sketch) cut each group into ``buckets`` value ranges, exact per-bucket counts
-   locate the buckets that hold the two middle ranks, and only those buckets
-   are ordered to read the exact values. No task sees more than roughly one
-   bucket of one group.
-
-Which path a query needs is known from one small aggregate (the largest group's
-row count), so when no group is hot the plan holds only the first two steps.
+Spark's ``median`` keeps every distinct value of a group in one task, and one postal prefix may hold
+a large share of all observations. Here a mergeable quantile sketch first gives two bounds per group
+with the median between them. All values outside are merely counted, and only those between are put
+in order: about a thousandth of a large group.
 
 For an even count the result is the mean of the two middle values, as usual.
 """
@@ -30,104 +15,42 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A group with at most this many distinct values is ordered in one task (a sort
-# that spills to disk if needed). Larger groups are "hot": there are at most
-# (distinct pairs / DEFAULT_MAX_VALUES_PER_TASK) of them, and each broadcasts
-# DEFAULT_BUCKETS - 1 boundaries, so the broadcast boundary table stays under
-# about 80 MB even for 10^12 distinct (group, value) pairs.
-DEFAULT_MAX_VALUES_PER_TASK = 10_000_000
-DEFAULT_BUCKETS = 100
-SKETCH_ACCURACY = 100_000
+SKETCH_ACCURACY = 20_000
+MARGIN = 10  # how far the bounds lie from the middle, as a multiple of the sketch's largest error
 
+GROUP = ["__key", "__column"]
 
-def _long_form(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
-    """One row per (key, measured column, value); rows with a NULL key are dropped."""
-    melted = df.where(F.col(key).isNotNull()).unpivot(
-        [key], list(values), "__column", "__value"
-    )
-    return melted.select(key, F.col("__column").cast("string").alias("__column"), F.col("__value").cast("double").alias("__value"))
-
-
-def _pairs(long: DataFrame, grp: list[str]) -> DataFrame:
-    """Distinct (group, value) pairs with their multiplicity; a group's NULLs form one pair."""
-    return long.groupBy(*grp, "__value").agg(F.count(F.lit(1)).alias("__n"))
 
-
-def _ranked_medians(pairs: DataFrame, grp: list[str]) -> DataFrame:
-    """Median per group by ordering the group's distinct values (groups of bounded size only)."""
-    present = F.col("__value").isNotNull()
-    ordered = (
-        Window.partitionBy(*grp).orderBy(F.asc_nulls_last("__value"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _middle_values(values: DataFrame, accuracy: int) -> DataFrame:
+    """Values near each group's median with their counts, and one row each for all below and all above."""
+    margin = min(MARGIN / accuracy, 0.5)
+    bounds = values.groupBy(*GROUP).agg(
+        F.percentile_approx("__value", [0.5 - margin, 0.5 + margin], accuracy).alias("__bounds")
     )
-    counted = F.when(present, F.col("__n"))
-    ranked = (
-        pairs.withColumn("__last", F.sum(counted).over(ordered))
-        .withColumn("__total", F.sum(counted).over(Window.partitionBy(*grp)))
-        .withColumn("__first", F.col("__last") - F.col("__n") + 1)
-    )
-    lo = present & F.floor((F.col("__total") + 1) / 2).between(F.col("__first"), F.col("__last"))
-    hi = present & (F.floor(F.col("__total") / 2) + 1).between(F.col("__first"), F.col("__last"))
-    return ranked.groupBy(*grp).agg(
-        ((F.max(F.when(lo, F.col("__value"))) + F.max(F.when(hi, F.col("__value")))) / 2).alias("__median")
+    value = F.col("__value")
+    clipped = (
+        F.when(value < F.col("__bounds")[0], float("-inf"))
+        .when(value > F.col("__bounds")[1], float("nan"))  # sorts after every number
+        .otherwise(value)
     )
+    return values.join(bounds, GROUP).groupBy(*GROUP, clipped.alias("__value")).agg(F.count(F.lit(1)).alias("__n"))
 
 
-def _medians_long(long: DataFrame, key: str, max_values_per_task: int, buckets: int) -> DataFrame:
-    grp = [key, "__column"]
-    all_pairs = _pairs(long, grp)
-    pairs = all_pairs.where(F.col("__value").isNotNull())
-    stats = pairs.groupBy(*grp).agg(F.count(F.lit(1)).alias("__distinct"), F.sum("__n").alias("__total"))
-    # Hot groups each hold more than max_values_per_task distinct values, so there
-    # are at most (distinct pairs / max_values_per_task) of them: a list small
-    # enough to broadcast, which routes pairs without shuffling them (see the
-    # size bound at the top of the module).
-    hot_groups = F.broadcast(stats.where(F.col("__distinct") > max_values_per_task).select(*grp, "__total"))
-
-    # Every other group (including groups with only NULL values) is ordered whole.
-    cold = _ranked_medians(all_pairs.join(hot_groups.select(*grp), grp, "left_anti"), grp)
-
-    # Hot groups: bucket boundaries from a mergeable quantile sketch over the
-    # group's distinct values, so each bucket holds about 1/buckets of them.
-    hot_pairs = pairs.join(hot_groups.select(*grp), grp, "left_semi")
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = hot_pairs.groupBy(*grp).agg(
-        F.percentile_approx("__value", fractions, SKETCH_ACCURACY).alias("__bounds")
-    )
-    bucketed = hot_pairs.join(F.broadcast(bounds), grp, "inner").select(
-        *grp, "__value", "__n",
-        F.size(F.filter("__bounds", lambda b: b < F.col("__value"))).alias("__bucket"),
-    )
-    per_bucket = bucketed.groupBy(*grp, "__bucket").agg(F.sum("__n").alias("__bucket_n"))
-    w = Window.partitionBy(*grp).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked_buckets = (
-        per_bucket.withColumn("__end", F.sum("__bucket_n").over(w))
-        .withColumn("__start", F.col("__end") - F.col("__bucket_n") + 1)
-        .join(hot_groups, grp, "inner")
-        .withColumn("__lo", F.floor((F.col("__total") + 1) / 2))
-        .withColumn("__hi", F.floor(F.col("__total") / 2) + 1)
-        .where(
-            F.col("__lo").between(F.col("__start"), F.col("__end"))
-            | F.col("__hi").between(F.col("__start"), F.col("__end"))
-        )
-        .select(*grp, "__bucket", "__start", "__lo", "__hi")
-    )
-    wv = Window.partitionBy(*grp, "__bucket").orderBy("__value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    located = (
-        bucketed.join(F.broadcast(ranked_buckets), [*grp, "__bucket"], "inner")
-        .withColumn("__last", F.col("__start") + F.sum("__n").over(wv) - 1)
+def _ranked_medians(counted: DataFrame) -> DataFrame:
+    """Median per group from its values in order and their counts; NULLs come last and don't count."""
+    present = F.col("__value").isNotNull()
+    group = Window.partitionBy(*GROUP)
+    ordered = group.orderBy(F.asc_nulls_last("__value")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    n = F.when(present, F.col("__n"))
+    ranked = (
+        counted.withColumn("__last", F.sum(n).over(ordered))
+        .withColumn("__total", F.sum(n).over(group))
         .withColumn("__first", F.col("__last") - F.col("__n") + 1)
     )
-    lo = located.where(F.col("__lo").between(F.col("__first"), F.col("__last"))).select(*grp, F.col("__value").alias("__lo_value"))
-    hi = located.where(F.col("__hi").between(F.col("__first"), F.col("__last"))).select(*grp, F.col("__value").alias("__hi_value"))
-    hot = lo.join(hi, grp, "inner").select(*grp, ((F.col("__lo_value") + F.col("__hi_value")) / 2).alias("__median"))
-
-    return cold.unionByName(hot)
-
-
-def _wide(medians_long: DataFrame, key: str, values: Sequence[str], names: Sequence[str]) -> DataFrame:
-    return medians_long.groupBy(key).agg(
-        *[F.max(F.when(F.col("__column") == v, F.col("__median"))).alias(n) for v, n in zip(values, names)]
+    lower = present & F.floor((F.col("__total") + 1) / 2).between(F.col("__first"), F.col("__last"))
+    upper = present & (F.floor(F.col("__total") / 2) + 1).between(F.col("__first"), F.col("__last"))
+    return ranked.groupBy(*GROUP).agg(
+        ((F.max(F.when(lower, F.col("__value"))) + F.max(F.when(upper, F.col("__value")))) / 2).alias("__median")
     )
 
 
@@ -136,23 +59,20 @@ def exact_medians(
     key: str,
     values: Sequence[str],
     names: Sequence[str] | None = None,
-    max_values_per_task: int = DEFAULT_MAX_VALUES_PER_TASK,
-    buckets: int = DEFAULT_BUCKETS,
+    accuracy: int = SKETCH_ACCURACY,
 ) -> DataFrame:
     """Exact median of each value column per non-null key, each column independently.
 
     Every row counts (duplicates included); NULL values are skipped and a key
     whose values are all NULL gets NULL. Output: ``key`` plus one column per value.
+    ``accuracy`` only decides how many values are put in order, not the result.
     """
-    names = list(names or values)
-    long = _long_form(df, key, values)
-    # A group cannot hold more distinct values than rows. When no group has more rows
-    # than one task may order, the hot-group path is left out of the plan; finding
-    # out is one small aggregate whose single number comes back to the driver.
-    largest = df.where(F.col(key).isNotNull()).groupBy(key).count().agg(F.max("count")).first()[0]
-    if (largest or 0) <= max_values_per_task:
-        return _wide(_ranked_medians(_pairs(long, [key, "__column"]), [key, "__column"]), key, values, names)
-    return _wide(_medians_long(long, key, max_values_per_task, buckets), key, values, names)
+    present = df.where(F.col(key).isNotNull()).select(F.col(key).alias("__key"), *[F.col(v).cast("double") for v in values])
+    long = present.unpivot(["__key"], list(values), "__column", "__value")
+    medians = _ranked_medians(_middle_values(long, accuracy))
+    return medians.groupBy(F.col("__key").alias(key)).agg(
+        *[F.max(F.when(F.col("__column") == v, F.col("__median"))).alias(n) for v, n in zip(values, names or values)]
+    )
 
 
 def approx_medians(

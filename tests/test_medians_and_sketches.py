@@ -1,4 +1,4 @@
-"""The exact median's hot-group path and the approximations, against brute force."""
+"""The exact median and the approximations, against brute force."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def _same(x, y):
     return y is not None and abs(x - y) < 1e-9
 
 
-def test_hot_path_equals_brute_force(spark):
+def test_exact_medians_equal_brute_force(spark):
     rnd = random.Random(7)
     rows = []
     for k, n in [("hot", 2001), ("even", 400), ("dups", 300), ("one", 1)]:
@@ -38,11 +38,11 @@ def test_hot_path_equals_brute_force(spark):
     rows += [("nulls", None, None), ("nulls", None, None), (None, 1.0, 2.0), ("half", None, 3.0), ("half", 4.0, None)]
     df = spark.createDataFrame(rows, "k string, a double, b double")
     expected = _brute_medians(rows)
-    for threshold in (0, 50, 10**9):
-        got = {r["k"]: (r["a"], r["b"]) for r in exact_medians(df, "k", ["a", "b"], max_values_per_task=threshold, buckets=16).collect()}
+    for accuracy in (30, 1000, 20_000):  # from wide bounds to none that matter
+        got = {r["k"]: (r["a"], r["b"]) for r in exact_medians(df.repartition(7), "k", ["a", "b"], accuracy=accuracy).collect()}
         assert set(got) == set(expected)
         for k, (a, b) in expected.items():
-            assert _same(got[k][0], a) and _same(got[k][1], b), (threshold, k, got[k], (a, b))
+            assert _same(got[k][0], a) and _same(got[k][1], b), (accuracy, k, got[k], (a, b))
 
 
 def test_approx_medians_within_rank_bound(spark, sf01):
@@ -92,7 +92,7 @@ def test_hot_path_on_real_rows_matches_sql(spark, sf01):
     got = {
         r[0]: (r[1], r[2])
         for r in exact_medians(
-            geo, "geolocation_zip_code_prefix", ["geolocation_lat", "geolocation_lng"], max_values_per_task=20, buckets=8
+            geo, "geolocation_zip_code_prefix", ["geolocation_lat", "geolocation_lng"], accuracy=100
         ).collect()
     }
     ref = {r[0]: (r[1], r[2]) for r in duck(sf01).execute(exploration.EXACT_GEOLOCATION_MEDIANS_SQL).fetchall()}
