@@ -2,12 +2,15 @@
 
 A language's reference is how its documents spread over character classes and over its most
 common words. A document whose own histograms lie far from the reference, by Jensen-Shannon
-distance, is not ordinary prose of that language. Short documents have too few words for such a
-judgement and are left to the counts.
+distance, is not ordinary prose of that language. How far is too far for words follows from the
+reference: less than the distance of a text with none of the common words, and less still for long
+texts, whose shares vary less by chance. Short documents have too few words for such a judgement
+and are left to the counts.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -22,7 +25,9 @@ LEAST_WORDS = 10
 MOST_REPEATED_PERCENT = 20
 JUDGED_WORDS = 50
 FARTHEST_CLASSES = 0.25
-FARTHEST_WORDS = 0.5
+# Both are shares of the distance of a text that has none of the common words.
+FARTHEST_WORDS = 0.95
+FARTHEST_WORDS_LONG = 0.5  # for a text so long that chance plays no part
 
 # Characters per class; all others, mostly small letters and white space, are the rest.
 CHARACTER_CLASSES = {
@@ -78,7 +83,8 @@ def _class_counts(text: Column) -> list[Column]:
 def language_references(docs: DataFrame) -> DataFrame:
     """Per ``lang``: ``common`` words, their shares of all words, and the character classes' shares.
 
-    Counts cover all documents. Rows without a language share a reference of their own.
+    Counts cover all documents. Common words have a letter: the bars of a table are no sign of a
+    language. Rows without a language share a reference of their own.
     """
     texts = docs.select("lang", "text")
     sums = [F.sum(c).alias(name) for name, c in zip(CHARACTER_CLASSES, _class_counts(F.col("text")))]
@@ -88,7 +94,7 @@ def language_references(docs: DataFrame) -> DataFrame:
     words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
     words = written(words.where("count > 1"), "word_counts")
     first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
-    top = words.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= COMMON_WORDS)
+    top = words.where(F.col("word").rlike(r"\p{L}")).withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= COMMON_WORDS)
     top = top.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top"))
     return classes.join(top, classes["ref_lang"].eqNullSafe(top["lang"]), "left").select(
         "ref_lang",
@@ -113,6 +119,21 @@ def _distance(p: Column, q: Column) -> Column:
     return F.sqrt(F.greatest(F.lit(0.0), divergence))
 
 
+def _distance_without_common_words() -> Column:
+    shares = _with_rest(F.col("word_shares"))
+    return _distance(F.transform(shares, lambda _, i: (i == F.size("common")).cast("double")), shares)
+
+
+def _farthest_words() -> Column:
+    """The word distance up to which a text of ``n_words`` can be of the language.
+
+    A text drawn from the reference itself has a divergence of about one part in ``8 ln 2`` of a
+    word for each common word, which is added to what long texts may have.
+    """
+    by_chance = F.size("common") / (8 * math.log(2) * F.col("n_words"))
+    return F.least(FARTHEST_WORDS * F.col("without"), F.sqrt(F.pow(FARTHEST_WORDS_LONG * F.col("without"), F.lit(2)) + by_chance))
+
+
 def quality_rules(docs: DataFrame) -> DataFrame:
     """Counts, distances and verdict for every row of ``docs`` (``doc_id``, ``text``, ``lang``).
 
@@ -121,7 +142,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
     from their language's character classes or common words. A null text has no words and fails.
     Rows are kept as they come, repeated ones too; other columns are ignored.
     """
-    references = written(language_references(docs), "references")
+    references = written(language_references(docs).withColumn("without", _distance_without_common_words()), "references")
     rows = docs.select("doc_id", "text", "lang").withColumn("words", _words(F.coalesce("text", F.lit(""))))
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(SPACES)) != "")
     rows = _with_repeated_words(rows.withColumn("lines", lines)).select(
@@ -151,6 +172,7 @@ def quality_rules(docs: DataFrame) -> DataFrame:
         base_failed.alias("base_failed"),
         F.when(judged, _distance(_with_rest(F.col("own_classes")), _with_rest(F.col("class_shares")))).alias("class_distance"),
         F.when(judged, _distance(_with_rest(F.col("own_words")), _with_rest(F.col("word_shares")))).alias("word_distance"),
+        F.when(judged, _farthest_words()).alias("farthest_words"),
     )
-    far = (F.col("class_distance") > FARTHEST_CLASSES) | (F.col("word_distance") > FARTHEST_WORDS)
-    return rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False)))
+    far = (F.col("class_distance") > FARTHEST_CLASSES) | (F.col("word_distance") > F.col("farthest_words"))
+    return rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(far, F.lit(False))).drop("farthest_words")

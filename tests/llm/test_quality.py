@@ -46,3 +46,21 @@ def test_prose_stays_and_junk_goes(spark):
     docs += [(1000 + i, " | ".join(f"#{rng.randrange(10**6)}%" for _ in range(100)), "en", "", "") for i in range(5)]
     kept = {r.doc_id for r in quality_rules(spark.createDataFrame(docs, DOCS)).where("kept").collect()}
     assert kept == set(range(200))
+
+
+def test_word_salad_and_other_languages_go(spark):
+    """Made-up texts: both languages take a fifth of their words from a few common ones."""
+    rng = random.Random(12)
+    common = {"en": ["the", "of", "and", "to", "in", "is", "that", "it"], "de": ["der", "die", "und", "den", "von", "zu", "das", "mit"]}
+
+    def text(words, n):
+        rare = lambda: "".join(rng.choice("abcdefghiklmnoprstu") for _ in range(7))
+        said = [rng.choice(words) if words and rng.random() < 0.22 else rare() for _ in range(n)]
+        return ". ".join(" ".join(said[i : i + 9]).capitalize() for i in range(0, n, 9)) + "."
+
+    lengths = [150, 300, 900]
+    docs = [(i, text(common[lang], lengths[i % 3]), lang, "", "") for i in range(300) for lang in [("en", "de")[i % 2]]]
+    docs += [(1000 + i, text([], [60, *lengths][i % 4]), "en", "", "") for i in range(8)]
+    docs += [(2000 + i, text(common["de"], [60, *lengths][i % 4]), "en", "", "") for i in range(8)]
+    kept = {r.doc_id for r in quality_rules(spark.createDataFrame(docs, DOCS)).where("kept").collect()}
+    assert kept == set(range(300))
