@@ -29,12 +29,13 @@ FARTHEST_CLASSES = 0.25
 FARTHEST_WORDS = 0.95
 FARTHEST_WORDS_LONG = 0.5  # for a text so long that chance plays no part
 
-# Characters per class; all others, mostly small letters and white space, are the rest.
+SYMBOLS = "#*$%&|<>"  # those that n_symbols counts
+# Characters per class. White space is a class too, and all others, mostly small letters, are the rest.
 CHARACTER_CLASSES = {
     "upper": "A-Z",
     "digit": "0-9",
-    "stop": r".,;:!?'\"()-",
-    "symbol": "#*$%&|<>",
+    "stop": r".,;:!?'\"()\-",
+    "symbol": SYMBOLS + r"@^~=+/\\_`{}\[\]",
 }
 
 
@@ -75,9 +76,21 @@ def _with_repeated_words(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_repeat_words", n).drop("windows", "placed", "places")
 
 
-def _class_counts(text: Column) -> list[Column]:
-    counts = [F.length(F.regexp_replace(text, f"[^{members}]+", "")) for members in CHARACTER_CLASSES.values()]
-    return [F.coalesce(c, F.lit(0)).cast("double").alias(name) for name, c in zip(CHARACTER_CLASSES, counts)]
+def _marks(text: Column) -> Column:
+    """The text's characters of ``CHARACTER_CLASSES``: a small part of it, in which they are soon counted."""
+    members = "".join(CHARACTER_CLASSES.values())
+    return F.regexp_replace(text, f"[^{members}]+", "")
+
+
+def _count(text: Column, members: str) -> Column:
+    return F.coalesce(F.length(F.regexp_replace(text, f"[^{members}]+", "")), F.lit(0))
+
+
+def _class_counts() -> dict[str, Column]:
+    """Characters per class, from the columns ``marks``, ``chars`` and ``word_chars``."""
+    counts = {name: _count(F.col("marks"), members) for name, members in CHARACTER_CLASSES.items()}
+    counts["space"] = F.coalesce(F.col("chars") - F.col("word_chars"), F.lit(0))
+    return {name: n.cast("double") for name, n in counts.items()}
 
 
 def language_references(docs: DataFrame) -> DataFrame:
@@ -86,12 +99,18 @@ def language_references(docs: DataFrame) -> DataFrame:
     Counts cover all documents. Common words have a letter: the bars of a table are no sign of a
     language. Rows without a language share a reference of their own.
     """
-    texts = docs.select("lang", "text")
-    sums = [F.sum(c).alias(name) for name, c in zip(CHARACTER_CLASSES, _class_counts(F.col("text")))]
-    n_words = F.sum(F.size(_words(F.col("text")))).alias("n_words")
-    classes = texts.groupBy(F.col("lang").alias("ref_lang")).agg(F.sum(F.length("text")).alias("chars"), n_words, *sums)
-    class_shares = F.array(*[F.coalesce(F.try_divide(name, "chars"), F.lit(0.0)) for name in CHARACTER_CLASSES])
-    words = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    texts = docs.select("lang", "text", _words(F.col("text")).alias("words")).select(
+        F.col("lang").alias("ref_lang"),
+        _marks(F.col("text")).alias("marks"),
+        F.length("text").alias("chars"),
+        F.length(F.array_join("words", "")).alias("word_chars"),
+        F.size("words").alias("n_words"),
+    )
+    counts = _class_counts()
+    sums = [F.sum(n).alias(name) for name, n in counts.items()]
+    classes = texts.groupBy("ref_lang").agg(F.sum("chars").alias("chars"), F.sum("n_words").alias("n_words"), *sums)
+    class_shares = F.array(*[F.coalesce(F.try_divide(name, "chars"), F.lit(0.0)) for name in counts])
+    words = docs.select("lang", F.explode(_words(F.lower("text"))).alias("word")).groupBy("lang", "word").count()
     words = written(words.where("count > 1"), "word_counts")
     first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     top = words.where(F.col("word").rlike(r"\p{L}")).withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= COMMON_WORDS)
@@ -153,12 +172,13 @@ def quality_rules(docs: DataFrame) -> DataFrame:
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"),
         F.coalesce(F.size("lines") - F.size(F.array_distinct("lines")), F.lit(0)).cast("bigint").alias("n_dup_lines"),
         "n_repeat_words",
-        F.array(*_class_counts(F.col("text"))).alias("classes"),
+        _marks(F.col("text")).alias("marks"),
         F.length("text").alias("chars"),
     )
-    rows = rows.withColumn("n_symbols", F.get("classes", F.lit(list(CHARACTER_CLASSES).index("symbol"))).cast("bigint"))
+    rows = rows.withColumn("classes", F.array(*_class_counts().values()))
+    rows = rows.withColumn("n_symbols", _count(F.col("marks"), SYMBOLS).cast("bigint"))
     rows = rows.join(references, rows["lang"].eqNullSafe(references["ref_lang"]), "left")
-    seen = F.filter("words", lambda w: F.array_contains("common", w))
+    seen = F.filter(F.transform("words", F.lower), lambda w: F.array_contains("common", w))
     own_words = _once(
         seen,
         lambda words: F.transform("common", lambda c: F.size(F.filter(words, lambda w: w == c)) / F.greatest("n_words", F.lit(1))),

@@ -64,3 +64,21 @@ def test_word_salad_and_other_languages_go(spark):
     docs += [(2000 + i, text(common["de"], [60, *lengths][i % 4]), "en", "", "") for i in range(8)]
     kept = {r.doc_id for r in quality_rules(spark.createDataFrame(docs, DOCS)).where("kept").collect()}
     assert kept == set(range(300))
+
+
+def test_markup_debris_and_capitals(spark):
+    """Made-up texts. Debris has ordinary words between its marks; capitals don't hide common words."""
+    rng = random.Random(13)
+    common = ["the", "of", "and", "to", "in", "is", "that", "it"]
+
+    def text(between):
+        said = [rng.choice(common) if rng.random() < 0.3 else "".join(rng.choice("abcdefghiklmnoprstu") for _ in range(7)) for _ in range(200)]
+        return " ".join(word + between() for word in said)
+
+    docs = [(i, text(str), "en", "", "") for i in range(100)]
+    docs += [(100 + i, " ".join(w.capitalize() if w in common else w for w in text(str).split()), "en", "", "") for i in range(5)]
+    docs += [(1000 + i, text(lambda: " " + "".join(rng.choice("=_{}[]~/+\\^@`") for _ in range(8))), "en", "", "") for i in range(5)]
+    rows = {r.doc_id: r for r in quality_rules(spark.createDataFrame(docs, DOCS)).collect()}
+    assert {i for i, r in rows.items() if r.kept} == set(range(105))
+    assert all(rows[i].word_distance < 0.2 for i in range(100, 105))
+    assert all(rows[i].class_distance > 0.4 and rows[i].n_symbols == 0 for i in range(1000, 1005))
