@@ -47,23 +47,33 @@ def spread_lines(docs: DataFrame, sites: int = SITES) -> DataFrame:
     return sure.unionByName(exact.where(F.col("n_sites") >= sites))
 
 
+def copied_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id`` of the documents whose whole text another document has too."""
+    texts = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("text"))
+    texts = written(texts, "texts")
+    repeated = texts.groupBy("text").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return texts.join(written(repeated.select("text"), "repeated"), "text", "left_semi").select("doc_id")
+
+
 def remove_spread_lines(docs: DataFrame, sites: int = SITES) -> DataFrame:
     """``docs`` with boilerplate lines cut from ``text``, all columns and rows kept.
 
-    A line goes from every document that has it, whatever its outer white space. A document with
-    more than half of its characters in such lines is a copy of another document, not a page with
-    boilerplate, and stays whole for near-duplicate removal to judge. Null and empty texts,
-    and rows without a ``doc_id``, stay as they are.
+    A line goes from every document that has it, whatever its outer white space. Only a document
+    with more than half of its characters in such lines whose whole text other documents have too
+    stays whole: it is a copy, of which near-duplicate removal keeps one. Null and empty texts, and
+    rows without a ``doc_id``, stay as they are.
     """
     spread = written(spread_lines(docs, sites).select("line"), "spread")
     lines = docs.where("doc_id is not null").select("doc_id", F.explode(_lines(F.col("text"))).alias("line"))
     hashes = lines.select("doc_id", _line_hash(F.col("line")).alias("line")).where("line is not null").distinct()
-    found = hashes.join(spread, "line", "left_semi").groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    found = written(found, "found").select(F.struct("doc_id", "lines").alias("_spread"))
+    found = hashes.join(spread, "line", "left_semi").withColumn("copied", F.lit(False))
+    found = found.unionByName(copied_documents(docs).select("doc_id", F.lit(None).cast("bigint").alias("line"), F.lit(True).alias("copied")))
+    found = found.groupBy("doc_id").agg(F.collect_list("line").alias("lines"), F.max("copied").alias("copied")).where(F.size("lines") > 0)
+    found = written(found, "found").select(F.struct("doc_id", "lines", "copied").alias("_spread"))
     # Large inputs need a shuffle here; the hint gives small ones the same plan.
     rows = docs.join(found.hint("merge"), docs["doc_id"] == F.col("_spread.doc_id"), "left")
     kept = F.filter(_lines(docs["text"]), lambda line: ~F.coalesce(F.array_contains("_spread.lines", _line_hash(line)), F.lit(False)))
     kept_text = F.array_join(kept, "\n")
-    boilerplate = F.length(kept_text) >= COPY_SHARE * F.length(docs["text"])
-    text = F.when(F.col("_spread").isNotNull() & boilerplate, kept_text).otherwise(docs["text"])
+    copy = F.col("_spread.copied") & (F.length(kept_text) < COPY_SHARE * F.length(docs["text"]))
+    text = F.when(F.col("_spread").isNotNull() & ~copy, kept_text).otherwise(docs["text"])
     return rows.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from mercato.llm.line_spread import remove_spread_lines, spread_lines
 
@@ -17,10 +17,11 @@ def plain(docs, sites):
             if line.strip(" \t\r\x0b\x0c") and source is not None:
                 seen[line.strip(" \t\r\x0b\x0c")].add(source)
     spread = {line for line, on in seen.items() if len(on) >= sites}
+    texts = Counter(text for _, text, *_ in docs)
     out = {}
     for doc_id, text, *_ in docs:
         kept = "\n".join(x for x in (text or "").split("\n") if x.strip(" \t\r\x0b\x0c") not in spread)
-        out[doc_id] = text if text is None or 2 * len(kept) < len(text) else kept
+        out[doc_id] = text if text is None or (texts[text] > 1 and 2 * len(kept) < len(text)) else kept
     return spread, out
 
 
@@ -36,9 +37,11 @@ def test_removal_equals_exact_counts(spark):
     docs += [(1000 + i, "same page\non every site", f"site{i}", "", "") for i in range(20)]
     docs += [(2000, None, "site1", "", ""), (2001, "", None, "", ""), (2002, "\n\n \n", "site2", "", ""), (2003, "Footer 15", None, "", "")]
     docs += [(2004, "word " * 50_000 + "\nFooter 15", "site3", "", "")]
+    docs += [(2005, "same page\non every site\nFooter 15\nown", "site4", "", "")]  # mostly boilerplate, but no copy
     frame = spark.createDataFrame(docs, DOCS)
     spread, expected = plain(docs, 10)
     assert len(spread) > 5
+    assert (expected[1000], expected[2003], expected[2005]) == ("same page\non every site", "", "own")
     assert spread_lines(frame, 10).count() == len(spread)
     got = remove_spread_lines(frame, 10)
     assert got.columns == frame.columns
