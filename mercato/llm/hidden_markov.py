@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from mercato.llm.staging import text_bytes, written
 
 STATES = 6
-PASSES = 4
+PASSES = 6
 OWN_CLASSES = 1000
 ENDING_CLASSES = 1024
 ENDING_BYTES = 3
