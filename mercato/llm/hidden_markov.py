@@ -5,8 +5,8 @@ classes of their own; all others are classed by their last letters, which say mu
 language and grammar. The probabilities of all words in a state, an unknown one for each shared
 class included, add up to one, so scores are true log probabilities.
 
-Training is Baum-Welch: every pass computes expected counts over stretches of all training
-texts, in every partition, and Spark adds them up. A text is scored by the scaled forward
+Training is Baum-Welch: every pass computes expected counts over all training texts, each from
+its first token to its last, in every partition, and Spark adds them up. A text is scored by the scaled forward
 recursion over its whole length.
 
 Words' counts stay in a table. The driver and the tasks hold only words that make up at least
@@ -34,8 +34,7 @@ OWN_CLASSES = 1000
 ENDING_CLASSES = 1024
 ENDING_BYTES = 3
 FREQUENT_ONE_IN = 200_000
-STRETCH = 128  # training texts are cut into stretches of so many tokens
-STRETCHES_AT_ONCE = 8192
+TOKENS_AT_ONCE = 1_000_000  # of training texts that go in step; a longer text goes alone
 END = b""  # the token after a text's last word; no word is empty
 COUNTED_WORDS = 500_000  # words a task counts before it hands them on
 
@@ -129,7 +128,7 @@ class WordModel:
 
 @dataclass
 class HiddenMarkovModel:
-    """Start, transition and emission probabilities; the last emission column is for padding."""
+    """Start, transition and emission probabilities."""
 
     start: np.ndarray
     move: np.ndarray
@@ -145,7 +144,7 @@ class HiddenMarkovModel:
     @classmethod
     def normalised(cls, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> HiddenMarkovModel:
         emit = emit / emit.sum(axis=1, keepdims=True)
-        return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), np.hstack([emit, np.ones((len(emit), 1))]))
+        return cls(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit)
 
     def log10_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """Of whole class sequences, none empty, all in step: the longest first, so that the rest end early."""
@@ -166,32 +165,55 @@ class HiddenMarkovModel:
         out[order] = logs
         return out
 
-    def expected_counts(self, stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Forward-backward over rows of classes, padded at the end with the last class."""
-        steps, classes = stretches.T, self.emit.shape[1]
-        emit = np.ascontiguousarray(self.emit.T)
-        forward, scales = [], []
-        for t, seen in enumerate(steps):
-            state = (forward[-1] @ self.move if t else self.start) * emit[seen]
-            scales.append(state.sum(axis=1, keepdims=True))
-            forward.append(state / scales[-1])
-        move = np.zeros_like(self.move)
-        emitted = np.zeros((len(self.start), classes))
-        backward = np.ones_like(forward[0])
-        for t in range(len(steps) - 1, -1, -1):
-            posterior = forward[t] * backward
-            for s in range(len(self.start)):
-                emitted[s] += np.bincount(steps[t], posterior[:, s], classes)
-            if t:
-                ahead = backward * emit[steps[t]] / scales[t]
-                move += forward[t - 1].T @ (ahead * (steps[t] != classes - 1)[:, None])
-                backward = ahead @ self.move.T
-        return posterior.sum(axis=0), move * self.move, emitted[:, :-1]
-
+    def expected_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Forward-backward over whole class sequences, none empty: starts, transitions and emissions.
 
-def _stretches(texts: list[np.ndarray], padding: int) -> np.ndarray:
-    rows = [np.pad(t, (0, -len(t) % STRETCH), constant_values=padding).reshape(-1, STRETCH) for t in texts]
-    return np.concatenate(rows)
+        All texts go in step, the longest first, so those that go on at a step are the first ones.
+        """
+        texts = sorted(texts, key=len, reverse=True)
+        lengths = np.array([len(t) for t in texts])
+        active = np.searchsorted(-lengths, -np.arange(lengths[0]), side="left")
+        ends = np.cumsum(active)
+        begins = ends - active
+        # Tokens by step, and by text within a step.
+        seen = np.empty(ends[-1], np.int64)
+        for i, text in enumerate(texts):
+            seen[begins[: len(text)] + i] = text
+        states, classes = self.emit.shape
+        ahead = self.emit[:, seen]
+        forward = np.empty_like(ahead)
+        scales = np.empty(len(seen))
+        steps = list(zip(begins.tolist(), ends.tolist()))
+        into, back = np.ascontiguousarray(self.move.T), self.move
+        state = np.repeat(self.start[:, None], len(texts), axis=1)
+        for t, (a, b) in enumerate(steps):
+            state = (into @ state[:, : b - a] if t else state) * ahead[:, a:b]
+            scale = state.sum(axis=0)
+            state /= scale
+            forward[:, a:b] = state
+            scales[a:b] = scale
+        ahead /= scales
+        move = np.zeros_like(self.move)
+        for (c, _), (a, b) in zip(steps[-2::-1], steps[:0:-1]):
+            move += forward[:, c : c + b - a] @ ahead[:, a:b].T
+            backward = back @ ahead[:, a:b]
+            forward[:, c : c + b - a] *= backward  # now the posterior
+            ahead[:, c : c + b - a] *= backward
+        emitted = np.stack([np.bincount(seen, of_state, classes) for of_state in forward])
+        return forward[:, : len(texts)].sum(axis=1), move * self.move, emitted
+
+
+def _in_groups(texts: list[np.ndarray]) -> Iterator[list[np.ndarray]]:
+    """Texts of like length together, up to ``TOKENS_AT_ONCE`` in a group."""
+    group, size = [], 0
+    for text in sorted(texts, key=len, reverse=True):
+        if group and size + len(text) > TOKENS_AT_ONCE:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
 
 
 def _classes(column: pa.Array) -> list[np.ndarray]:
@@ -209,10 +231,8 @@ def train(coded: DataFrame, states: int = STATES, passes: int = PASSES) -> Hidde
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(sum(sizes))
             for batch in batches:
-                stretches = _stretches(_classes(batch.column(0)), classes) if len(batch) else np.empty((0, STRETCH), np.int64)
-                for i in range(0, len(stretches), STRETCHES_AT_ONCE):
-                    found = shared.value.expected_counts(stretches[i : i + STRETCHES_AT_ONCE])
-                    total += np.concatenate([f.ravel() for f in found])
+                for texts in _in_groups(_classes(batch.column(0))):
+                    total += np.concatenate([f.ravel() for f in shared.value.expected_counts(texts)])
             slots = np.flatnonzero(total)
             yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(total[slots])], ["slot", "n"])
 

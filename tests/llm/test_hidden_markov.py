@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.llm.hidden_markov import HiddenMarkovModel, score_texts
+from mercato.llm.hidden_markov import ENDING_CLASSES, OWN_CLASSES, HiddenMarkovModel, score_texts, train
 
 DOCS = "doc_id long, text string, score string, training string"
 
@@ -29,7 +29,6 @@ def test_likelihoods_and_counts_equal_sums_over_all_paths():
 
     expected = [math.log10(sum(c for _, c in paths(t))) for t in texts]
     assert model.log10_likelihoods(texts) == pytest.approx(expected)
-    padded = np.array([list(t) + [3] * (5 - len(t)) for t in texts])
     start, move, emit = np.zeros(2), np.zeros((2, 2)), np.zeros((2, 3))
     for text in texts:
         total = sum(c for _, c in paths(text))
@@ -39,7 +38,7 @@ def test_likelihoods_and_counts_equal_sums_over_all_paths():
                 move[a, b] += chance / total
             for s, seen in zip(path, text):
                 emit[s, seen] += chance / total
-    for got, want in zip(model.expected_counts(padded), (start, move, emit)):
+    for got, want in zip(model.expected_counts(texts), (start, move, emit)):
         assert got == pytest.approx(want)
 
 
@@ -73,3 +72,27 @@ def test_odd_tables(spark):
     rows = [(1, "a b", "", ""), (1, "a b", "", ""), (None, None, "", "")]
     got = score_texts(spark.createDataFrame(rows, DOCS), F.lit(False), passes=1).collect()
     assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens) for r in got) == [(0, 1, 0, 0), (1, 6, 0, 0)]
+
+
+def test_training_follows_a_text_to_its_end(spark):
+    """One pass over long texts against a plain forward-backward: one start a text, every transition."""
+    rng = np.random.default_rng(14)
+    texts = [rng.integers(0, 5, n) for n in (1000, 129, 128, 1)]
+    guess = HiddenMarkovModel.first_guess(2, OWN_CLASSES + ENDING_CLASSES)
+    start, move = np.full(2, 0.01), np.full((2, 2), 0.01)
+    for text in texts:
+        forward, backward = [guess.start * guess.emit[:, text[0]]], [np.ones(2)]
+        for seen in text[1:]:
+            forward.append(forward[-1] @ guess.move * guess.emit[:, seen])
+            forward[-1] /= forward[-1].sum()
+        for seen in text[:0:-1]:
+            backward.insert(0, guess.move @ (guess.emit[:, seen] * backward[0]))
+            backward[0] /= backward[0].sum()
+        start += forward[0] * backward[0] / (forward[0] @ backward[0])
+        for t in range(1, len(text)):
+            both = forward[t - 1][:, None] * guess.move * guess.emit[:, text[t]] * backward[t]
+            move += both / both.sum()
+    coded = spark.createDataFrame([(bytearray(t.astype("<i2").tobytes()),) for t in texts], "classes binary")
+    model = train(coded, states=2, passes=1)
+    assert model.start == pytest.approx(start / start.sum())
+    assert model.move == pytest.approx(move / move.sum(axis=1, keepdims=True))
