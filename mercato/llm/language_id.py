@@ -21,7 +21,7 @@ from mercato.llm.staging import text_bytes
 
 UNDETERMINED = "und"
 FEATURES = 1 << 13
-SAMPLE_PER_LANGUAGE = 20_000  # labelled documents per language that training expects to read
+SAMPLE_PER_LANGUAGE = 20_000  # distinct labelled texts per language that training expects to read
 EVIDENCE = 50  # trigrams of a text that count as independent
 AMBIGUOUS_BELOW = 0.6
 
@@ -85,17 +85,20 @@ class LanguageModel:
 def learn_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Train on rows with ``text`` and ``lang``; rows that lack either are left out.
 
-    Languages with more rows than ``sample_per_language`` are sampled to about that many, by a
-    hash of the text, so a rerun reads the same rows. What reaches the driver is a count per
+    A text counts once per language, however many copies it has. Languages with more texts than
+    ``sample_per_language`` are sampled to about that many, by a hash of the text, so a rerun reads
+    the same ones. What reaches the driver is a count per
     language and hashed trigram. An empty table gives a model that answers ``und``.
     """
     rows = labelled.select("lang", text_bytes().alias("text")).where("lang is not null and text is not null")
-    sizes = {r.lang: r["count"] for r in rows.groupBy("lang").count().collect()}
+    rows = rows.withColumn("hash", F.xxhash64("text"))
+    sizes = {r.lang: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return LanguageModel([], np.empty((0, 0)), np.empty((0, 0)))
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample_per_language / sizes[lang]))])
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sample = rows.where(F.pmod("hash", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
+    sample = sample.dropDuplicates(["lang", "hash"]).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}

@@ -44,3 +44,11 @@ def test_odd_texts(spark):
     assert {r.lang_pred for r in identify_languages(frame, one).collect()} == {"en", "und"}
     none = learn_languages(spark.createDataFrame([], DOCS))
     assert {r.lang_pred for r in identify_languages(frame, none).collect()} == {"und"}
+
+
+def test_copies_count_once(spark):
+    texts = [(i, f"text number {i * 7919} of {chr(97 + i % 26) * 3}", "en", "") for i in range(200)] + [(900, "un autre texte", "fr", "")]
+    copies = [(1000 + i, t, lang, "") for _, t, lang, _ in texts[:40] for i in range(20)]
+    once = learn_languages(spark.createDataFrame(texts, DOCS), sample_per_language=100)
+    often = learn_languages(spark.createDataFrame(texts + copies, DOCS), sample_per_language=100)
+    assert (once.odds == often.odds).all() and once.odds.any()
