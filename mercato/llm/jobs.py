@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from mercato.llm.alignment import TokenizerPair, align_tokens, with_pair_counts
+from mercato.llm.block_names import exact_duplicates
 from mercato.llm.decontaminate import benchmark_passages
 from mercato.llm.hidden_markov import score_texts
 from mercato.llm.language_id import identify_languages, learn_languages
 from mercato.llm.line_spread import remove_spread_lines
 from mercato.llm.packing import pack_sequences
+from mercato.llm.phrases import collocations
 from mercato.llm.quality import quality_rules
 from mercato.llm.repeats import remove_repeats
 from mercato.llm.simhash import near_duplicates
@@ -38,6 +41,11 @@ def tokenizer_json(name: str = TOKENIZER) -> str:
         return file.read()
 
 
+def tokenizer_pair() -> TokenizerPair:
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return TokenizerPair(tokenizer_json("byte_bpe_50k.json"), file.read())
+
+
 def fold(n: int) -> Column:
     """The part from 0 to n - 1 that a document falls in, by the CRC-32 of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
@@ -109,3 +117,21 @@ def text_scores(spark: SparkSession, root: str) -> DataFrame:
     held_out = F.coalesce(fold(7) == 2, F.lit(False))
     scores = score_texts(docs, training=~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def phrase_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words keep most to each other."""
+    return collocations(table(spark, root, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual its matches are."""
+    pair = spark.sparkContext.broadcast(tokenizer_pair())
+    aligned = align_tokens(table(spark, root, "documents"), pair)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return with_pair_counts(aligned.withColumn("groups_sha256", digest).drop("groups"), pair)
+
+
+def equal_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The group of equal texts of every document, and which document of it stays."""
+    return exact_duplicates(table(spark, root, "documents"))
