@@ -10,8 +10,9 @@ grouping instead of narrowing it. Ratios are computed last.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions import columns as C
@@ -23,8 +24,8 @@ from mercato.plans.model import (
     FACT_ORDERS_SQL,
     FACT_REVIEWS_BY_ORDER_SQL,
     Model,
-    calendar_column,
 )
+from mercato.plans.relationships import KNOWN_ATTRIBUTES, alias, reaching, with_attributes
 
 
 def _agg(df: DataFrame, measures: Sequence[M.Measure], by: Sequence[str] = ()) -> DataFrame:
@@ -45,7 +46,7 @@ ORDER_MEASURES = (
 
 def measure_summary(m: Model) -> DataFrame:
     """All sixteen measures over the whole model, one row."""
-    items = _agg(m.fact_order_items, [M.PRODUCT_REVENUE, M.FREIGHT_VALUE, M.ORDERS_WITH_SELECTED_ITEMS])
+    items = _agg(m.items_raw, [M.PRODUCT_REVENUE, M.FREIGHT_VALUE, M.ORDERS_WITH_SELECTED_ITEMS])
     orders = _agg(_orders_fact(m), ORDER_MEASURES)
     reviews = _agg(m.fact_reviews_by_order, [M.AVERAGE_ORDER_REVIEW])
     oc = _agg(m.fact_order_category, [M.CATEGORY_DELIVERY_DAYS, M.CATEGORY_REVIEW_SCORE])
@@ -70,7 +71,7 @@ def monthly_measures(m: Model) -> DataFrame:
     orders = _orders_fact(m).withColumn("year_month", C.year_month("purchase_date")).where(
         F.col("year_month").isNotNull()
     )
-    month_of = orders.select("order_id", "year_month")
+    month_of = m.order_facts.where("purchase_month is not null").select("order_id", F.col("purchase_month").alias("year_month"))
     per_order = _agg(orders, ORDER_MEASURES, ["year_month"])
     items = _agg(
         m.items_raw.select("order_id", "price", "freight_value").join(month_of, "order_id", "inner"),
@@ -409,17 +410,6 @@ SELECT (SELECT sum(price) FROM order_items) AS product_revenue,
 
 # ---------------------------------------------------------------- measures by any model attribute
 
-# Attributes that reach an order (and through order_id its lines, payments, reviews
-# and order-category rows), with the dimension that carries them.
-DATE_ATTRIBUTES = (
-    "year", "quarter", "year_quarter", "month_number", "month_name", "year_month", "year_month_sort", "date",
-)
-CUSTOMER_ATTRIBUTES = ("customer_state", "customer_city", "customer_zip_code_prefix", "customer_unique_id")
-ORDER_ATTRIBUTES = ("order_status",)
-# Attributes that reach item lines only (the category also reaches order-category rows).
-PRODUCT_ATTRIBUTES = ("category_english", "product_id", "product_category_name")
-SELLER_ATTRIBUTES = ("seller_id", "seller_state", "seller_city", "seller_zip_code_prefix")
-
 MEASURE_NAMES = (
     "product_revenue", "freight_value", "orders", "delivered_orders", "orders_with_selected_items", "customers",
     "average_order_value", "selected_category_aov", "average_delivery_days", "late_delivered_orders",
@@ -456,161 +446,79 @@ _RATIOS = {
 _STATUS_OVERRIDING = {"delivered_orders", "late_delivered_orders", "dated_delivered_orders"}
 
 
-def _with_order_attribute(orders: DataFrame, m: Model, by: str) -> DataFrame:
-    """Order rows with the group value ``__g``; orders without a member are left out."""
-    if by in DATE_ATTRIBUTES:
-        # Every purchase date lies in the calendar, so its attributes come straight from the date.
-        return orders.where(F.col("purchase_date").isNotNull()).withColumn(
-            "__g", calendar_column(F.col("purchase_date"), by)
-        )
-    if by in CUSTOMER_ATTRIBUTES:
-        cust = m.dim_customers.select("customer_id", F.col(by).alias("__g"))
-        return orders.join(cust, "customer_id", "inner")
-    return orders.withColumn("__g", F.col(by))
-
-
-def _order_attribute(m: Model, by: str) -> DataFrame:
-    """(order_id, __g) for an attribute that reaches orders."""
-    return _with_order_attribute(m.order_facts, m, by).select("order_id", "__g")
-
-
-def _line_attribute(m: Model, lines: DataFrame, by: str) -> DataFrame:
-    if by == "category_english":
-        return lines.withColumn("__g", F.col("category_english"))
-    if by in PRODUCT_ATTRIBUTES:
-        prod = m.dim_products.select("product_id", F.col(by).alias("__g")) if by != "product_id" else None
-        return lines.withColumn("__g", F.col("product_id")) if prod is None else lines.join(prod, "product_id", "inner")
-    sellers = m.dim_sellers.select("seller_id", F.col(by).alias("__g")) if by != "seller_id" else None
-    if sellers is None:
-        return lines.join(m.dim_sellers.select("seller_id"), "seller_id", "left_semi").withColumn("__g", F.col("seller_id"))
-    return lines.join(sellers, "seller_id", "inner")
-
-
-ORDER_SIDE = DATE_ATTRIBUTES + CUSTOMER_ATTRIBUTES + ORDER_ATTRIBUTES
-KNOWN_ATTRIBUTES = ORDER_SIDE + PRODUCT_ATTRIBUTES + SELLER_ATTRIBUTES
-
-
-def _fact_table(m: Model, fact: str) -> DataFrame:
-    return {
-        M.ORDERS: _orders_fact(m),
-        M.ITEMS: m.fact_order_items,
-        M.PAYMENTS: m.fact_payments,
-        M.REVIEWS_BY_ORDER: m.fact_reviews_by_order,
-        M.ORDER_CATEGORY: m.fact_order_category,
-    }[fact]
-
-
-def _filtered_fact(m: Model, fact: str, filters: Mapping[str, Sequence], keep_status: bool) -> DataFrame:
-    """A fact's rows under the filters that reach it.
-
-    An order-side filter (calendar, customer, status) keeps the fact's rows of
-    matching orders; a line-side filter (category, product, seller) narrows item
-    lines, and the category also order-category rows, but never orders, payments
-    or reviews. With ``keep_status`` a status filter is ignored (delivered-order
-    measures carry their own status condition).
-    """
-    table = _fact_table(m, fact)
-    for attr, values in filters.items():
-        if attr in ORDER_SIDE:
-            if keep_status and attr == "order_status":
-                continue
-            orders = _with_order_attribute(m.order_facts, m, attr)
-            table = table.join(orders.where(F.col("__g").isin(list(values))).select("order_id"), "order_id", "left_semi")
-        elif fact == M.ITEMS:
-            table = _line_attribute(m, table, attr).where(F.col("__g").isin(list(values))).drop("__g")
-        elif fact == M.ORDER_CATEGORY and attr == "category_english":
-            table = table.where(F.col("category_english").isin(list(values)))
-    return table
-
-
-def _reaches(fact: str, by: str) -> bool:
-    return by in ORDER_SIDE or fact == M.ITEMS or (fact == M.ORDER_CATEGORY and by == "category_english")
-
-
-def _keyed(m: Model, table: DataFrame, fact: str, by: str) -> DataFrame:
-    """The fact's rows with the group value ``__g`` (the attribute must reach the fact)."""
-    if by in ORDER_SIDE and fact == M.ORDERS:
-        return _with_order_attribute(table, m, by)
-    if by in ORDER_SIDE:
-        return table.join(_order_attribute(m, by), "order_id", "inner")
-    if fact == M.ITEMS:
-        return _line_attribute(m, table, by)
-    return table.withColumn("__g", F.col("category_english"))
+def _match(left: DataFrame, right: DataFrame, by: Sequence[str], how: str) -> DataFrame:
+    """Join two results on the group columns; a missing value is a group like any other."""
+    renamed = right.withColumnsRenamed({c: f"{c}__other" for c in by})
+    on = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"{c}__other")) for c in by], F.lit(True))
+    keys = [F.coalesce(c, f"{c}__other").alias(c) if c in by else F.col(c) for c in left.columns]
+    return left.join(renamed, on, how).select(*keys, *[c for c in right.columns if c not in by])
 
 
 def evaluate_measures(
     m: Model,
-    by: str,
+    by: str | Sequence[str],
     names: Sequence[str] = MEASURE_NAMES,
     filters: Mapping[str, Sequence] | None = None,
 ) -> DataFrame:
-    """The named measures grouped by one model attribute and filtered, along the one-way relationships.
-
-    Each fact is aggregated on its own: by the attribute where the attribute
-    reaches it, otherwise as one total repeated on every row (orders under a
-    seller grouping, for example). Filters (attribute -> allowed values) narrow
-    only the facts they reach. Delivered-order measures replace a grouping or a
-    filter on order status instead of narrowing it. Rows are the attribute values
-    that at least one reached fact carries; ratios are formed last.
+    """The named measures grouped by one or more model attributes and filtered, along the one-way relationships.
+
+    Each fact is aggregated on its own, by those of the attributes that reach it. Its result
+    repeats over the others: orders by month and seller state show the month's orders on every
+    row of the month. Filters (attribute -> allowed values) narrow only the facts they reach.
+    Delivered-order measures replace a grouping or a filter on order status instead of narrowing it.
+    Rows are the combinations that at least one fact which all attributes reach carries; if none of
+    the measures has such a fact, those of the item lines. Ratios are formed last.
     """
+    by = [by] if isinstance(by, str) else list(by)
     filters = dict(filters or {})
-    bad = [a for a in (by, *filters) if a not in KNOWN_ATTRIBUTES]
+    bad = [a for a in (*by, *filters) if a not in KNOWN_ATTRIBUTES]
     if bad:
         raise ValueError(f"unknown attribute {bad[0]!r}; choose one of {', '.join(KNOWN_ATTRIBUTES)}")
     unknown = [n for n in names if n not in _NEEDS]
     if unknown:
         raise ValueError(f"unknown measures: {', '.join(unknown)}")
+    if not by:
+        raise ValueError("name at least one attribute to group by")
 
-    # Aggregations to run, keyed by (fact, grouped?, status condition kept?).
-    plans: dict[tuple[str, bool, bool], list[M.Measure]] = {}
+    # Aggregations to run, by fact and by whether their own status condition replaces the status.
+    plans: dict[tuple[str, bool], list[M.Measure]] = {}
     for name in names:
         for base in _NEEDS[name]:
-            own_status = base.name in _STATUS_OVERRIDING
-            grouped = _reaches(base.fact, by) and not (by == "order_status" and own_status)
-            key = (base.fact, grouped, own_status and "order_status" in filters)
-            bucket = plans.setdefault(key, [])
+            own_status = base.name in _STATUS_OVERRIDING and "order_status" in (*by, *filters)
+            bucket = plans.setdefault((base.fact, own_status), [])
             if base.name not in [b.name for b in bucket]:
                 bucket.append(base)
 
-    parts, totals = [], []
-    for (fact, grouped, keep_status), measures in plans.items():
-        table = _filtered_fact(m, fact, filters, keep_status)
-        if grouped:
-            parts.append(_agg(_keyed(m, table, fact, by), measures, ["__g"]))
-        else:
-            totals.append(_agg(table, measures))
-    if parts:
-        rows = parts[0]
-        for i, part in enumerate(parts[1:]):
-            renamed = part.withColumnRenamed("__g", f"__g{i}")
-            rows = rows.join(renamed, F.col("__g").eqNullSafe(F.col(f"__g{i}")), "full_outer").select(
-                F.coalesce(F.col("__g"), F.col(f"__g{i}")).alias("__g"),
-                *[c for c in rows.columns if c != "__g"],
-                *[c for c in renamed.columns if c != f"__g{i}"],
-            )
-    else:
-        rows = _attribute_domain(m, by)
-    for total in totals:
-        rows = rows.crossJoin(F.broadcast(total))
-    out = [F.col("__g").alias(by)]
+    results: list[tuple[list[str], DataFrame]] = []
+    for (fact, own_status), measures in plans.items():
+        keys = [a for a in reaching(fact, by) if not (own_status and a == "order_status")]
+        kept = {a: v for a, v in filters.items() if a in reaching(fact, filters) and not (own_status and a == "order_status")}
+        table = with_attributes(m, fact, list(dict.fromkeys([*keys, *kept])), buyers=M.CUSTOMERS in measures)
+        for attribute, values in kept.items():
+            table = table.where(F.col(alias(attribute)).isin(list(values)))
+        results.append((keys, _agg(table, measures, list(map(alias, keys)))))
+    whole = [result for keys, result in results if len(keys) == len(by)]
+    groups = list(map(alias, by))
+    rows = reduce(lambda a, b: _match(a, b, groups, "full_outer"), whole) if whole else _combinations(m, by)
+    for keys, result in results:
+        if not keys:
+            rows = rows.crossJoin(F.broadcast(result))  # one row
+        elif len(keys) < len(by):
+            rows = _match(rows, result, list(map(alias, keys)), "left")
+    out = [F.col(alias(a)).alias(a) for a in by]
     for name in names:
         out.append(_RATIOS[name]().alias(name) if name in _RATIOS else F.col(name))
-    return rows.select(*out).orderBy(F.asc_nulls_first(by))
-
-
-def _attribute_domain(m: Model, by: str) -> DataFrame:
-    """Distinct values of an attribute from its dimension (used when no fact is grouped by it)."""
-    if by in DATE_ATTRIBUTES:
-        return m.dim_date.select(calendar_column(F.col("date"), by).alias("__g")).distinct()
-    if by in CUSTOMER_ATTRIBUTES:
-        source = m.dim_customers
-    elif by in ORDER_ATTRIBUTES:
-        source = m.fact_orders
-    elif by in PRODUCT_ATTRIBUTES:
-        source = m.dim_products
-    else:
-        source = m.dim_sellers
-    return source.select(F.col(by).alias("__g")).distinct()
+    return rows.select(*out).orderBy(*map(F.asc_nulls_first, by))
+
+
+def _combinations(m: Model, by: Sequence[str]) -> DataFrame:
+    """Values to list when no measure is grouped by all attributes: one's own from its dimension, else those of lines."""
+    owner = next((m[t] for t in ("dim_products", "dim_sellers") if by[0] in m[t].columns), None)
+    if len(by) == 1 and owner is not None:
+        return owner.select(F.col(by[0]).alias(alias(by[0]))).distinct()
+    if set(by) <= set(reaching(M.ORDERS, by)):
+        return with_attributes(m, M.ORDERS, by).select(*map(alias, by)).distinct()
+    return with_attributes(m, M.ITEMS, by).select(*map(alias, by)).distinct()
 
 
 def seller_state_measures(m: Model) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.plans import measures
+from mercato.plans import measures, operations
 from mercato.plans.model import Model
 
 from conftest import normalized
@@ -115,3 +115,36 @@ def test_slicers_change_only_their_own_fact(spark, sf01):
     assert (got["product_revenue"], got["orders"]) == (plain["product_revenue"], plain["orders"])
     assert (got["payment_value"], got["payment_records"]) == pay
     assert got["review_records"] == rev[0] and abs(got["average_review_score"] - rev[1]) < 1e-12
+
+
+def test_month_state_and_status_equal_the_overview(spark, odd):
+    m = Model.from_root(spark, odd)
+    expected = operations.overview_measures(m)
+    names = [c for c in expected.columns if c not in ("year_month", "customer_state", "order_status")]
+    got = measures.evaluate_measures(m, ["year_month", "customer_state", "order_status"], names)
+    # The evaluator counts a missing buyer as one more.
+    assert m.fact_orders.where("customer_unique_id is null").join(m.dim_customers, "customer_id").count() == 0
+    assert _rows(got) == _rows(expected.where("customer_state is not null"))
+
+
+def test_facts_repeat_over_attributes_that_do_not_reach_them(spark, odd):
+    m = Model.from_root(spark, odd)
+    names = ["product_revenue", "orders", "payment_value", "category_review_score"]
+    both = measures.evaluate_measures(m, ["seller_state", "year_month", "category_english"], names).collect()
+    monthly = {r.year_month: r for r in measures.monthly_measures(m).collect()}
+    assert len({(r.seller_state, r.year_month, r.category_english) for r in both}) == len(both) > len(monthly)
+    assert all(r.orders == monthly[r.year_month].orders for r in both)
+    assert all(r.payment_value == monthly[r.year_month].payment_value for r in both)
+    known = m.items_raw.join(m.dim_sellers, "seller_id").join(m.order_facts.where("purchase_month is not null"), "order_id")
+    assert sum(r.product_revenue for r in both if r.product_revenue) == known.agg(F.sum("price")).first()[0]
+
+
+def test_filters_on_several_attributes(spark, odd):
+    m = Model.from_root(spark, odd)
+    filters = {"customer_state": ["SP", "RJ"], "category_english": ["Toys", "Health Beauty"]}
+    got = measures.evaluate_measures(m, ["year", "customer_state"], ["product_revenue", "orders"], filters).collect()
+    lines = m.fact_order_items.join(m.order_facts, "order_id").join(m.dim_customers, "customer_id")
+    lines = lines.where(F.col("customer_state").isin("SP", "RJ") & F.col("category_english").isin("Toys", "Health Beauty") & F.col("purchase_date").isNotNull())
+    orders = m.order_facts.join(m.dim_customers, "customer_id").where(F.col("customer_state").isin("SP", "RJ") & F.col("purchase_date").isNotNull())
+    assert sum(r.product_revenue or 0 for r in got) == (lines.agg(F.sum("price")).first()[0] or 0)
+    assert sum(r.orders for r in got) == orders.count()
