@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import quality
-from mercato.plans import exploration, ingest, measures, operations, publish, reports, scope
+from mercato.plans import exploration, ingest, measures, operations, publish, reports, saved_model, scope
 from mercato.plans.model import Model
 from mercato.plans.scope import Scope, ScopedModel
 from mercato.session import output_dir
@@ -395,4 +395,4 @@ def reports_from_model(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_model(spark: SparkSession, root: str) -> DataFrame:
     """Update the model under ``<output>/model`` with the delivery in ``root``."""
-    return publish.refresh_model(Sources(spark, root), f"{output_dir(spark)}/model")
+    return saved_model.refresh_model(Sources(spark, root), f"{output_dir(spark)}/model")

@@ -17,33 +17,20 @@ from pyspark.sql import types as T
 from mercato.operators import quality
 from mercato.plans import reports
 from mercato.plans.model import MODEL_TABLES, Model
+from mercato.plans.saved_model import load_model, write_model
 from mercato.session import output_dir
 from mercato.sources import sinks
 from mercato.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 from mercato.sources.tables import Sources
 
 
-class DuplicateLookupKeyError(ValueError):
-    """A table on the "one" side of a model lookup repeats a key; nothing was written."""
-
-
-def check_lookup_keys(sources: Sources) -> None:
-    """Fail, naming every offending table, if a lookup key repeats.
-
-    One small job aggregates the four key columns; its result has at most four rows.
-    """
-    bad = quality.lookup_key_violations(sources).where(F.col("surplus") > 0).collect()
-    if bad:
-        detail = ", ".join(f"{r['table_name']}.{r['key']} ({r['surplus']} repeated rows)" for r in bad)
-        raise DuplicateLookupKeyError(f"repeated lookup keys: {detail}")
-
-
 def build_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Read the nine raw tables, build and write the twelve model tables, the audit and the checks.
 
     Tables are written in dependency order and later tables are built from the
     written ones, which cuts lineage (a lost executor recomputes from storage,
     not from the raw inputs) and computes shared pieces such as the medians once.
+    Readers of the saved model (``load_model``) see all twelve change at once.
     """
     out = (out or f"{output_dir(spark)}/model").rstrip("/")
     sources = Sources(spark, root).require(RAW_TABLES)
@@ -53,36 +40,6 @@ def build_model(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return sinks.manifest(spark, counts, "table_name")
 
 
-def write_model(sources: Sources, out: str) -> list[tuple[str, int]]:
-    """Check the lookup keys, then write the twelve tables to ``out``; returns their names and row counts."""
-    check_lookup_keys(sources)
-    model = Model(sources)
-    counts: list[tuple[str, int]] = []
-    for name in MODEL_TABLES:
-        table = model[name]
-        counts.append((name, sinks.write_parquet(table, f"{out}/{name}", MODEL_PARTITIONS.get(name))))
-        model.use(name, read_model_table(sources.spark, out, name, table.columns))
-    return counts
-
-
-# Written model tables partitioned for pruning: orders by purchase month, so a
-# month-range read of the written model touches only those months' files.
-MODEL_PARTITIONS = {"fact_orders": ["purchase_month"]}
-
-
-def read_model_table(spark: SparkSession, model_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """One written model table, with its columns in model order (a partition column comes back last)."""
-    table = spark.read.parquet(f"{model_dir.rstrip('/')}/{name}")
-    return table.select(*columns) if columns else table
-
-
-def load_model(spark: SparkSession, model_dir: str) -> Model:
-    """The model that ``build_model`` saved. Its tables are all that reports need; no raw table is read."""
-    order = {"fact_orders": Model(Sources.of(spark, _empty_sources(spark))).fact_orders.columns}
-    tables = {name: read_model_table(spark, model_dir, name, order.get(name)) for name in MODEL_TABLES}
-    return Model(Sources.of(spark, {}), tables)
-
-
 def _empty_sources(spark: SparkSession) -> dict[str, DataFrame]:
     return {n: spark.createDataFrame([], s) for n, s in RAW_SCHEMAS.items()}
 
@@ -149,60 +106,6 @@ def reports_from_model(spark: SparkSession, root: str, out: str | None = None) -
     return reduce(DataFrame.unionByName, totals)
 
 
-# What tells the rows of a fact apart. Payment records have copies, so none can be called changed.
-FACT_KEYS = {
-    "fact_orders": ["order_id"],
-    "fact_order_items": ["order_id", "order_item_id"],
-    "fact_payments": None,
-    "fact_reviews": ["review_id", "order_id"],
-    "fact_reviews_by_order": ["order_id"],
-    "fact_order_category": ["order_id", "category_english"],
-}
-DELIVERED_KEYS = {
-    "order_records": ["order_id"],
-    "order_items": ["order_id", "order_item_id"],
-    "order_payments": ["order_id", "payment_sequential"],
-    "order_reviews": ["review_id", "order_id"],
-}
-
-
-def _changed(before: DataFrame, after: DataFrame, keys: list[str]) -> int:
-    """Rows whose key is in both tables and whose other values differ."""
-    values = [c for c in before.columns if c not in keys]
-    old = before.select(*keys, F.struct(*values).alias("__old"))
-    return old.join(after.select(*keys, F.struct(*values).alias("__new")), keys).where("not (__old <=> __new)").count()
-
-
-def refresh_model(delivery: Sources, model_dir: str) -> DataFrame:
-    """Bring a saved model up to date with a later delivery; returns what changed in each fact table.
-
-    A delivered order, item line, payment or review replaces the saved one with its key, or is new.
-    The other five tables are delivered whole. The new model is built beside the saved one, and takes
-    its place table by table once all of it is written.
-    """
-    spark = delivery.spark
-    saved = load_model(spark, model_dir)
-    kept = {
-        "order_records": saved.orders_raw, "order_items": saved.items_raw,
-        "order_payments": saved.payments_raw, "order_reviews": saved.reviews_raw,
-    }
-    tables = dict(delivery.require().items())
-    for name, keys in DELIVERED_KEYS.items():
-        new = tables[name]
-        tables[name] = kept[name].join(new.select(*keys), keys, "left_anti").unionByName(new)
-
-    with sinks.temporary_folder(spark, model_dir) as built:
-        after = dict(write_model(Sources.of(spark, tables), built))
-        fresh = load_model(spark, built)
-        changes = [
-            (name, saved[name].count(), after[name], _changed(saved[name], fresh[name], keys) if keys else 0)
-            for name, keys in FACT_KEYS.items()
-        ]
-        for name in MODEL_TABLES:
-            sinks.overwrite_parquet(fresh[name], f"{model_dir.rstrip('/')}/{name}", MODEL_PARTITIONS.get(name))
-    return spark.createDataFrame(changes, "table_name string, rows_before bigint, rows_after bigint, rows_changed bigint")
-
-
 DASHBOARD_REPORTS = (
     "monthly_sales",
     "category_sales",

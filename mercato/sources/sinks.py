@@ -10,9 +10,9 @@ beside it. A job that fails then leaves the earlier table as it was.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,7 +45,13 @@ def _observed(df: DataFrame) -> tuple[DataFrame, Observation]:
 
 
 def _rows(obs: Observation) -> int:
-    return int(obs.get.get("rows", 0) or 0)
+    """Rows counted; a plan that adaptive execution finds to be empty runs without the observation."""
+    try:
+        return int(obs.get.get("rows", 0) or 0)
+    except Py4JJavaError as error:
+        if "toPyRow" in str(error):
+            return 0
+        raise
 
 
 def _replace(df: DataFrame, path: str, save: Callable[[DataFrame], None]) -> int:
@@ -69,30 +75,20 @@ def _replace(df: DataFrame, path: str, save: Callable[[DataFrame], None]) -> int
     return _rows(obs)
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, beside: str) -> Iterator[str]:
-    """A new folder next to ``beside``, removed if all goes well. After a failure its tables stay."""
-    folder = f"{beside.rstrip('/')}.new-{uuid.uuid4().hex}"
-    yield folder
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-
-
-def overwrite_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Put rows that are stored elsewhere at ``path``, see ``write_parquet``."""
-    if partition_by:
-        df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    else:
-        df.write.mode("overwrite").parquet(path)
-
-
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> int:
     """Parquet table at ``path``; with ``partition_by``, one folder per value so reads can prune.
 
     Rows are brought together by those values first, or every task would write a file for each.
     Large values are still split over several tasks.
     """
-    return _replace(df, path, lambda rows: overwrite_parquet(rows, path, partition_by))
+
+    def save(rows: DataFrame) -> None:
+        if partition_by:
+            rows.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+        else:
+            rows.write.mode("overwrite").parquet(path)
+
+    return _replace(df, path, save)
 
 
 def csv_ready(df: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 from decimal import Decimal
@@ -120,7 +121,7 @@ def test_published_reports_load_back(spark, sf001):
 
 
 def test_build_model_writes_nothing_on_a_repeated_lookup_key(spark, sf001):
-    from mercato.plans.publish import DuplicateLookupKeyError
+    from mercato.plans.saved_model import DuplicateLookupKeyError
 
     raw = tempfile.mkdtemp(prefix="dirty-")
     for name in RAW_SCHEMAS:
@@ -147,12 +148,12 @@ def test_written_orders_are_partitioned_by_month_and_load_back(spark, odd):
     from pyspark.sql import functions as F
 
     from mercato.plans.model import Model
-    from mercato.plans.publish import load_model
+    from mercato.plans.saved_model import load_model
 
     out = tempfile.mkdtemp(prefix="model-") + "/model"
     build_model(spark, odd, out)
     assert Model.from_root(spark, odd).fact_orders.where(F.col("purchase_month").isNull()).count() > 0
-    folders = [d for d in os.listdir(f"{out}/fact_orders") if d.startswith("purchase_month=")]
+    folders = glob.glob(f"{out}/fact_orders/version=*/purchase_month=*")
     assert len(folders) > 10
     loaded = load_model(spark, out).fact_orders
     fresh = Model.from_root(spark, odd).fact_orders

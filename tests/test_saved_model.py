@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import glob
 import os
 import tempfile
 
 import pytest
 from builders import customer, item, model, money, order, payment, product, review, sources
 from conftest import normalized
+from pyspark.sql import functions as F
 
-from mercato.plans import ingest, publish, reports
+from mercato.plans import ingest, publish, reports, saved_model
 from mercato.plans.model import MODEL_TABLES, Model
 from mercato.sources import sinks
 from mercato.sources.schemas import RAW_SCHEMAS
-from mercato.sources.tables import MissingTablesError, load_sources
+from mercato.sources.tables import MissingTablesError, Sources, load_sources
+from mercato.sources.versions import NoVersionError, PublishedMeanwhileError, Versions
 
 
 def folder(name: str) -> str:
@@ -55,7 +58,7 @@ def test_unreadable_times_and_missing_feeds(spark):
 def test_reports_need_no_raw_table(spark, odd):
     out = folder("out")
     totals = {r.report_name: r for r in publish.reports_from_model(spark, odd, out).collect()}
-    saved, raw = publish.load_model(spark, f"{out}/model"), Model.from_root(spark, odd)
+    saved, raw = saved_model.load_model(spark, f"{out}/model"), Model.from_root(spark, odd)
     for name in publish.PUBLISHED_REPORTS:
         written = normalized(spark.read.parquet(f"{out}/report_tables/{name}").collect())
         assert written == normalized(getattr(reports, name)(raw).collect())
@@ -79,16 +82,104 @@ def test_a_delivery_replaces_and_adds(spark):
         "order_reviews": [review("r2", "o2", 4)],
     }
     out = folder("model")
-    publish.write_model(sources(spark, **before, **whole), out)
-    report = {tuple(r) for r in publish.refresh_model(sources(spark, **new, **whole), out).collect()}
+    saved_model.write_model(sources(spark, **before, **whole), out)
+    report = {tuple(r) for r in saved_model.refresh_model(sources(spark, **new, **whole), out).collect()}
     assert report == {
         ("fact_orders", 2, 3, 1), ("fact_order_items", 2, 3, 0), ("fact_payments", 2, 2, 0),
         ("fact_reviews", 1, 2, 0), ("fact_reviews_by_order", 1, 1, 1), ("fact_order_category", 2, 3, 2),
     }
     at_once = {k: before[k] + new.get(k, []) for k in before} | whole
     at_once["order_records"] = [before["order_records"][1], *new["order_records"]]
-    expected, saved = model(spark, **at_once), publish.load_model(spark, out)
+    expected, saved = model(spark, **at_once), saved_model.load_model(spark, out)
     for name in MODEL_TABLES:
         assert normalized(saved[name].collect()) == normalized(expected[name].collect()), name
     assert os.listdir(os.path.dirname(out)) == ["model"]
     assert saved.fact_order_items.agg({"price": "sum"}).first()[0] == money(22)
+
+
+def same_tables(saved, expected):
+    for name in MODEL_TABLES:
+        assert normalized(saved[name].collect()) == normalized(expected[name].collect()), name
+
+
+def test_a_delivery_rewrites_only_the_months_it_touches(spark, odd):
+    """Buyers, categories, purchase dates and late lines change, and each leads to its own months."""
+    out = folder("model")
+    whole = load_sources(spark, odd)
+    saved_model.write_model(Sources.of(spark, whole), out)
+    before = Versions(spark, out).tables
+    orders = whole["order_records"]
+    moved = orders.where("order_purchase_timestamp >= '2023-05-01' and order_purchase_timestamp < '2023-06-01'").limit(1)
+    moved = spark.createDataFrame(moved.collect(), moved.schema).withColumn("order_purchase_timestamp", F.lit("2023-07-09 01:00:00").cast("timestamp_ntz"))
+    late = whole["order_items"].join(orders.where("order_purchase_timestamp >= '2023-09-01' and order_purchase_timestamp < '2023-10-01'"), "order_id", "left_semi")
+    late = spark.createDataFrame(late.limit(1).collect(), whole["order_items"].schema).withColumn("order_item_id", F.lit(20))
+    delivery = {**whole, "order_records": moved, "order_items": late}
+    delivery |= {n: whole[n].limit(0) for n in ("order_payments", "order_reviews")}
+    saved_model.refresh_model(Sources.of(spark, delivery), out)
+    after = Versions(spark, out).tables
+    for name in saved_model.FACT_KEYS:
+        new = {f.rsplit("=", 1)[1] for f in set(after[name].folders) - set(before[name].folders)}
+        assert new - {"__HIVE_DEFAULT_PARTITION__"} <= {"2023-05", "2023-07", "2023-09"}, name
+    ids = [r.order_id for r in moved.collect()]
+    merged = dict(whole)
+    merged["order_records"] = orders.where(~F.col("order_id").isin(ids)).unionByName(moved)
+    key = late.first()
+    merged["order_items"] = whole["order_items"].where((F.col("order_id") != key.order_id) | (F.col("order_item_id") != 20)).unionByName(late)
+    same_tables(saved_model.load_model(spark, out), Model(Sources.of(spark, merged)))
+
+
+def test_changed_buyers_and_categories_reach_their_orders(spark):
+    months = ["2022-01", "2022-02", "2022-03"]
+    rows = {
+        "order_records": [order(f"o{i}", f"c{i}", bought=f"{m}-02 00:00:00") for i, m in enumerate(months)],
+        "order_items": [item(f"o{i}", 1, product=f"p{i}") for i in range(3)] + [item("unknown", 1)],
+        "order_customers": [customer(f"c{i}", f"buyer{i}") for i in range(3)],
+        "products": [product(f"p{i}", "toys") for i in range(3)],
+    }
+    out = folder("model")
+    saved_model.write_model(sources(spark, **rows), out)
+    before = Versions(spark, out).tables["fact_orders"].folders
+    rows["order_customers"][0] = customer("c0", "someone else")
+    rows["products"][2] = product("p2", "garden")
+    saved_model.refresh_model(sources(spark, order_customers=rows["order_customers"], products=rows["products"]), out)
+    kept = set(before) & set(Versions(spark, out).tables["fact_orders"].folders)
+    assert [f[-7:] for f in kept] == ["2022-02"]
+    same_tables(saved_model.load_model(spark, out), model(spark, **rows))
+
+
+def test_readers_find_whole_versions_only(spark):
+    out = folder("model")
+    with pytest.raises(NoVersionError):
+        saved_model.load_model(spark, out)
+    one = {"order_records": [order("o1", bought="2022-01-02 00:00:00")]}
+    two = {"order_records": [*one["order_records"], order("o2", bought="2022-02-02 00:00:00")]}
+    twice = {**two, "order_customers": [customer("a", "x"), customer("a", "y")]}
+    deliveries = [sources(spark, **rows) for rows in (twice, one, twice, two)]
+    found = saved_model.publish_deliveries(spark, deliveries, out).where("table_name = 'fact_orders'").collect()
+    assert [(r.delivery, r.accepted, r.row_count) for r in found] == [(1, False, None), (2, True, 1), (3, False, 1), (4, True, 2)]
+    stopped, other = Versions(spark, out), Versions(spark, out)
+    written = stopped.write("fact_orders", model(spark, **one).fact_orders, "purchase_month")[0]  # and never published
+    assert saved_model.load_model(spark, out).fact_orders.count() == 2
+    other.publish(other.tables)
+    with pytest.raises(PublishedMeanwhileError):
+        stopped.publish({**stopped.tables, "fact_orders": written})
+
+
+def test_erased_buyers_are_in_no_file(spark):
+    rows = {
+        "order_records": [order("o1", "a", bought="2022-01-02 00:00:00"), order("o2", "b", bought="2022-02-02 00:00:00"), order("o3", "gone")],
+        "order_items": [item("o1", 1), item("o2", 1), item("unknown", 1)],
+        "order_payments": [payment("o1", 1), payment("o1", 1), payment("o2", 1)],
+        "order_reviews": [review("r1", "o1", 1), review("r1", "o2", 4)],
+        "order_customers": [customer("a", "x"), customer("b", "y")],
+        "products": [product("p1", "toys")],
+    }
+    out = folder("model")
+    saved_model.write_model(sources(spark, **rows), out)
+    saved_model.write_model(sources(spark, **rows), out)
+    report = {r.table_name: r.rows_removed for r in saved_model.erase_buyers(spark, out, spark.createDataFrame([("x",), (None,)], "customer_unique_id string")).collect()}
+    assert report["fact_orders"] == report["dim_customers"] == report["fact_reviews"] == 1 and report["fact_payments"] == 2
+    left = {n: [r for r in t if "o1" not in r and r[0] != "a"] for n, t in rows.items()}
+    same_tables(saved_model.load_model(spark, out), model(spark, **left))
+    for file in glob.glob(f"{out}/fact_*/**/*.parquet", recursive=True):
+        assert all(r.order_id != "o1" for r in spark.read.parquet(file).select("order_id").collect())
