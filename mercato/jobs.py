@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import quality
-from mercato.plans import exploration, ingest, measures, operations, publish, reports, saved_model, scope
+from mercato.plans import cube, exploration, ingest, measures, operations, publish, reports, saved_model, scope
 from mercato.plans.model import Model
 from mercato.plans.scope import Scope, ScopedModel
 from mercato.session import output_dir
@@ -369,6 +369,10 @@ def overview_measures(spark: SparkSession, root: str) -> DataFrame:
     return operations.overview_measures(_model(spark, root))
 
 
+def measure_cube(spark: SparkSession, root: str) -> DataFrame:
+    return cube.measure_cube(_model(spark, root))
+
+
 def payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return operations.payment_reconciliation(_model(spark, root))
 

@@ -64,9 +64,10 @@ def _read_csv(spark: SparkSession, path: str, schema: T.StructType, multi_line:
     return raw.select(*[_typed_from_text(f.name, F.col(f.name), f.dataType) for f in schema.fields])
 
 
-def _read_feed(spark: SparkSession, path: str, schema: T.StructType, multi_line: bool) -> DataFrame:
-    text = sinks.read_csv_table(spark, path, T.StructType([T.StructField(n, T.StringType()) for n in schema.names]), multi_line)
-    return text.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+def feed_text(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A headed CSV feed with every field as its text; an empty field without quotes is NULL."""
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in RAW_SCHEMAS[name].names])
+    return sinks.read_csv_table(spark, table_path(root, name, "feed"), schema, name in TABLES_WITH_LINE_BREAKS)
 
 
 def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -75,9 +76,10 @@ def read_source(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     path = table_path(root, name, fmt)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
-    if fmt in ("csv", "feed"):
-        read = _read_csv if fmt == "csv" else _read_feed
-        return read(spark, path, schema, multi_line=name in TABLES_WITH_LINE_BREAKS)
+    if fmt == "csv":
+        return _read_csv(spark, path, schema, multi_line=name in TABLES_WITH_LINE_BREAKS)
+    if fmt == "feed":
+        return feed_text(spark, root, name).select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
     raise ValueError(f"unsupported raw format: {fmt}")
 
 

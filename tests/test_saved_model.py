@@ -183,3 +183,24 @@ def test_erased_buyers_are_in_no_file(spark):
     same_tables(saved_model.load_model(spark, out), model(spark, **left))
     for file in glob.glob(f"{out}/fact_*/**/*.parquet", recursive=True):
         assert all(r.order_id != "o1" for r in spark.read.parquet(file).select("order_id").collect())
+
+
+def test_unreadable_values_are_kept_with_their_records(spark):
+    """The feeds hold values that were spoiled for this test."""
+    feeds, out = folder("feeds"), folder("sources")
+    os.makedirs(feeds)
+    header = {name: ",".join(RAW_SCHEMAS[name].names) for name in ("order_items", "order_reviews")}
+    with open(f"{feeds}/order_items.csv", "w") as file:
+        file.write(header["order_items"] + '\no1,1,p,s,2023-02-30 00:00:00,"76,63",1.50\no1,2,p,s,,5.00,\n')
+    with open(f"{feeds}/order_reviews.csv", "w") as file:
+        file.write(header["order_reviews"] + '\nr1,o1,5,,"two\nlines",2022-01-20 00:00:00,yesterday\nr2,o2,"",,,,\n')
+    found = ingest.quarantine_feed_values(spark, feeds, out, ("order_items", "order_reviews")).collect()
+    assert {tuple(r) for r in found} == {
+        ("order_items", "shipping_limit_date", "o1", "1", "2023-02-30 00:00:00"),
+        ("order_items", "price", "o1", "1", "76,63"),
+        ("order_reviews", "review_answer_timestamp", "o1", "r1", "yesterday"),
+    }
+    typed = load_sources(spark, out, ["order_items", "order_reviews"])
+    assert [r.price for r in typed["order_items"].orderBy("order_item_id").collect()] == [None, money(5)]
+    assert typed["order_items"].columns == RAW_SCHEMAS["order_items"].names
+    assert typed["order_reviews"].where("review_id = 'r1'").first().review_comment_message == "two\nlines"
