@@ -26,7 +26,7 @@ from mercato.llm.repeats import remove_repeats
 from mercato.llm.simhash import near_duplicates
 from mercato.llm.staging import new_folder, written
 from mercato.llm.token_counts import byte_pieces, token_counts
-from mercato.llm.token_files import WordEncoder, id_bits, read_token_blocks, write_token_blocks
+from mercato.llm.token_files import WordEncoder, id_bits, read_token_blocks, token_ids, write_token_blocks
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -46,6 +46,10 @@ def tokenizer_pair() -> TokenizerPair:
         return TokenizerPair(tokenizer_json("byte_bpe_50k.json"), file.read())
 
 
+def word_encoder() -> WordEncoder:
+    return WordEncoder(Tokenizer.from_str(tokenizer_json()))
+
+
 def fold(n: int) -> Column:
     """The part from 0 to n - 1 that a document falls in, by the CRC-32 of its id."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n
@@ -71,10 +75,10 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Write all documents as bit-packed token ids; report each as read back from the files."""
-    tokenizer = Tokenizer.from_str(tokenizer_json())
+    encoder = word_encoder()
     path = new_folder(spark, "token_blocks")
-    write_token_blocks(table(spark, root, "documents"), WordEncoder(tokenizer), path, END_ID)
-    return read_token_blocks(spark.read.parquet(path), id_bits(tokenizer, END_ID), lambda ids: crc32(ids), "ids_crc32")
+    write_token_blocks(table(spark, root, "documents"), encoder, path, END_ID)
+    return read_token_blocks(spark.read.parquet(path), id_bits(encoder.tokenizer, END_ID), lambda ids: crc32(ids), "ids_crc32")
 
 
 def piece_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -96,8 +100,9 @@ def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """Every document's place in training sequences of 512 to 8,192 tokens."""
-    return pack_sequences(written(piece_counts(spark, root), "sizes"))
+    """Every document's place in training sequences of 512 to 8,192 tokens, its end id included."""
+    encoded = token_ids(table(spark, root, "documents"), word_encoder(), END_ID)
+    return pack_sequences(written(encoded.select("doc_id", F.size("ids").alias("n_tokens")), "sizes"))
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mercato.llm.staging import written
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 ATTENTION_SPAN = 16_384  # a sequence of this length costs twice as much per token as a very short one
@@ -113,3 +116,26 @@ def pack_sequences(sizes: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS)
     placed = sizes.where("n_tokens > 0").selectExpr("doc_id", "cast(n_tokens as bigint) as n_tokens")
     groups = placed.repartition("doc_id", "n_tokens").sortWithinPartitions("doc_id", "n_tokens")
     return groups.mapInArrow(_pack_groups(tuple(lengths)), _PACKED)
+
+
+def training_sequences(encoded: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS) -> tuple[DataFrame, DataFrame]:
+    """Pack token ids: the places of all pieces, as ``pack_sequences`` gives them, and the sequences themselves.
+
+    ``encoded`` has ``doc_id`` and ``ids``. A sequence has ``sequence_id``, ``sequence_length``, and in the
+    order of their places ``doc_ids``, ``sizes`` (ids of each piece) and ``ids``, no more than its length.
+    Rows that repeat a ``doc_id``, or have none, are packed each on its own.
+    """
+    rows = written(encoded.select(F.monotonically_increasing_id().alias("row"), "doc_id", "ids"), "ids")
+    pieces = pack_sequences(rows.select(F.col("row").alias("doc_id"), F.size("ids").alias("n_tokens")), lengths)
+    pieces = written(pieces.withColumnRenamed("doc_id", "row"), "pieces")
+    places = rows.select("row", "doc_id").join(pieces, "row").select(*_NAMES)
+    part = F.slice("ids", (F.col("first") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    parts = rows.join(pieces, "row").select("sequence_id", "sequence_length", F.struct("position", "doc_id", "n_tokens", part.alias("ids")).alias("part"))
+    sequences = parts.groupBy("sequence_id", "sequence_length").agg(F.array_sort(F.collect_list("part")).alias("parts"))
+    return places, sequences.select(
+        "sequence_id",
+        "sequence_length",
+        F.col("parts.doc_id").alias("doc_ids"),
+        F.col("parts.n_tokens").alias("sizes"),
+        F.flatten("parts.ids").alias("ids"),
+    )

@@ -152,6 +152,20 @@ def write_token_blocks(
     ordered.mapInArrow(blocks, _BLOCKS).write.option("compression", "zstd").parquet(path)
 
 
+def token_ids(docs: DataFrame, encoder: WordEncoder | TextEncoder, end_id: int) -> DataFrame:
+    """``doc_id`` and ``ids`` of every document, with the end id last; a null or empty text has that alone."""
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
+    end = np.array([end_id], "<u4").tobytes()
+
+    @F.arrow_udf("array<int>")
+    def encoded(texts: pa.Array) -> pa.Array:
+        parts = [ids + end for i in range(0, len(texts), 256) for ids in shared.value.encode([t.as_py() or b"" for t in texts[i : i + 256]])]
+        ends = np.cumsum([0, *(len(p) // 4 for p in parts)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+
+    return docs.select("doc_id", encoded(text_bytes()).alias("ids"))
+
+
 def block_offsets(blocks: DataFrame) -> DataFrame:
     """(shard, block, start): how many ids come before each block.
 

@@ -7,7 +7,9 @@ from collections import defaultdict
 
 import pytest
 
-from mercato.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_sequences
+from mercato.llm.jobs import END_ID, word_encoder
+from mercato.llm.packing import SEQUENCE_LENGTHS, best_fit, pack_sequences, training_sequences
+from mercato.llm.token_files import token_ids
 
 
 def check_sequences(rows, lengths):
@@ -54,3 +56,26 @@ def test_odd_rows(spark):
     assert pack_sequences(spark.createDataFrame([], schema)).count() == 0
     with pytest.raises(ValueError):
         pack_sequences(spark.createDataFrame([], schema), [])
+
+
+def test_sequences_hold_every_document_once(spark):
+    encoder = word_encoder()
+    rng = random.Random(4)
+    words = ["plain", "words,", "hyphen-ated", "Ünïcödé", "12345", "don't"]
+    docs = [(i, " ".join(rng.choices(words, k=rng.randrange(60))), "clash") for i in range(300)]
+    docs += [(900, None, ""), (900, "again", ""), (None, "no id", ""), (901, "long " * 500, "")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, ids string")
+    expected = defaultdict(list)
+    for doc_id, text, _ in docs:
+        ids = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        expected[doc_id].append([*ids, END_ID])
+    places, sequences = training_sequences(token_ids(frame, encoder, END_ID), [64, 128])
+    assert places.count() > len(docs)
+    found = defaultdict(list)
+    for s in sequences.collect():
+        assert len(s.ids) == sum(s.sizes) <= s.sequence_length in (64, 128)
+        at = 0
+        for doc_id, size in zip(s.doc_ids, s.sizes):
+            found[doc_id] += s.ids[at : at + size]
+            at += size
+    assert {d: sorted(i for ids in rows for i in ids) for d, rows in expected.items()} == {d: sorted(ids) for d, ids in found.items()}
