@@ -3,6 +3,7 @@
 ``STAGES`` names the steps in order. Each takes ``(spark, docs, sf_dir)``, where ``docs`` is what
 the step before kept, and all but the last return documents with unchanged columns. ``run`` applies
 them to the documents of a folder and writes every step's result to the cluster's shared folder.
+The sequences' token ids are written to the output folder, where they stay.
 """
 
 from __future__ import annotations
@@ -10,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.llm.decontaminate import remove_contaminated
-from mercato.llm.jobs import table, tokenizer_json
+from mercato.llm.jobs import END_ID, table, word_encoder
 from mercato.llm.language_id import keep_identified, learn_languages
 from mercato.llm.line_spread import remove_spread_lines
-from mercato.llm.packing import pack_sequences
+from mercato.llm.packing import training_sequences
 from mercato.llm.simhash import keep_one_of_each_group
 from mercato.llm.staging import written
-from mercato.llm.token_counts import byte_pieces, token_counts
+from mercato.llm.token_files import token_ids
+from mercato.session import output_dir
+from mercato.sources.sinks import write_parquet
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +43,10 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every remaining token's place in a training sequence."""
-    return pack_sequences(token_counts(docs, byte_pieces(tokenizer_json())))
+    """Write the training sequences to ``<output>/training_sequences``; returns every document's places in them."""
+    places, sequences = training_sequences(token_ids(docs, word_encoder(), END_ID))
+    write_parquet(sequences, f"{output_dir(spark)}/training_sequences")
+    return places
 
 
 STAGES = [
