@@ -1,11 +1,11 @@
 """Exact duplicates by deterministic block naming.
 
-A text is cut into blocks of fixed size. All blocks of all texts are sorted, and each gets its
-rank among the distinct ones as its name. Adjacent names then form pairs, which are sorted and
-named in the same way, until one name is left for each text. Names come from comparisons of the
-blocks themselves, never from hashes, so two texts share a name only if they are equal.
+A text is cut into blocks of fixed size. All blocks of all texts are sorted, by two hashes and
+then by their bytes, and each gets its rank among the distinct ones as its name. Adjacent names
+then form pairs, which are sorted and named in the same way, until one name is left for each text.
+Neighbours in the order are compared byte by byte, so two texts share a name only if they are equal.
 
-A sort key that a third of all rows share is spread over several tasks: rows are ranged by block
+A block that a third of all rows share is spread over several tasks: rows are ranged by block
 and row number, and a block that continues in the next range keeps its name there.
 """
 
@@ -52,15 +52,20 @@ def _local_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def named(blocks: DataFrame) -> DataFrame:
     """``blocks`` with ``name`` in place of ``block``: its rank, from 0, among the distinct blocks."""
     others = [c for c in blocks.columns if c != "block"]
-    ranged = blocks.select(*others, "block").repartitionByRange("block", "row", "place").sortWithinPartitions("block")
+    # The driver takes samples of the range keys, so they are short: two hashes of the block come first.
+    keys = F.xxhash64("block"), F.xxhash64(F.lit(1), F.col("block"))
+    ranged = blocks.select(*others, "block").repartitionByRange(*keys, "row", "place").sortWithinPartitions(*keys, "block")
     schema = blocks.select(*others).schema.add("edge", "binary").add("part", "integer").add("rank", "long")
     ranks = written(ranged.mapInArrow(_local_ranks, schema), "ranks")
     ends = ranks.where("edge is not null").groupBy("part")
-    parts = ends.agg(F.min("edge").alias("first"), F.max("edge").alias("last"), F.max("rank").alias("rank"))
-    # One row per task of the sort, so these running values are small.
+    ends = ends.agg(F.min_by("edge", "rank").alias("first"), F.max_by("edge", "rank").alias("last"), F.max("rank").alias("rank"))
+    ends = written(ends, "ends")
+    # One short row per task of the sort, so these running values are small.
     order = Window.orderBy("part")
-    continued = F.coalesce(F.col("first") == F.lag("last").over(order), F.lit(False)).cast("bigint")
-    parts = parts.withColumn("continued", continued)
+    earlier = ends.select("part", F.lag("part").over(order).alias("earlier"))
+    lasts = ends.select(F.col("part").alias("earlier"), F.col("last").alias("earlier_last"))
+    parts = ends.join(earlier, "part").join(lasts, "earlier", "left")
+    parts = parts.select("part", "rank", F.coalesce(F.expr("first = earlier_last"), F.lit(False)).cast("bigint").alias("continued"))
     before = F.sum(F.expr("rank + 1 - continued")).over(order.rowsBetween(Window.unboundedPreceding, -1))
     starts = parts.select("part", (F.coalesce(before, F.lit(0)) - F.col("continued")).alias("start"))
     return ranks.join(starts, "part").select(*others, (F.col("start") + F.col("rank")).alias("name"))
