@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
+TESTED = 1 << 19  # slots looked at together when children need room
+
 
 class DoubleArray:
     """Phrases of up to ``depth`` symbols; every phrase's longer prefixes (2 symbols or more) are phrases too.
@@ -63,7 +65,7 @@ class DoubleArray:
         return out
 
     def _first_fit(self, offsets: np.ndarray) -> np.ndarray:
-        tried = 64
+        tried, most = 16, max(16, TESTED // len(offsets))
         while True:
             window = self.check[self._free_from : self._free_from + 2 * tried]
             at = self._free_from + np.flatnonzero(window == 0)
@@ -74,7 +76,7 @@ class DoubleArray:
             if not taken.all():
                 return at[np.argmin(taken)] + offsets
             self._free_from += tried  # too full for groups: left to single children
-            tried = min(2 * tried, 4096)
+            tried = min(2 * tried, most)
 
     def _grow(self, more: int) -> None:
         more = max(more, len(self.check) // 2)

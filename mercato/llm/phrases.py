@@ -30,10 +30,10 @@ from mercato.llm.staging import text_bytes, written
 LONGEST = 4
 MIN_COUNT = 30
 TOP = 2000
-TRIE_PHRASES = 1_000_000  # phrases in one trie, about 100 MB
+TRIE_PHRASES = 500_000  # phrases in one trie, about 50 MB
 FILTER_BITS = 27
-STRETCH = 1 << 20  # words that a task handles at once
-DISTINCT_WORDS = 500_000  # words that a task counts before it passes them on
+STRETCH = 1 << 18  # words that a task handles at once
+DISTINCT_WORDS = 200_000  # words that a task counts before it passes them on
 
 _BREAK = b"."  # stands between pieces; texts are cut there, so it is never a word
 _CUTS = b".,;:!?\n\x0b\x0c\r"
@@ -60,11 +60,12 @@ def _symbols(words: list[bytes], lang: str) -> np.ndarray:
 
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows = zip(batch.column(0).to_pylist(), batch.column(1))
-        texts = [np.append(_symbols(pieces_of(text.as_py()), lang), np.uint64(0)).view(np.int64) for lang, text in rows]
-        ends = np.cumsum([0, *map(len, texts)])
-        values = np.concatenate(texts) if texts else np.empty(0, np.int64)
-        yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values))], ["symbols"])
+        for first in range(0, len(batch), 1000):
+            part = batch.slice(first, 1000)
+            rows = zip(part.column(0).to_pylist(), part.column(1))
+            texts = [np.append(_symbols(pieces_of(text.as_py()), lang), np.uint64(0)).view(np.int64) for lang, text in rows]
+            ends = pa.array(np.cumsum([0, *map(len, texts)]), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(np.concatenate(texts)))], ["symbols"])
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
