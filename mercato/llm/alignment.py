@@ -10,9 +10,13 @@ text, which ``TokenizerPair`` checks, so a text's ids are those of its parts bet
 
 from __future__ import annotations
 
+import gc
 import json
+import os
 import re
+from array import array
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,8 @@ from tokenizers import Tokenizer
 from mercato.llm.staging import written
 from mercato.llm.token_counts import byte_pieces
 
-REMEMBERED = 1_000_000  # parts or windows
+PARTS = 400_000  # parts that a worker remembers, about 130 MB
+WINDOWS = 100_000  # windows that a worker remembers, about 40 MB
 TOGETHER = 200  # documents aligned at once
 PAIRS = 4_000_000  # pairs of ids that tasks hold at once, about 70 MB
 
@@ -52,6 +57,7 @@ class TokenizerPair:
         self._load()
 
     def _load(self) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks share the work already
         a_json, b_model = self.source
         self.a = Tokenizer.from_str(a_json)
         self.a.encode_special_tokens = True
@@ -65,81 +71,87 @@ class TokenizerPair:
             raise ValueError("a piece of the model goes on after a space or a line end")
         self.a_length, self.b_length = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
         self.a_spaced, self.b_spaced = (np.array([t.startswith(b" ") for t in x]) for x in (self.a_bytes, self.b_bytes))
-        self.link = np.dtype("<u4" if len(self.a_bytes) * len(self.b_bytes) < 1 << 32 else "<u8")
+        self.link = "I" if len(self.a_bytes) * len(self.b_bytes) < 1 << 32 else "Q"
         self.before = self.b.encode(".")
-        self.parts = _Parts(self)
-        self.windows = _Windows(self)
+        self.parts: dict[str, tuple[bytes, bytes] | None] = {}
+        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        ids = range(max(len(self.a_bytes), len(self.b_bytes)))
+        self.names = np.array([[f"{i}{mark}" for mark in ",|;"] for i in ids], object)
 
     def _piece(self, i: int) -> bytes:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, text: str) -> tuple[bytes, bytes] | None:
-        """Both tokenizers' ids of ``" " + text``; None if those of one stand for other text."""
-        parts = list(map(self.parts.__getitem__, _PART.findall(" " + text)))
-        if None in parts:
-            return None
-        return b"".join([p[0] for p in parts]), b"".join([p[1] for p in parts])
+    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
+        """Both tokenizers' ids of ``" " + text``; none if those of one stand for other text."""
+        cut = [_PART.findall(" " + text) if text else [] for text in texts]
+        if len(self.parts) >= PARTS:
+            self.parts.clear()
+        self._learn(list(set().union(*cut) - self.parts.keys()))
+        ids = []
+        for parts in cut:
+            known = list(map(self.parts.__getitem__, parts))
+            ids.append((b"", b"") if None in known else (b"".join([k[0] for k in known]), b"".join([k[1] for k in known])))
+        return ids
+
+    def _learn(self, parts: list[str]) -> None:
+        a_ids = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
+        b_ids = [ids[len(self.before) :] for ids in self.b.encode(["." + part for part in parts], num_threads=1)]
+        known = zip([array("I", a).tobytes() for a in a_ids], [array("I", b).tobytes() for b in b_ids])
+        self.parts.update(zip(parts, known))
+        a_text, b_text = self.a_bytes.__getitem__, self.b_bytes.__getitem__
+        a_whole, b_whole = (b"".join(map(text, chain.from_iterable(ids))) for text, ids in ((a_text, a_ids), (b_text, b_ids)))
+        if not a_whole == b_whole == "".join(parts).encode():
+            for part, a, b in zip(parts, a_ids, b_ids):
+                if not b"".join(map(a_text, a)) == b"".join(map(b_text, b)) == part.encode():
+                    self.parts[part] = None
 
     def align(self, texts: list[str | None]) -> list[tuple[int, int, str, bytes]]:
         """For each text the number of ids of both tokenizers, the groups as text and the links."""
-        none = b"", b""
-        ids = [self.encode(text) or none if text else none for text in texts]
+        ids = self.encode(texts)
         a_raw, b_raw = (b"".join(side) for side in zip(*ids))
         a, b = np.frombuffer(a_raw, "<u4"), np.frombuffer(b_raw, "<u4")
-        a_ends, b_ends = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
-        a_starts, b_starts = a_ends - self.a_length[a], b_ends - self.b_length[b]
+        a_starts, b_starts = np.cumsum(self.a_length[a]) - self.a_length[a], np.cumsum(self.b_length[b]) - self.b_length[b]
         anchors = np.intersect1d(a_starts[self.a_spaced[a]], b_starts[self.b_spaced[b]], assume_unique=True)
         a_at = [*(4 * np.searchsorted(a_starts, anchors)).tolist(), len(a_raw)]
         b_at = [*(4 * np.searchsorted(b_starts, anchors)).tolist(), len(b_raw)]
-        windows = [self.windows[a_raw[i:j], b_raw[k:m]] for i, j, k, m in zip(a_at, a_at[1:], b_at, b_at[1:])]
+        windows = [(a_raw[i:j], b_raw[k:m]) for i, j, k, m in zip(a_at, a_at[1:], b_at, b_at[1:])]
+        if len(self.windows) >= WINDOWS:
+            self.windows.clear()
+        self._align_new(list(set(windows) - self.windows.keys()))
+        aligned = list(map(self.windows.__getitem__, windows))
         past = np.searchsorted(a_at, np.cumsum([len(x) for x, _ in ids])).tolist()  # each text starts with an anchor
         out = []
         for (x, y), first, end in zip(ids, [0, *past], past):
-            own = windows[first:end]
-            out.append((len(x) // 4, len(y) // 4, ";".join([w[0] for w in own]), b"".join([w[1] for w in own])))
+            own = aligned[first:end]
+            out.append((len(x) // 4, len(y) // 4, "".join([w[0] for w in own])[:-1], b"".join([w[1] for w in own])))
         return out
 
-
-class _Parts(dict):
-    """Both tokenizers' ids of a part of a text."""
-
-    def __init__(self, pair: TokenizerPair):
-        self.pair = pair
-
-    def __missing__(self, part: str) -> tuple[bytes, bytes] | None:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        pair = self.pair
-        a = pair.a.encode(part, add_special_tokens=False).ids
-        b = pair.b.encode("." + part)[len(pair.before) :]
-        right = b"".join(pair.a_bytes[i] for i in a) == b"".join(pair.b_bytes[i] for i in b) == part.encode()
-        self[part] = ids = (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if right else None
-        return ids
-
-
-class _Windows(dict):
-    """The groups of a window, as text, and its links."""
-
-    def __init__(self, pair: TokenizerPair):
-        self.pair = pair
-
-    def __missing__(self, window: tuple[bytes, bytes]) -> tuple[str, bytes]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        a, b = (np.frombuffer(side, "<u4").tolist() for side in window)
-        a_end, b_end = (np.cumsum(n[ids]).tolist() for n, ids in ((self.pair.a_length, a), (self.pair.b_length, b)))
-        links, groups = [], []
-        i = j = a_first = b_first = 0
-        while i < len(a):
-            links.append(a[i] * len(self.pair.b_bytes) + b[j])
-            step = a_end[i] - b_end[j]
-            i, j = i + (step <= 0), j + (step >= 0)
-            if step == 0:
-                groups.append(",".join(map(str, a[a_first:i])) + "|" + ",".join(map(str, b[b_first:j])))
-                a_first, b_first = i, j
-        self[window] = aligned = ";".join(groups), np.array(links, self.pair.link).tobytes()
-        return aligned
+    def _align_new(self, windows: list[tuple[bytes, bytes]]) -> None:
+        """Remember the groups of each window, as text, and its links."""
+        if not windows:
+            return
+        a, b = (np.frombuffer(b"".join(side), "<u4") for side in zip(*windows))
+        a_ends, b_ends = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
+        # Between two neighbouring ends, one token of each side covers the text.
+        ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+        ends = ends[np.append(ends[1:] != ends[:-1], True)]
+        links = a[np.searchsorted(a_ends, ends)].astype(self.link) * len(self.b_bytes) + b[np.searchsorted(b_ends, ends)]
+        links = links.astype(self.link).tobytes()
+        shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
+        a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
+        a_before, b_before = np.searchsorted(a_ends, shared, "right"), np.append(0, np.searchsorted(b_ends, shared, "right"))
+        names = np.empty(len(a) + len(b), object)
+        names[np.arange(len(a)) + b_before[a_group]] = self.names[a, np.where(a_ends == shared[a_group], 1, 0)]
+        names[np.arange(len(b)) + a_before[b_group]] = self.names[b, np.where(b_ends == shared[b_group], 2, 0)]
+        text = "".join(names.tolist())
+        past = a_ends[np.cumsum([len(x) // 4 for x, _ in windows]) - 1]
+        link_past = (np.searchsorted(ends, past, "right") * array(self.link).itemsize).tolist()
+        lengths = np.append(0, np.cumsum(np.fromiter(map(len, names), np.int64, len(names))))
+        group = np.searchsorted(shared, past)
+        text_past = lengths[a_before[group] + b_before[group + 1]].tolist()
+        for window, t, u, i, j in zip(windows, [0, *text_past], text_past, [0, *link_past], link_past):
+            self.windows[window] = text[t:u], links[i:j]
 
 
 def align_tokens(docs: DataFrame, pair: Broadcast) -> DataFrame:
@@ -154,12 +166,14 @@ def align_tokens(docs: DataFrame, pair: Broadcast) -> DataFrame:
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = pair.value
+        gc.freeze()  # or the collector would walk through the vocabularies again and again
+        gc.set_threshold(100_000, 50, 100)
         for batch in batches:
             for first in range(0, len(batch), TOGETHER):
                 part = batch.slice(first, TOGETHER)
                 n_a, n_b, groups, links = zip(*tokenizers.align(part.column(1).to_pylist()))
                 n_groups = [g.count("|") for g in groups]
-                n_links = [len(x) // tokenizers.link.itemsize for x in links]
+                n_links = [len(x) // array(tokenizers.link).itemsize for x in links]
                 counts = [pa.array(c, pa.int64()) for c in (n_a, n_b, n_groups, n_links)]
                 columns = [part.column(0), *counts, pa.array(groups, pa.string()), pa.array(links, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, names)
