@@ -53,8 +53,9 @@ def pieces_of(text: bytes) -> list[bytes]:
 
 
 def _symbols(words: list[bytes], lang: str) -> np.ndarray:
+    """A word's symbol in its language. The two are hashed differently, as a word may be a language's name."""
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
-    own = _mixed(hashes ^ np.uint64(xxhash.xxh64_intdigest(lang.encode())))
+    own = _mixed(hashes ^ np.uint64(xxhash.xxh64_intdigest(lang.encode(), seed=1)))
     return np.where(hashes == np.uint64(xxhash.xxh64_intdigest(_BREAK)), np.uint64(0), own)
 
 
