@@ -69,11 +69,14 @@ def remove_spread_lines(docs: DataFrame, sites: int = SITES) -> DataFrame:
     found = hashes.join(spread, "line", "left_semi").withColumn("copied", F.lit(False))
     found = found.unionByName(copied_documents(docs).select("doc_id", F.lit(None).cast("bigint").alias("line"), F.lit(True).alias("copied")))
     found = found.groupBy("doc_id").agg(F.collect_list("line").alias("lines"), F.max("copied").alias("copied")).where(F.size("lines") > 0)
-    found = written(found, "found").select(F.struct("doc_id", "lines", "copied").alias("_spread"))
+    mark = "spread"
+    while mark in map(str.lower, docs.columns):
+        mark += "_"
+    found = written(found, "found").select(F.struct("doc_id", "lines", "copied").alias(mark))
     # Large inputs need a shuffle here; the hint gives small ones the same plan.
-    rows = docs.join(found.hint("merge"), docs["doc_id"] == F.col("_spread.doc_id"), "left")
-    kept = F.filter(_lines(docs["text"]), lambda line: ~F.coalesce(F.array_contains("_spread.lines", _line_hash(line)), F.lit(False)))
+    rows = docs.join(found.hint("merge"), docs["doc_id"] == F.col(f"{mark}.doc_id"), "left")
+    kept = F.filter(_lines(docs["text"]), lambda line: ~F.coalesce(F.array_contains(f"{mark}.lines", _line_hash(line)), F.lit(False)))
     kept_text = F.array_join(kept, "\n")
-    copy = F.col("_spread.copied") & (F.length(kept_text) < COPY_SHARE * F.length(docs["text"]))
-    text = F.when(F.col("_spread").isNotNull() & ~copy, kept_text).otherwise(docs["text"])
+    copy = F.col(f"{mark}.copied") & (F.length(kept_text) < COPY_SHARE * F.length(docs["text"]))
+    text = F.when(F.col(mark).isNotNull() & ~copy, kept_text).otherwise(docs["text"])
     return rows.select(*[text.alias("text") if c == "text" else docs[c] for c in docs.columns])

@@ -12,11 +12,11 @@ Links are found without comparing all pairs:
    the codewords within distance four: one index, or six. Two segments that
    differ in up to two bits always share one. The intact segment and one index
    make a key, so a fingerprint has 3 to 18 keys and near fingerprints meet.
-3. Fingerprints that share a key with another are candidates. Each is listed
-   under itself and its 64 one-bit neighbours. Two of them meet in such a list
-   only if they differ in at most two bits, and no list has more than 65
-   members. So the work stays in proportion to the candidates even where
-   thousands of near copies share every key.
+3. Fingerprints that share a key are compared bit by bit. Where thousands of near
+   copies share one, each is listed under itself and its one-bit neighbours outside
+   the intact segment instead. Two with that key meet in such a list only if they
+   differ in at most two bits, and no list has more than 65 members, so the work
+   stays in proportion to the fingerprints.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from itertools import accumulate, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.components import connected_components
@@ -39,6 +39,7 @@ SEGMENT_BITS = (22, 21, 21)
 GOLAY_LENGTH = 23
 GOLAY_GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 MAX_BITS = 2
+COMPARED = 64  # fingerprints with one key that are compared pair by pair
 
 
 def fingerprint(text: bytes | None, shingle_words: int) -> int:
@@ -138,12 +139,14 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     if not 1 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be 1 or {MAX_BITS}")
     keys = written(prints.select("print").mapInArrow(_keyed, "print bigint, key bigint"), "keys")
-    shared = written(keys.groupBy("key").count().where("count > 1").select("key"), "shared")
-    candidates = keys.join(shared, "key", "left_semi").select("print").distinct()
-    flips = F.array(F.lit(0).cast("bigint"), *[F.lit(1 << i if i < 63 else -(1 << 63)).cast("bigint") for i in range(64)])
+    shared = written(keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1"), "shared")
+    met = written(keys.join(shared, "key"), "met")
+    few = met.where(F.col("n") <= COMPARED).select("key", "print")
+    pairs = few.join(few.withColumnRenamed("print", "near"), "key").where("near < print").select("print", "near")
     lists = (
-        candidates.withColumn("flip", F.explode(flips))
-        .groupBy(F.col("print").bitwiseXOR(F.col("flip")).alias("middle"))
+        met.where(F.col("n") > COMPARED)
+        .withColumn("flip", F.explode(_flips(F.shiftright("key", 34))))
+        .groupBy("key", F.col("print").bitwiseXOR(F.col("flip")).alias("middle"))
         .agg(F.collect_set("print").alias("members"))
         .where(F.size("members") > 1)
     )
@@ -152,8 +155,18 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
         centre = F.col("middle")
     else:
         centre = F.array_min("members")
-    links = lists.select(F.explode("members").alias("print"), centre.alias("near"))
-    return links.where(F.bit_count(F.col("print").bitwiseXOR(F.col("near"))).between(1, max_bits))
+    links = pairs.unionByName(lists.select(F.explode("members").alias("print"), centre.alias("near")))
+    return links.where(F.bit_count(F.col("print").bitwiseXOR(F.col("near"))).between(1, max_bits)).distinct()
+
+
+def _flips(intact: Column) -> Column:
+    """Zero and every single bit outside the intact segment."""
+    offsets = np.cumsum((0, *SEGMENT_BITS))
+    choices = []
+    for first, end in zip(offsets, offsets[1:]):
+        bits = [0, *(1 << i if i < 63 else -(1 << 63) for i in range(64) if not first <= i < end)]
+        choices.append(F.array(*[F.lit(bit).cast("bigint") for bit in bits]))
+    return F.when(intact == 0, choices[0]).when(intact == 1, choices[1]).otherwise(choices[2])
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = MAX_BITS) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 from mercato.llm.line_spread import remove_spread_lines, spread_lines
 
-DOCS = "doc_id long, text string, source string, line string, lines string"
+DOCS = "doc_id long, text string, source string, Spread string, _spread string"
 
 
 def plain(docs, sites):
