@@ -1,9 +1,11 @@
 """Language identification with error-correcting output codes.
 
 Every language has a codeword of bits. One binary classifier per bit says from a
-text's letter trigrams on which side of that bit its language lies. The nearest
-codeword, by the classifiers' losses, names the language; where two codewords are
-about as near, the text is marked ambiguous. A few wrong bits are thus corrected.
+text's letter trigrams on which side of that bit its language lies. Its answer is
+scaled so that the labelled texts of the two sides average +1 and -1; a text half in
+one language and half in another comes out near 0. The nearest codeword, by the
+classifiers' losses, names the language; where two codewords are about as near, the
+text is marked ambiguous. A few wrong bits are thus corrected.
 """
 
 from __future__ import annotations
@@ -22,8 +24,8 @@ from mercato.llm.staging import text_bytes
 UNDETERMINED = "und"
 FEATURES = 1 << 13
 SAMPLE_PER_LANGUAGE = 20_000  # distinct labelled texts per language that training expects to read
-EVIDENCE = 50  # trigrams of a text that count as independent
-AMBIGUOUS_BELOW = 0.6
+SHARPNESS = 6.0  # a text like the average of its language scores 0.998
+CLEAR_LEAD = 1 / 3  # how far, per bit, the nearest codeword must be ahead of the next; 1 is the average
 
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in bytes(range(256)).lower())
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
@@ -62,24 +64,37 @@ def codewords(n: int) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Languages, their codewords, and per bit the log odds of every hashed trigram."""
+    """Languages, their codewords, and per bit the log odds of every hashed trigram.
+
+    ``middle`` and ``reach`` give, per bit, the point between the mean log odds of its two sides and
+    the distance from there to either.
+    """
 
     languages: list[str]
     code: np.ndarray
     odds: np.ndarray
+    middle: np.ndarray
+    reach: np.ndarray
 
-    def predict(self, text: bytes | None) -> tuple[str, float]:
-        """The language and a score from 0 to 1; ``und`` and 0 without letters or languages."""
+    def predict(self, text: bytes | None) -> tuple[str, float, bool]:
+        """The language, a score from 0 to 1 and whether it is ambiguous; ``und`` and 0 without letters or languages."""
         if not text or not self.languages or not has_letter(text):
-            return UNDETERMINED, 0.0
+            return UNDETERMINED, 0.0, False
         grams = trigrams(text)
         counts = np.bincount(grams, minlength=FEATURES) if len(grams) > FEATURES else None
         total = counts @ self.odds if counts is not None else self.odds[grams].sum(axis=0)
-        margins = total * (min(len(grams), EVIDENCE) / max(len(grams), 1))
+        return self.decode(total / max(len(grams), 1))
+
+    def decode(self, mean_odds: np.ndarray) -> tuple[str, float, bool]:
+        """The language of the nearest codeword, and how clearly it leads."""
+        margins = np.clip((mean_odds - self.middle) / self.reach, -1, 1)
         losses = np.logaddexp(0, -self.code * margins).sum(axis=1)
-        chances = np.exp(losses.min() - losses)
         best = int(losses.argmin())
-        return self.languages[best], float(chances[best] / chances.sum())
+        if len(losses) == 1:
+            return self.languages[best], 1.0, False
+        apart = (self.code != self.code[best]).sum(axis=1)
+        lead = min((losses[i] - losses[best]) / apart[i] for i in range(len(losses)) if i != best)
+        return self.languages[best], float(1 / (1 + np.exp(-SHARPNESS * lead))), bool(lead < CLEAR_LEAD)
 
 
 def learn_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
@@ -95,7 +110,7 @@ def learn_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_L
     sizes = {r.lang: r["count"] for r in rows.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.empty((0, 0)), np.empty((0, 0)))
+        return LanguageModel([], *[np.empty((0, 0))] * 4)
     share = F.create_map(*[F.lit(x) for lang in languages for x in (lang, min(1.0, sample_per_language / sizes[lang]))])
     sample = rows.where(F.pmod("hash", F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
     sample = sample.dropDuplicates(["lang", "hash"]).select("lang", "text")
@@ -116,8 +131,11 @@ def learn_languages(labelled: DataFrame, sample_per_language: int = SAMPLE_PER_L
         totals[languages.index(row.lang), row.gram] = row.n
     code = codewords(len(languages))
     shares = (totals + 0.5) / (totals + 0.5).sum(axis=1, keepdims=True)  # each language weighs the same
-    odds = [np.log(_mean(shares[bit > 0]) / _mean(shares[bit < 0])) for bit in code.T]
-    return LanguageModel(languages, code, np.stack(odds, axis=1))
+    sides = [(_mean(shares[bit > 0]), _mean(shares[bit < 0])) for bit in code.T]
+    odds = [np.log(one / other) for one, other in sides]
+    means = np.array([(one @ o, other @ o) for (one, other), o in zip(sides, odds)])
+    reach = np.maximum(means[:, 0] - means[:, 1], 1e-9) / 2
+    return LanguageModel(languages, code, np.stack(odds, axis=1), means.mean(axis=1), reach)
 
 
 def _mean(shares: np.ndarray) -> np.ndarray:
@@ -146,8 +164,7 @@ def _language_column(docs: DataFrame, model: LanguageModel):
     @F.arrow_udf("struct<lang_pred:string,score:double,ambiguous:boolean>")
     def language(texts: pa.Array) -> pa.Array:
         found = [shared.value.predict(t.as_py()) for t in texts]
-        names, scores = [f[0] for f in found], [f[1] for f in found]
-        unsure = [n != UNDETERMINED and s < AMBIGUOUS_BELOW for n, s in found]
+        names, scores, unsure = zip(*found) if found else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(unsure, pa.bool_())], ["lang_pred", "score", "ambiguous"])
 
     return language
