@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import quality
-from mercato.plans import cube, exploration, ingest, measures, operations, publish, reports, saved_model, scope
+from mercato.plans import (
+    cube, exploration, ingest, measures, operations, progress, publish, reports, saved_model, scope, wording,
+)
 from mercato.plans.model import Model
 from mercato.plans.scope import Scope, ScopedModel
 from mercato.session import output_dir
@@ -385,6 +387,22 @@ def shipping_lanes(spark: SparkSession, root: str) -> DataFrame:
     return operations.shipping_lanes(_model(spark, root))
 
 
+def open_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
+    return progress.open_orders_by_day(_model(spark, root))
+
+
+def delivery_stages(spark: SparkSession, root: str) -> DataFrame:
+    return progress.delivery_stages(_model(spark, root))
+
+
+def review_words(spark: SparkSession, root: str) -> DataFrame:
+    return wording.review_words(_model(spark, root))
+
+
+def standard_cities(spark: SparkSession, root: str) -> DataFrame:
+    return wording.standard_cities(_model(spark, root))
+
+
 # ---------------------------------------------------------------- loading and updating
 
 
