@@ -1,19 +1,23 @@
 """Repeated passages: words inside a run of words that an earlier document has too.
 
-Every window of 13 words is an edge of a De Bruijn graph whose nodes are the 12-word runs. A
-passage that several documents share is a path of repeated edges. Only such edges matter,
-and most are unique, so they are found in two steps:
-
-1. Each window is represented by its anchor, the shorter word run in it with the smallest hash.
-   Neighbouring windows mostly share one, so a path is compacted to a quarter of its edges or
-   fewer, and equal windows always have equal anchors. A whole document is a path as well: a
-   copy of an earlier document is settled here at once. Joining what repeats back to the
-   documents leaves the stretches that may be shared.
-2. The edges of those stretches are compared one by one, by a 96-bit hash, and each repeated
-   edge is traced to the smallest ``doc_id`` that has it.
-
-Edges that meet in one batch of documents are settled there, and only the first goes on. So even
-a passage in every third document reaches a task once per batch, not once per document.
+Runs of 12 words are the nodes of a De Bruijn graph, and each window of 13 words is an edge from
+its first 12 words to its last 12. A passage that several documents share is a path of edges.
+
+1. Most edges occur once. To pass over them, each window is represented by its anchor, the shorter
+   word run in it with the smallest hash. Neighbouring windows mostly share one, and equal windows
+   always do. Only windows whose anchor occurs in several documents enter the graph. Copies of
+   a whole document are found in the same step and go at once.
+2. A node branches if what stands before or after it is not the same everywhere. Between two
+   branching nodes a path has no way in or out, so every document that has one of its edges has
+   all of them. Each such path is compacted to one row per document: its two end nodes, its length,
+   a second hash over all nodes on it, and its place.
+3. Paths are grouped, and the first document and place of each is its source. Joined back, a path
+   goes from every document after the source's.
+
+Edges that meet in one batch of documents are settled there, and only the first document's go on. So
+a passage in every third document reaches the graph once per batch, not once per document, and
+its nodes are spread over all tasks. This moves no path's ends: where a document's edges
+stop being settled, it parts from the earlier one, and the node branches.
 """
 
 from __future__ import annotations
@@ -24,16 +28,18 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mercato.llm.staging import text_bytes, written
 
 WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
-WHOLE = -1  # stands for the place of a whole document
 
-_EDGES = "key bigint, proof int, doc_id bigint, place int, settled boolean"
+_ANCHORS = "key bigint, proof int, doc_id bigint, place int, settled boolean"
+_NODES = "node bigint, beside bigint, proof bigint, doc_id bigint, version int, place int, state int"
+_INNER, _FIRST, _LAST = 0, -1, -2  # states of a node in a run of edges; a positive state is a settled run's length
+_PATH = ["head", "tail", "edges", "proof"]
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
 
@@ -65,84 +71,161 @@ def _word_hashes(text: bytes | None) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
 
 
-def _edges(key: np.ndarray, proof: np.ndarray, doc: np.ndarray, place: np.ndarray, needs_first: bool) -> pa.RecordBatch:
-    """Edge rows of a batch. Where several documents have a key, all but the smallest are settled.
-
-    Settled rows get a key of their own and so spread over all tasks. With ``needs_first`` the
-    smallest document's rows are settled too, as being shared is all that is asked.
-    """
+def _later(key: np.ndarray, proof: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows whose key and proof a smaller document of the batch has, and rows whose key several documents have."""
     order = np.lexsort((doc, key))
-    key, proof, doc, place = key[order], proof[order], doc[order], place[order]
-    starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.empty(0, np.int64)
-    sizes = np.diff(np.r_[starts, len(key)])
-    later = doc != np.repeat(doc[starts], sizes)
-    settled = later.copy()
-    if needs_first and len(key):
-        settled |= np.repeat(np.logical_or.reduceat(later, starts), sizes) & (place != WHOLE)
-    own = _mixed(doc.astype(np.uint64) * _FACTORS[0] + place.astype(np.uint64))
-    key = np.where(later, key ^ own, key).view(np.int64)
-    columns = [pa.array(key), pa.array(proof.astype(np.int32)), pa.array(doc), pa.array(place.astype(np.int32)), pa.array(settled)]
-    return pa.RecordBatch.from_arrays(columns, ["key", "proof", "doc_id", "place", "settled"])
+    sorted_key = key[order]
+    starts = np.flatnonzero(np.r_[True, sorted_key[1:] != sorted_key[:-1]])[: len(key)]
+    first = np.repeat(order[starts], np.diff(np.r_[starts, len(key)]))
+    later = (doc[order] != doc[first]) & (proof[order] == proof[first])
+    shared = np.zeros(len(key), bool)
+    shared[first[later]] = True  # marks the first row of each such key
+    out = np.empty((2, len(key)), bool)
+    out[0, order], out[1, order] = later, shared[first]
+    return out[0], out[1]
+
+
+def _own_keys(doc: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Keys that spread settled rows over all tasks."""
+    return _mixed(doc.astype(np.uint64) * _FACTORS[0] + place.astype(np.uint64))
 
 
 def _joined(parts: list[np.ndarray], dtype: type) -> np.ndarray:
     return np.concatenate(parts) if parts else np.empty(0, dtype)
 
 
-def _anchor_edges(window_words: int, anchor_words: int):
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, docs, places = [], [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = _word_hashes(text.as_py())
-                if len(words) < window_words:
-                    continue
-                at = np.unique(anchors(words, window_words, anchor_words))
-                whole = xxhash.xxh64_intdigest(words.tobytes())
-                keys.append(np.r_[run_hashes(words, anchor_words)[at], np.uint64(whole)])
-                places.append(np.r_[at, WHOLE])
-                docs.append(np.full(len(at) + 1, doc_id, np.int64))
-            key = _joined(keys, np.uint64)
-            yield _edges(key, np.zeros(len(key), np.int32), _joined(docs, np.int64), _joined(places, np.int64), True)
+def _batch(schema: str, *columns: np.ndarray) -> pa.RecordBatch:
+    arrays = [pa.array(c.view(np.int64) if c.dtype == np.uint64 else c) for c in columns]
+    return pa.RecordBatch.from_arrays(arrays, [field.split()[0] for field in schema.split(", ")])
 
-    return edges
 
+def _anchor_rows(window_words: int, anchor_words: int):
+    """Each document's anchors, and a row for the whole document, whose place is its version."""
 
-def _window_edges(window_words: int, anchor_words: int):
-    def edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, proofs, docs, places = [], [], [], []
-            for doc_id, text, shared in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+            for doc_id, text, version in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
                 words = _word_hashes(text.as_py())
-                marked = np.zeros(len(words) + 1, bool)
-                marked[shared.values.to_numpy()] = True
-                at = np.flatnonzero(marked[anchors(words, window_words, anchor_words)])
-                keys.append(run_hashes(words, window_words)[at])
-                proofs.append((run_hashes(words, window_words, _FACTORS[1])[at] >> np.uint64(33)).astype(np.int32))
-                places.append(at)
-                docs.append(np.full(len(at), doc_id, np.int64))
-            yield _edges(_joined(keys, np.uint64), _joined(proofs, np.int32), _joined(docs, np.int64), _joined(places, np.int64), False)
+                if len(words) < window_words:
+                    continue
+                at = np.unique(anchors(words, window_words, anchor_words))
+                whole = xxhash.xxh128_intdigest(words.tobytes())
+                keys.append(np.r_[run_hashes(words, anchor_words)[at], np.uint64(whole >> 64)])
+                proofs.append(np.r_[np.zeros(len(at), np.int32), np.int32(whole & 0x7FFFFFFF | 1)])
+                places.append(np.r_[at, version].astype(np.int32))
+                docs.append(np.full(len(at) + 1, doc_id, np.int64))
+            key, proof = _joined(keys, np.uint64), _joined(proofs, np.int32)
+            doc, place = _joined(docs, np.int64), _joined(places, np.int32)
+            later, shared = _later(key, proof, doc)
+            key = np.where(later, key ^ _own_keys(doc, place), key)
+            yield _batch(_ANCHORS, key, proof, doc, place, later | shared & (place >= 0))
 
-    return edges
+    return rows
 
 
-def repeated_windows(docs: DataFrame, window_words: int = WINDOW_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
-    """``doc_id`` and ``places``: where windows start that a document with a smaller id has too.
+def _node_rows(window_words: int, anchor_words: int):
+    """The nodes on each document's unsettled edges, and its runs of settled ones."""
 
-    A document that is, word for word, a copy of one with a smaller id has the single place -1.
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            edges, nodes = [], []
+            for doc_id, text, version, shared in zip(
+                batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist(), batch.column(3)
+            ):
+                words, marks = _word_hashes(text.as_py()), shared.values.to_numpy()
+                marked = np.zeros(max(len(words), marks.max()) + 1, bool)
+                marked[marks[marks >= 0]] = True
+                is_edge = marked[anchors(words, window_words, anchor_words)]
+                at = np.flatnonzero(is_edge)
+                if not len(at):
+                    continue
+                node, second = (run_hashes(words, window_words - 1, factor) for factor in _FACTORS)
+                around = np.r_[np.uint64(0), words, np.uint64(0)]
+                beside = _mixed(around[: len(node)] * _FACTORS[0] + around[window_words : window_words + len(node)])
+                on_edge = np.flatnonzero(np.r_[is_edge, False] | np.r_[False, is_edge])
+                edges.append((_mixed(node[at] * _FACTORS[0] + node[at + 1]), second[at] ^ second[at + 1], np.full(len(at), doc_id), np.full(len(at), len(edges)), at))
+                ids = np.full(len(on_edge), doc_id), np.full(len(on_edge), version, np.int32)
+                nodes.append((node[on_edge], beside[on_edge], np.bitwise_xor.accumulate(second)[on_edge], *ids, on_edge))
+            if edges:
+                yield _settled([np.concatenate(c) for c in zip(*edges)], [np.concatenate(c) for c in zip(*nodes)])
+
+    return rows
+
+
+def _settled(edges: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
+    """Rows of a batch: runs of edges that an earlier document of it has, and the nodes of all other edges."""
+    key, proof, doc, row, at = edges
+    node, beside, path_proof, node_doc, version, place = nodes
+    settled, _ = _later(key, proof, doc)
+    # A run of n edges has n + 1 nodes, so an edge's first node lies one further on for every run before it.
+    gap = np.r_[True, (row[1:] != row[:-1]) | (at[1:] != at[:-1] + 1)]
+    first_node = np.arange(len(at)) + np.cumsum(gap) - 1
+    starts = gap | np.r_[True, settled[1:] != settled[:-1]]
+    ends = np.r_[starts[1:], True]
+    state = np.full(len(node), _INNER, np.int32)
+    sent = np.zeros(len(node), bool)
+    sent[first_node[~settled]] = sent[first_node[~settled] + 1] = True
+    state[first_node[starts & ~settled]] = _FIRST
+    state[first_node[ends & ~settled] + 1] = _LAST
+    run = first_node[starts & settled]
+    lengths = (np.flatnonzero(ends & settled) - np.flatnonzero(starts & settled) + 1).astype(np.int32)
+    none = np.zeros(len(run), np.uint64)
+    return _batch(
+        _NODES,
+        np.r_[node[sent], _own_keys(node_doc[run], place[run])],
+        np.r_[beside[sent], none],
+        np.r_[path_proof[sent], none],
+        np.r_[node_doc[sent], node_doc[run]],
+        np.r_[version[sent], version[run]],
+        np.r_[place[sent], place[run]].astype(np.int32),
+        np.r_[state[sent], lengths],
+    )
+
+
+def _version() -> Column:
+    """Tells apart rows that share a ``doc_id`` but not the text; always negative, unlike a place."""
+    return F.hash("text").bitwiseOR(F.lit(-(2**31)))
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", text_bytes().alias("text"), _version().alias("version"))
+
+
+def repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
+    """Where documents have windows that one with a smaller id has too.
+
+    Returns ``doc_id``, ``version`` (of the text), ``place`` (of the first window) and ``edges`` (the
+    number of windows from there on). A copy of a whole earlier document has ``edges`` null.
     """
-    texts = docs.where("doc_id is not null").select("doc_id", text_bytes().alias("text"))
+    texts = _texts(docs.where("doc_id is not null"))
     same = Window.partitionBy("key", "proof")
-    shared = texts.mapInArrow(_anchor_edges(window_words, anchor_words), _EDGES)
+    shared = texts.mapInArrow(_anchor_rows(window_words, anchor_words), _ANCHORS)
     shared = shared.withColumn("lowest", F.min("doc_id").over(same)).withColumn("highest", F.max("doc_id").over(same))
     shared = shared.where("settled or doc_id > lowest or (lowest < highest and place >= 0)")
     shared = written(shared.groupBy("doc_id").agg(F.collect_set("place").alias("places")), "shared")
-    copies = shared.where(F.array_contains("places", WHOLE)).select("doc_id", F.array(F.lit(WHOLE)).alias("places"))
-    stretches = shared.where(~F.array_contains("places", WHOLE))
-    edges = texts.join(stretches, "doc_id").select("doc_id", "text", "places")
-    edges = edges.mapInArrow(_window_edges(window_words, anchor_words), _EDGES)
-    later = edges.withColumn("lowest", F.min("doc_id").over(same)).where("settled or doc_id > lowest")
-    return later.groupBy("doc_id").agg(F.collect_set("place").alias("places")).unionByName(copies)
+    copies = shared.select("doc_id", F.explode(F.filter("places", lambda p: p < 0)).alias("version"))
+
+    rest = texts.join(shared, "doc_id").where(~F.array_contains("places", F.col("version")))
+    nodes = rest.select("doc_id", "text", "version", "places").mapInArrow(_node_rows(window_words, anchor_words), _NODES)
+    node = Window.partitionBy("node")
+    nodes = nodes.withColumn("branches", F.min("beside").over(node) != F.max("beside").over(node))
+    ends = written(nodes.where(f"branches or state <> {_INNER}").drop("branches", "beside"), "path_ends")
+
+    following = Window.partitionBy("doc_id", "version").orderBy("place")
+    paths = ends.where(f"state <= {_INNER}").select(
+        "doc_id", "version", "place", "state",
+        F.col("node").alias("head"),
+        F.lead("node").over(following).alias("tail"),
+        (F.lead("place").over(following) - F.col("place")).alias("edges"),
+        F.col("proof").bitwiseXOR(F.lead("proof").over(following)).alias("proof"),
+    )
+    paths = written(paths.where(f"state <> {_LAST}").drop("state"), "paths")
+    sources = paths.groupBy(*_PATH).agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last")).where("source < last")
+    later = paths.join(sources, _PATH).where("doc_id > source").select("doc_id", "version", "place", "edges")
+    settled = ends.where(f"state > {_INNER}").select("doc_id", "version", "place", F.col("state").alias("edges"))
+    whole = copies.select("doc_id", "version", F.lit(0).alias("place"), F.lit(None).cast("int").alias("edges"))
+    return later.unionByName(settled).unionByName(whole)
 
 
 def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, anchor_words: int = ANCHOR_WORDS) -> DataFrame:
@@ -152,30 +235,29 @@ def remove_repeats(docs: DataFrame, window_words: int = WINDOW_WORDS, anchor_wor
     space) for every row. Words are cut at ASCII white space and compared as they are. A word goes
     if any window over it also starts in a document with a smaller ``doc_id``; all windows are
     judged on the input. A null text has no words. Rows without a ``doc_id`` lose nothing and are
-    no one's source. Rows that repeat a ``doc_id`` must be copies of each other, and are treated
-    alike. Other columns are ignored.
+    no one's source. Rows that share a ``doc_id`` are no source for each other, whether or not
+    their texts are equal. Other columns are ignored.
     """
 
     @F.arrow_udf("struct<n_words:bigint,n_removed:bigint,kept:string>")
-    def rest(texts: pa.Array, places: pa.Array) -> pa.Array:
+    def rest(texts: pa.Array, places: pa.Array, edges: pa.Array) -> pa.Array:
         rows = []
-        for text, at in zip(texts, places):
+        for text, starts, lengths in zip(texts, places, edges):
             words = (text.as_py() or b"").split()
             gone = np.zeros(len(words) + 1, np.int64)
-            if at.is_valid:
-                starts = at.values.to_numpy()
-                if len(starts) and starts[0] == WHOLE:
-                    gone[0] = 1
-                else:
-                    np.add.at(gone, starts, 1)
-                    np.add.at(gone, starts + window_words, -1)
+            if starts.is_valid:
+                first = starts.values.to_numpy()
+                np.add.at(gone, first, 1)
+                np.add.at(gone, np.minimum(first + lengths.values.to_numpy() + window_words - 1, len(words)), -1)
             keep = np.cumsum(gone)[:-1] == 0
-            kept = b" ".join(w for w, k in zip(words, keep) if k) if at.is_valid else b" ".join(words)
+            kept = b" ".join(w for w, k in zip(words, keep) if k) if starts.is_valid else b" ".join(words)
             rows.append((len(words), len(words) - int(keep.sum()), kept.decode("utf-8", "replace")))
         n_words, n_removed, kept = zip(*rows) if rows else ((), (), ())
         columns = [pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())]
         return pa.StructArray.from_arrays(columns, ["n_words", "n_removed", "kept"])
 
-    found = written(repeated_windows(docs, window_words, anchor_words), "repeats")
-    texts = docs.select("doc_id", text_bytes().alias("text")).join(found, "doc_id", "left")
-    return texts.select("doc_id", rest("text", "places").alias("rest")).select("doc_id", "rest.*")
+    whole = F.lit(2**30)  # longer than any text
+    found = repeated_passages(docs, window_words, anchor_words).withColumn("passage", F.struct("place", F.coalesce("edges", whole).alias("edges")))
+    found = written(found.groupBy("doc_id", "version").agg(F.collect_list("passage").alias("found")), "repeats")
+    texts = _texts(docs).join(found, ["doc_id", "version"], "left")
+    return texts.select("doc_id", rest("text", "found.place", "found.edges").alias("rest")).select("doc_id", "rest.*")

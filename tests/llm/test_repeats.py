@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from mercato.llm.repeats import remove_repeats
+from mercato.llm.repeats import remove_repeats, repeated_passages
 
 DOCS = "doc_id long, text string, places string"
 
@@ -54,3 +54,22 @@ def test_odd_rows(spark):
     rows = [(4, text, ""), (4, text, ""), (None, text, ""), (9, text, "")]
     got = remove_repeats(spark.createDataFrame(rows, DOCS)).collect()
     assert sorted((r.doc_id or 0, r.n_removed) for r in got) == [(0, 0), (4, 0), (4, 0), (9, 20)]
+
+
+def test_rows_that_share_an_id_but_not_the_text(spark):
+    shared, other = (" ".join(f"{c}{i}" for i in range(20)) for c in "ab")
+    rows = [(1, f"{other} x", ""), (4, "short", ""), (4, f"{shared} {other}", ""), (4, f"y {shared}", ""), (9, f"z {shared}", "")]
+    got = remove_repeats(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed) for r in got) == [(1, 21, 0), (4, 1, 0), (4, 21, 0), (4, 40, 20), (9, 21, 20)]
+
+
+def test_paths_end_where_documents_part(spark):
+    a, b, c = (" ".join(f"{letter}{i}" for i in range(30)) for letter in "abc")
+    rows = [(1, f"{a} {b}", ""), (2, f"{b} {c}", ""), (3, f"{a} {b} {c}", "")]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 1)  # no two documents meet in a batch
+    try:
+        got = repeated_passages(spark.createDataFrame(rows, DOCS)).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    # Document 3 has three paths: windows of 1 alone, those of 1 and 2, and those of 2 alone.
+    assert sorted((r.doc_id, r.place, r.edges) for r in got) == [(2, 0, 18), (3, 0, 30), (3, 30, 18), (3, 48, 30)]
