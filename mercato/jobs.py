@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mercato.operators import quality
 from mercato.plans import (
-    cube, exploration, ingest, measures, operations, progress, publish, reports, saved_model, scope, wording,
+    cube, exploration, ingest, measures, operations, progress, publish, reports, risk, saved_model, scope, wording,
 )
 from mercato.plans.model import Model
 from mercato.plans.scope import Scope, ScopedModel
@@ -403,6 +403,10 @@ def standard_cities(spark: SparkSession, root: str) -> DataFrame:
     return wording.standard_cities(_model(spark, root))
 
 
+def late_delivery_risk(spark: SparkSession, root: str) -> DataFrame:
+    return risk.late_delivery_risk(_model(spark, root))
+
+
 # ---------------------------------------------------------------- loading and updating
 
 
