@@ -17,7 +17,8 @@ its first 12 words to its last 12. A passage that several documents share is a p
 Edges that meet in one batch of documents are settled there, and only the first document's go on. So
 a passage in every third document reaches the graph once per batch, not once per document, and
 its nodes are spread over all tasks. This moves no path's ends: where a document's edges
-stop being settled, it parts from the earlier one, and the node branches.
+stop being settled, it parts from the earlier one, and the node branches. A node that branches within
+a batch, such as the end of a common passage, sends two rows to be compared with other batches.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ WINDOW_WORDS = 13
 ANCHOR_WORDS = 6
 
 _ANCHORS = "key bigint, proof int, doc_id bigint, place int, settled boolean"
-_NODES = "node bigint, beside bigint, proof bigint, doc_id bigint, version int, place int, state int"
-_INNER, _FIRST, _LAST = 0, -1, -2  # states of a node in a run of edges; a positive state is a settled run's length
+_NODES = "node bigint, spread int, beside bigint, proof bigint, doc_id bigint, version int, place int, state int"
+_INNER, _FIRST, _LAST, _BRANCH = 0, -1, -2, -3  # states of a node in a run of edges; a positive state is a settled run's length
 _PATH = ["head", "tail", "edges", "proof"]
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 
@@ -168,12 +169,16 @@ def _settled(edges: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch
     sent[first_node[~settled]] = sent[first_node[~settled] + 1] = True
     state[first_node[starts & ~settled]] = _FIRST
     state[first_node[ends & ~settled] + 1] = _LAST
+    known = _known_branches(node, beside, sent)
+    state[known & (state == _INNER)] = _BRANCH
+    spread = np.where(known, (node_doc ^ place) % 2**30 + 1, 0).astype(np.int32)
     run = first_node[starts & settled]
     lengths = (np.flatnonzero(ends & settled) - np.flatnonzero(starts & settled) + 1).astype(np.int32)
     none = np.zeros(len(run), np.uint64)
     return _batch(
         _NODES,
         np.r_[node[sent], _own_keys(node_doc[run], place[run])],
+        np.r_[spread[sent], np.zeros(len(run), np.int32)],
         np.r_[beside[sent], none],
         np.r_[path_proof[sent], none],
         np.r_[node_doc[sent], node_doc[run]],
@@ -183,6 +188,19 @@ def _settled(edges: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch
     )
 
 
+def _known_branches(node: np.ndarray, beside: np.ndarray, sent: np.ndarray) -> np.ndarray:
+    """Rows of nodes that branch within the batch, without the two rows that show it to other batches."""
+    order = np.flatnonzero(sent)
+    order = order[np.lexsort((beside[order], node[order]))]
+    starts = np.flatnonzero(np.r_[True, node[order][1:] != node[order][:-1]])[: len(order)]
+    ends = np.r_[starts[1:], len(order)] - 1
+    branches = np.repeat(beside[order[starts]] != beside[order[ends]], ends - starts + 1)
+    branches[starts] = branches[ends] = False
+    known = np.zeros(len(node), bool)
+    known[order[branches]] = True
+    return known
+
+
 def _version() -> Column:
     """Tells apart rows that share a ``doc_id`` but not the text; always negative, unlike a place."""
     return F.hash("text").bitwiseOR(F.lit(-(2**31)))
@@ -208,9 +226,9 @@ def repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, anchor_
 
     rest = texts.join(shared, "doc_id").where(~F.array_contains("places", F.col("version")))
     nodes = rest.select("doc_id", "text", "version", "places").mapInArrow(_node_rows(window_words, anchor_words), _NODES)
-    node = Window.partitionBy("node")
+    node = Window.partitionBy("node", "spread")
     nodes = nodes.withColumn("branches", F.min("beside").over(node) != F.max("beside").over(node))
-    ends = written(nodes.where(f"branches or state <> {_INNER}").drop("branches", "beside"), "path_ends")
+    ends = written(nodes.where(f"branches or state <> {_INNER}").drop("branches", "beside", "spread"), "path_ends")
 
     following = Window.partitionBy("doc_id", "version").orderBy("place")
     paths = ends.where(f"state <= {_INNER}").select(
