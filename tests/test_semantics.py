@@ -6,8 +6,8 @@ import pytest
 
 from mercato.operators import quality
 from mercato.plans import measures, reports
-from mercato.plans.publish import DuplicateLookupKeyError, check_lookup_keys
 from mercato.plans.scope import Scope, ScopedModel, scoped_kpis
+from mercato.plans.saved_model import DuplicateLookupKeyError, check_lookup_keys
 
 from builders import customer, item, model, order, payment, product, review, sources
 
