@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+import math
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,9 +50,13 @@ def late_delivery_risk(m: Model, since: str = "2024-01-01") -> DataFrame:
 def _fitted(seen: DataFrame, scored: DataFrame) -> tuple[DataFrame, Column]:
     hasher = FeatureHasher(inputCols=NUMBERS + TEXTS, outputCol="features", numFeatures=1 << 12)
     regression = LogisticRegression(labelCol="late", weightCol="alike", regParam=0.003, maxIter=50)
-    scored = Pipeline(stages=[hasher, regression]).fit(seen).transform(scored)
+    fit = regression.fit(hasher.transform(seen))
+    # Only the weights go to the tasks. The fitted model also holds its summary and with it the session,
+    # which can't be sent to tasks once any query has observed its rows.
+    weights, intercept = fit.coefficients.toArray(), fit.intercept
+    chance = F.udf(lambda features: (1 + math.tanh(float(features.dot(weights) + intercept) / 2)) / 2, "double")
     # Rounded, as the order in which tasks end moves the last digits of the fit.
-    return scored, F.round(vector_to_array("probability")[1], 6)
+    return hasher.transform(scored), F.round(chance("features"), 6)
 
 
 def _sellers_of_orders(m: Model, past: DataFrame) -> DataFrame:

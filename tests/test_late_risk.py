@@ -6,6 +6,7 @@ import math
 
 import pytest
 from builders import customer, item, model, order
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from mercato import jobs
@@ -50,3 +51,12 @@ def test_orders_of_which_nothing_is_known(spark):
     m = model(spark, order_records=new + past, order_items=[item("n1", 1), item("p1", 1)], order_customers=[customer("c_p1", "b")])
     got = {r.order_id: r.late_probability for r in late_delivery_risk(m).collect()}
     assert set(got) == {"n1", "n2"} and all(0 <= p <= 1 for p in got.values())
+
+
+def test_rows_observed_earlier_in_the_session(spark):
+    rows = Observation()
+    spark.range(3).observe(rows, F.count(F.lit(1)).alias("n")).collect()
+    assert rows.get == {"n": 3}
+    orders = [order(f"p{i}", bought="2023-05-01 00:00:00", delivered=f"2023-05-1{i} 00:00:00", estimate="2023-05-15 00:00:00") for i in range(9)]
+    got = late_delivery_risk(model(spark, order_records=[*orders, order("n1", bought="2024-01-01 00:00:00")])).collect()
+    assert [r.order_id for r in got] == ["n1"] and 0 < got[0].late_probability < 1
