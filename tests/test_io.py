@@ -161,3 +161,12 @@ def test_written_orders_are_partitioned_by_month_and_load_back(spark, odd):
     assert loaded.exceptAll(fresh).count() == 0 and fresh.exceptAll(loaded).count() == 0
     pruned = loaded.where(F.col("purchase_month") == "2023-01")
     assert "PartitionFilters: [isnotnull(purchase_month" in pruned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_are_not_moved_again_to_be_written_by_value(spark):
+    path = tempfile.mkdtemp(prefix="by-value-") + "/table"
+    rows = spark.range(0, 300, 1, 3).selectExpr("id", "id % 2 as half")
+    assert sinks.write_parquet(rows, path, ["half"]) == 300
+    files = glob.glob(f"{path}/half=*/*.parquet")
+    spans = [spark.read.parquet(f).selectExpr("min(id) div 100", "max(id) div 100").first() for f in files]
+    assert sorted(map(tuple, spans)) == [(i, i) for i in range(3) for _ in range(2)]
