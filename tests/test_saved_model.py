@@ -204,3 +204,10 @@ def test_unreadable_values_are_kept_with_their_records(spark):
     assert [r.price for r in typed["order_items"].orderBy("order_item_id").collect()] == [None, money(5)]
     assert typed["order_items"].columns == RAW_SCHEMAS["order_items"].names
     assert typed["order_reviews"].where("review_id = 'r1'").first().review_comment_message == "two\nlines"
+
+
+def test_a_value_that_moves_to_an_empty_column_is_a_change(spark):
+    schema = "k int, a string, b string"
+    before = spark.createDataFrame([(1, "x", None), (2, None, None), (3, "x", "y"), (4, "x", "y")], schema)
+    after = spark.createDataFrame([(1, None, "x"), (2, None, None), (3, "x", "y"), (5, "x", "y")], schema)
+    assert saved_model._changed(before, after, ["k"]) == 1
