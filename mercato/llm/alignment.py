@@ -1,11 +1,9 @@
 """Which tokens of two tokenizers stand for the same text.
 
-Both tokenizers encode a document in full. Where a token of each ends at the same byte, and the
-next token of each begins with a space, the document is cut into windows: about a word each. Few
-windows are new, so the tokens of a window are aligned once and remembered by their ids.
-
-Encoding remembers too. Neither vocabulary has tokens that hold a space or a line end after other
-text, which ``TokenizerPair`` checks, so a text's ids are those of its parts between such places.
+Neither vocabulary has tokens that hold a space or a line end after other text, which
+``TokenizerPair`` checks, so a text's ids are those of its parts between such places: about a word
+each. Tokens of both end where a part ends, so no group of tokens reaches beyond it. Few parts are
+new, so each is encoded and aligned once and remembered.
 """
 
 from __future__ import annotations
@@ -29,8 +27,7 @@ from tokenizers import Tokenizer
 from mercato.llm.staging import written
 from mercato.llm.token_counts import byte_pieces
 
-PARTS = 400_000  # parts that a worker remembers, about 130 MB
-WINDOWS = 100_000  # windows that a worker remembers, about 40 MB
+PARTS = 400_000  # parts that a worker remembers, about 150 MB
 TOGETHER = 200  # documents aligned at once
 PAIRS = 4_000_000  # pairs of ids that tasks hold at once, about 70 MB
 
@@ -70,11 +67,10 @@ class TokenizerPair:
         if any(_INSIDE.search(piece) for piece in self.b_bytes):
             raise ValueError("a piece of the model goes on after a space or a line end")
         self.a_length, self.b_length = (np.array(list(map(len, x))) for x in (self.a_bytes, self.b_bytes))
-        self.a_spaced, self.b_spaced = (np.array([t.startswith(b" ") for t in x]) for x in (self.a_bytes, self.b_bytes))
         self.link = "I" if len(self.a_bytes) * len(self.b_bytes) < 1 << 32 else "Q"
         self.before = self.b.encode(".")
-        self.parts: dict[str, tuple[bytes, bytes] | None] = {}
-        self.windows: dict[tuple[bytes, bytes], tuple[str, bytes]] = {}
+        # Tokens of ``a`` plus 2^32 times those of ``b``, the groups as text, and the links; None if a tokenizer changes the part.
+        self.parts: dict[str, tuple[int, str, bytes] | None] = {}
         ids = range(max(len(self.a_bytes), len(self.b_bytes)))
         self.names = np.array([[f"{i}{mark}" for mark in ",|;"] for i in ids], object)
 
@@ -82,61 +78,42 @@ class TokenizerPair:
         piece = self.b.id_to_piece(i)
         return bytes([int(piece[3:-1], 16)]) if self.b.is_byte(i) else piece.replace("▁", " ").encode()
 
-    def encode(self, texts: list[str | None]) -> list[tuple[bytes, bytes]]:
-        """Both tokenizers' ids of ``" " + text``; none if those of one stand for other text."""
+    def align(self, texts: list[str | None]) -> list[tuple[int, int, str, bytes]]:
+        """For each text the number of ids of both tokenizers, the groups as text and the links."""
         cut = [_PART.findall(" " + text) if text else [] for text in texts]
         if len(self.parts) >= PARTS:
             self.parts.clear()
         self._learn(list(set().union(*cut) - self.parts.keys()))
-        ids = []
+        out = []
         for parts in cut:
             known = list(map(self.parts.__getitem__, parts))
-            ids.append((b"", b"") if None in known else (b"".join([k[0] for k in known]), b"".join([k[1] for k in known])))
-        return ids
+            if None in known:
+                known = []
+            n_b, n_a = divmod(sum([k[0] for k in known]), 1 << 32)
+            out.append((n_a, n_b, "".join([k[1] for k in known])[:-1], b"".join([k[2] for k in known])))
+        return out
 
     def _learn(self, parts: list[str]) -> None:
+        """Encode and remember parts that are not known yet."""
         a_ids = [e.ids for e in self.a.encode_batch_fast(parts, add_special_tokens=False)]
         b_ids = [ids[len(self.before) :] for ids in self.b.encode(["." + part for part in parts], num_threads=1)]
-        known = zip([array("I", a).tobytes() for a in a_ids], [array("I", b).tobytes() for b in b_ids])
-        self.parts.update(zip(parts, known))
         a_text, b_text = self.a_bytes.__getitem__, self.b_bytes.__getitem__
         a_whole, b_whole = (b"".join(map(text, chain.from_iterable(ids))) for text, ids in ((a_text, a_ids), (b_text, b_ids)))
+        encoded = list(zip(parts, a_ids, b_ids))
         if not a_whole == b_whole == "".join(parts).encode():
-            for part, a, b in zip(parts, a_ids, b_ids):
-                if not b"".join(map(a_text, a)) == b"".join(map(b_text, b)) == part.encode():
-                    self.parts[part] = None
-
-    def align(self, texts: list[str | None]) -> list[tuple[int, int, str, bytes]]:
-        """For each text the number of ids of both tokenizers, the groups as text and the links."""
-        ids = self.encode(texts)
-        a_raw, b_raw = (b"".join(side) for side in zip(*ids))
-        a, b = np.frombuffer(a_raw, "<u4"), np.frombuffer(b_raw, "<u4")
-        a_starts, b_starts = np.cumsum(self.a_length[a]) - self.a_length[a], np.cumsum(self.b_length[b]) - self.b_length[b]
-        anchors = np.intersect1d(a_starts[self.a_spaced[a]], b_starts[self.b_spaced[b]], assume_unique=True)
-        a_at = [*(4 * np.searchsorted(a_starts, anchors)).tolist(), len(a_raw)]
-        b_at = [*(4 * np.searchsorted(b_starts, anchors)).tolist(), len(b_raw)]
-        windows = [(a_raw[i:j], b_raw[k:m]) for i, j, k, m in zip(a_at, a_at[1:], b_at, b_at[1:])]
-        if len(self.windows) >= WINDOWS:
-            self.windows.clear()
-        self._align_new(list(set(windows) - self.windows.keys()))
-        aligned = list(map(self.windows.__getitem__, windows))
-        past = np.searchsorted(a_at, np.cumsum([len(x) for x, _ in ids])).tolist()  # each text starts with an anchor
-        out = []
-        for (x, y), first, end in zip(ids, [0, *past], past):
-            own = aligned[first:end]
-            out.append((len(x) // 4, len(y) // 4, "".join([w[0] for w in own])[:-1], b"".join([w[1] for w in own])))
-        return out
-
-    def _align_new(self, windows: list[tuple[bytes, bytes]]) -> None:
-        """Remember the groups of each window, as text, and its links."""
-        if not windows:
-            return
-        a, b = (np.frombuffer(b"".join(side), "<u4") for side in zip(*windows))
+            self.parts.update(dict.fromkeys(parts))
+            encoded = [(part, a, b) for part, a, b in encoded if b"".join(map(a_text, a)) == b"".join(map(b_text, b)) == part.encode()]
+        if encoded:
+            self._align_new(*zip(*encoded))
+
+    def _align_new(self, parts: tuple[str, ...], a_ids: tuple[list[int], ...], b_ids: tuple[list[int], ...]) -> None:
+        """Remember the groups of each part, as text, and its links."""
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (a_ids, b_ids))
         a_ends, b_ends = np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b])
         # Between two neighbouring ends, one token of each side covers the text.
         ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
         ends = ends[np.append(ends[1:] != ends[:-1], True)]
-        links = a[np.searchsorted(a_ends, ends)].astype(self.link) * len(self.b_bytes) + b[np.searchsorted(b_ends, ends)]
+        links = a[np.searchsorted(a_ends, ends)].astype(self.link) * len(self.b_bytes) + b[np.searchsorted(b_ends, ends)].astype(self.link)
         links = links.astype(self.link).tobytes()
         shared = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
@@ -145,13 +122,14 @@ class TokenizerPair:
         names[np.arange(len(a)) + b_before[a_group]] = self.names[a, np.where(a_ends == shared[a_group], 1, 0)]
         names[np.arange(len(b)) + a_before[b_group]] = self.names[b, np.where(b_ends == shared[b_group], 2, 0)]
         text = "".join(names.tolist())
-        past = a_ends[np.cumsum([len(x) // 4 for x, _ in windows]) - 1]
+        past = a_ends[np.cumsum(list(map(len, a_ids))) - 1]
         link_past = (np.searchsorted(ends, past, "right") * array(self.link).itemsize).tolist()
         lengths = np.append(0, np.cumsum(np.fromiter(map(len, names), np.int64, len(names))))
         group = np.searchsorted(shared, past)
         text_past = lengths[a_before[group] + b_before[group + 1]].tolist()
-        for window, t, u, i, j in zip(windows, [0, *text_past], text_past, [0, *link_past], link_past):
-            self.windows[window] = text[t:u], links[i:j]
+        tokens = [len(x) + (len(y) << 32) for x, y in zip(a_ids, b_ids)]
+        for part, n, t, u, i, j in zip(parts, tokens, [0, *text_past], text_past, [0, *link_past], link_past):
+            self.parts[part] = n, text[t:u], links[i:j]
 
 
 def align_tokens(docs: DataFrame, pair: Broadcast) -> DataFrame:

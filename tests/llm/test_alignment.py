@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pickle
 import random
 from collections import Counter
 
@@ -67,3 +68,12 @@ def test_long_and_missing_texts(spark, pair):
     assert with_pair_counts(align_tokens(spark.createDataFrame([], DOCS), pair), pair).count() == 0
     row = align_tokens(spark.createDataFrame([(None, "long text " * 50_000, "", "")], DOCS), pair).first()
     assert row.doc_id is None and row.n_a == row.n_groups == 100_001 and row.n_b == 100_001
+
+
+def test_known_parts_are_not_aligned_again(pair, monkeypatch):
+    tokenizers = pickle.loads(pickle.dumps(pair.value))
+    tokenizers.align(["Thinking naïve", "x\ndon't"])
+    new = "naïve\ndon't naïve\ndon't"
+    expected = pair.value.align([new])
+    monkeypatch.setattr(tokenizers, "_align_new", None)
+    assert tokenizers.align([new]) == expected and expected[0][0] > 3
