@@ -19,7 +19,6 @@ from mercato.llm.simhash import keep_one_of_each_group
 from mercato.llm.staging import written
 from mercato.llm.token_files import token_ids
 from mercato.session import output_dir
-from mercato.sources.sinks import write_parquet
 
 
 def identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +43,7 @@ def decontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write the training sequences to ``<output>/training_sequences``; returns every document's places in them."""
-    places, sequences = training_sequences(token_ids(docs, word_encoder(), END_ID))
-    write_parquet(sequences, f"{output_dir(spark)}/training_sequences")
+    places, _ = training_sequences(token_ids(docs, word_encoder(), END_ID), path=f"{output_dir(spark)}/training_sequences")
     return places
 
 

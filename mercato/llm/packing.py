@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.staging import written
+from mercato.sources.sinks import write_parquet
 
 SEQUENCE_LENGTHS = (512, 1024, 2048, 4096, 8192)
 ATTENTION_SPAN = 16_384  # a sequence of this length costs twice as much per token as a very short one
 GROUP_PIECES = 500_000  # pieces packed together in one task's memory
+GROUP_TOKENS = 1 << 23  # tokens packed together in one task's memory, where their ids are moved too: 32 MB
 
 _PACKED = "doc_id bigint, first bigint, n_tokens bigint, sequence_id bigint, position bigint, sequence_length bigint"
 _NAMES = [column.split()[0] for column in _PACKED.split(", ")]
@@ -74,11 +76,16 @@ def best_fit(pieces: Sequence[int], lengths: Sequence[int]) -> tuple[list[int],
     return sequence_of, position, [lengths[bisect_left(lengths, n)] for n in used]
 
 
+def _longest_first(piece: tuple) -> tuple:
+    doc_id, first, size, *_ = piece
+    return -size, doc_id is None, doc_id or 0, first
+
+
 def _pack_groups(lengths: Sequence[int]):
     longest = max(lengths)
 
     def packed(rows: list[tuple[int | None, int, int]], base: int) -> tuple[pa.RecordBatch, int]:
-        rows.sort(key=lambda r: (-r[2], r[0] is None, r[0] or 0, r[1]))
+        rows.sort(key=_longest_first)
         doc_ids, firsts, sizes = zip(*rows)
         sequence, position, final = best_fit(sizes, lengths)
         columns = [doc_ids, firsts, sizes, [base + s for s in sequence], position, [final[s] for s in sequence]]
@@ -118,24 +125,64 @@ def pack_sequences(sizes: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS)
     return groups.mapInArrow(_pack_groups(tuple(lengths)), _PACKED)
 
 
-def training_sequences(encoded: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS) -> tuple[DataFrame, DataFrame]:
+def _fill_sequences(lengths: Sequence[int], group_tokens: int):
+    longest = max(lengths)
+
+    def filled(pieces: list[tuple[int | None, int, int, np.ndarray]], base: int) -> pa.RecordBatch:
+        pieces.sort(key=_longest_first)
+        sequence, position, final = best_fit([p[2] for p in pieces], lengths)
+        doc_ids, firsts, sizes, ids = zip(*[pieces[i] for i in np.lexsort((position, sequence))])
+        ends = np.append(0, np.cumsum(np.bincount(sequence)))
+        places = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(c, pa.int64())) for c in (doc_ids, firsts, sizes)]
+        ids_ends = np.append(0, np.cumsum(sizes))[ends]
+        ids = pa.ListArray.from_arrays(pa.array(ids_ends, pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
+        columns = [pa.array(np.arange(base, base + len(final))), pa.array(final, pa.int64()), *places, ids]
+        return pa.RecordBatch.from_arrays(columns, ["sequence_id", "sequence_length", "doc_ids", "firsts", "sizes", "ids"])
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        base = TaskContext.get().partitionId() << 40  # sequence ids of different tasks differ
+        pieces: list[tuple[int | None, int, int, np.ndarray]] = []
+        waiting = 0
+        for batch in batches:
+            for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1)):
+                ids = ids.values.to_numpy()
+                for first in range(0, len(ids), longest):
+                    pieces.append((doc_id, first, min(longest, len(ids) - first), ids[first : first + longest]))
+                waiting += len(ids)
+                if waiting >= group_tokens:
+                    out = filled(pieces, base)
+                    pieces, waiting, base = [], 0, base + len(out)
+                    for i in range(0, len(out), 256):
+                        yield out.slice(i, 256)
+        if pieces:
+            yield filled(pieces, base)
+
+    return fill
+
+
+def training_sequences(
+    encoded: DataFrame, lengths: Sequence[int] = SEQUENCE_LENGTHS, path: str | None = None, group_tokens: int = GROUP_TOKENS
+) -> tuple[DataFrame, DataFrame]:
     """Pack token ids: the places of all pieces, as ``pack_sequences`` gives them, and the sequences themselves.
 
     ``encoded`` has ``doc_id`` and ``ids``. A sequence has ``sequence_id``, ``sequence_length``, and in the
-    order of their places ``doc_ids``, ``sizes`` (ids of each piece) and ``ids``, no more than its length.
-    Rows that repeat a ``doc_id``, or have none, are packed each on its own.
+    order of their places ``doc_ids``, ``firsts`` (each piece's place in its document), ``sizes`` (ids of
+    each piece) and ``ids``, no more than its length. The sequences are written to ``path``, replacing what
+    is there, or else to the shared folder. Documents are packed where they lie, about ``group_tokens`` ids
+    at a time, so ids don't move between tasks. Rows that repeat a ``doc_id``, or have none, are packed
+    each on its own.
     """
-    rows = written(encoded.select(F.monotonically_increasing_id().alias("row"), "doc_id", "ids"), "ids")
-    pieces = pack_sequences(rows.select(F.col("row").alias("doc_id"), F.size("ids").alias("n_tokens")), lengths)
-    pieces = written(pieces.withColumnRenamed("doc_id", "row"), "pieces")
-    places = rows.select("row", "doc_id").join(pieces, "row").select(*_NAMES)
-    part = F.slice("ids", (F.col("first") + 1).cast("int"), F.col("n_tokens").cast("int"))
-    parts = rows.join(pieces, "row").select("sequence_id", "sequence_length", F.struct("position", "doc_id", "n_tokens", part.alias("ids")).alias("part"))
-    sequences = parts.groupBy("sequence_id", "sequence_length").agg(F.array_sort(F.collect_list("part")).alias("parts"))
-    return places, sequences.select(
-        "sequence_id",
-        "sequence_length",
-        F.col("parts.doc_id").alias("doc_ids"),
-        F.col("parts.n_tokens").alias("sizes"),
-        F.flatten("parts.ids").alias("ids"),
-    )
+    if not lengths or min(lengths) < 1:
+        raise ValueError("lengths must be positive")
+    rows = written(encoded.select("doc_id", "ids"), "ids").where(F.size("ids") > 0)
+    schema = "sequence_id bigint, sequence_length bigint, doc_ids array<bigint>, firsts array<bigint>, sizes array<bigint>, ids array<int>"
+    sequences = rows.selectExpr("cast(doc_id as bigint) as doc_id", "ids").mapInArrow(_fill_sequences(tuple(lengths), group_tokens), schema)
+    if path:
+        write_parquet(sequences, path)
+        sequences = encoded.sparkSession.read.schema(schema).parquet(path)
+    else:
+        sequences = written(sequences, "sequences")
+    before = F.transform("sizes", lambda _, i: F.aggregate(F.slice("sizes", 1, i), F.lit(0).cast("bigint"), lambda a, n: a + n))
+    pieces = F.arrays_zip(F.col("doc_ids").alias("doc_id"), F.col("firsts").alias("first"), F.col("sizes").alias("n_tokens"), before.alias("position"))
+    places = sequences.select("sequence_id", "sequence_length", F.inline(pieces))
+    return places.select(*_NAMES), sequences

@@ -79,3 +79,17 @@ def test_sequences_hold_every_document_once(spark):
             found[doc_id] += s.ids[at : at + size]
             at += size
     assert {d: sorted(i for ids in rows for i in ids) for d, rows in expected.items()} == {d: sorted(ids) for d, ids in found.items()}
+
+
+def test_ids_stay_in_their_task(spark, tmp_path):
+    docs = [(i, [i] * (i % 150)) for i in range(600)] + [(None, [7] * 5), (3, [3] * 3), (900, None)]
+    frame = spark.createDataFrame(docs, "doc_id long, ids array<int>").repartition(3)
+    places, sequences = training_sequences(frame, [64, 128], str(tmp_path / "sequences"), group_tokens=5_000)
+    by_sequence, by_doc = check_sequences(places.collect(), [64, 128])
+    rows = sequences.collect()
+    assert len(rows) == len(by_sequence) and {r.sequence_id for r in rows} == set(by_sequence)
+    for r in rows:
+        assert r.ids == [d or 7 for d, n in zip(r.doc_ids, r.sizes) for _ in range(n)]
+        assert [n for _, n, _ in sorted(by_sequence[r.sequence_id])] == r.sizes
+    assert {d: sum(n for _, n in pieces) for d, pieces in by_doc.items()} == {i: i % 150 for i in range(600) if i % 150} | {None: 5, 3: 6}
+    assert sum(r.sequence_length for r in rows) < 1.1 * sum(len(ids or []) for _, ids in docs)
