@@ -33,6 +33,7 @@ TOP = 2000
 TRIE_PHRASES = 500_000  # phrases in one trie, about 50 MB
 FILTER_BITS = 27
 STRETCH = 1 << 18  # words that a task handles at once
+ROW = 128  # words in a stored row, or a few more; Spark hands a task 10,000 rows at once
 DISTINCT_WORDS = 200_000  # words that a task counts before it passes them on
 
 _BREAK = b"."  # stands between pieces; texts are cut there, so it is never a word
@@ -60,13 +61,16 @@ def _symbols(words: list[bytes], lang: str) -> np.ndarray:
 
 
 def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts' symbols in short rows that end with a break, so none cuts a phrase."""
     for batch in batches:
         for first in range(0, len(batch), 1000):
             part = batch.slice(first, 1000)
             rows = zip(part.column(0).to_pylist(), part.column(1))
-            texts = [np.append(_symbols(pieces_of(text.as_py()), lang), np.uint64(0)).view(np.int64) for lang, text in rows]
-            ends = pa.array(np.cumsum([0, *map(len, texts)]), pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(np.concatenate(texts)))], ["symbols"])
+            symbols = np.concatenate([np.append(_symbols(pieces_of(text.as_py()), lang), np.uint64(0)) for lang, text in rows])
+            ends = np.flatnonzero(symbols == 0) + 1
+            ends = ends[np.append(ends[1:] // ROW != ends[:-1] // ROW, True)]
+            ends = pa.array(np.append(0, ends), pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(ends, pa.array(symbols.view(np.int64)))], ["symbols"])
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

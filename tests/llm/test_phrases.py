@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mercato.llm.double_array import DoubleArray
-from mercato.llm.phrases import collocations
+from mercato.llm.phrases import ROW, _encoded, _symbols, collocations, pieces_of
 
 DOCS = "doc_id long, lang string, text string, phrase string, n string"
 
@@ -78,3 +79,11 @@ def test_double_array_counts_every_phrase():
     trie = DoubleArray(phrases)
     assert len(set(trie.state.tolist())) == len(phrases)
     assert trie.count(text)[trie.state].tolist() == list(counts.values())
+
+
+def test_stored_rows_are_short_and_cut_no_piece():
+    text = b"one two three, four five. " * 5_000
+    rows = [r for b in _encoded(iter([pa.RecordBatch.from_arrays([pa.array(["en", "en"]), pa.array([text, b""])], ["lang", "text"])])) for r in b.column(0)]
+    symbols = [r.values.to_numpy().view(np.uint64) for r in rows]
+    assert max(map(len, symbols)) <= ROW + 4 and all(s[-1] == 0 for s in symbols)
+    assert np.concatenate(symbols).tolist() == [*_symbols(pieces_of(text), "en").tolist(), 0, 0]
