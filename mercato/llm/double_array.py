@@ -18,15 +18,14 @@ class DoubleArray:
     """
 
     def __init__(self, phrases: np.ndarray):
-        self.phrases = phrases
         self.depth = phrases.shape[1]
         self.symbols = np.unique(phrases[phrases > 0])
         codes = np.where(phrases > 0, np.searchsorted(self.symbols, phrases) + 1, 0)
         lengths = (phrases > 0).sum(axis=1)
         width = len(self.symbols) + 1
         # A first symbol's state is its code.
-        self.base = np.zeros(2 * width + 2 * len(phrases), np.int64)
-        self.check = np.zeros(len(self.base), np.int64)
+        self.base = np.zeros(2 * width + 2 * len(phrases), np.int32)
+        self.check = np.zeros(len(self.base), np.int32)
         self.check[:width] = -1
         self._free_from = width
         self.state = np.zeros(len(phrases), np.int64)  # of each phrase
@@ -39,7 +38,9 @@ class DoubleArray:
             longer = np.flatnonzero(lengths > length)
             wanted = parents[longer] * width + codes[longer, length - 1]
             parents[longer] = self.state[here[order[np.searchsorted(known[order], wanted)]]]
-        self.check = np.concatenate([self.check, np.zeros(width, np.int64)])  # any state may look this far
+        used = np.flatnonzero(self.check)[-1] + 1
+        self.base = self.base[:used].copy()
+        self.check = np.concatenate([self.check[:used], np.zeros(width, np.int32)])  # any state may look this far
 
     def _place(self, parents: np.ndarray, codes: np.ndarray) -> np.ndarray:
         """Find room for all children; parents with many come first, as they fit in fewer places."""
@@ -80,21 +81,32 @@ class DoubleArray:
 
     def _grow(self, more: int) -> None:
         more = max(more, len(self.check) // 2)
-        self.base = np.concatenate([self.base, np.zeros(more, np.int64)])
-        self.check = np.concatenate([self.check, np.zeros(more, np.int64)])
+        self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
+        self.check = np.concatenate([self.check, np.zeros(more, np.int32)])
 
-    def count(self, text: np.ndarray) -> np.ndarray:
-        """How often each state is reached from all places of ``text``, which ends with a zero."""
+    def count(self, text: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
+        """How often each state is reached from all places of ``text``, which ends with a zero; added to ``counts`` if given."""
+        counts = np.zeros(len(self.base), np.int64) if counts is None else counts
         at = np.searchsorted(self.symbols, text)
         at[at == len(self.symbols)] = 0
         codes = np.where(self.symbols[at] == text, at + 1, 0) if len(self.symbols) else at
         place = np.flatnonzero(codes)
         state = codes[place]
-        counts = np.zeros(len(self.base), np.int64)
         for step in range(1, self.depth):
             code = codes[place + step]
             next_state = self.base[state] + code
             alive = (code > 0) & (self.check[next_state] == state)
             place, state = place[alive], next_state[alive]
-            counts += np.bincount(state, minlength=len(counts))
+            np.add.at(counts, state, 1)
         return counts
+
+    def spelled(self, state: np.ndarray) -> np.ndarray:
+        """The phrase of each state, found on the way back to its first symbol; zeros stand before shorter ones."""
+        symbols = np.append(np.uint64(0), self.symbols)
+        phrases = np.zeros((len(state), self.depth), np.uint64)
+        for place in reversed(range(self.depth)):
+            parent = self.check[state]
+            first = parent < 0
+            phrases[:, place] = symbols[np.where(first, state, state - self.base[parent])]
+            state = np.where(first, 0, parent)
+        return phrases

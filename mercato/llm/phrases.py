@@ -30,7 +30,7 @@ from mercato.llm.staging import text_bytes, written
 LONGEST = 4
 MIN_COUNT = 30
 TOP = 2000
-TRIE_PHRASES = 500_000  # phrases in one trie, about 50 MB
+TRIE_PHRASES = 500_000  # phrases in one trie, about 30 MB
 FILTER_BITS = 27
 STRETCH = 1 << 18  # words that a task handles at once
 ROW = 128  # words in a stored row, or a few more; Spark hands a task 10,000 rows at once
@@ -173,7 +173,7 @@ def _trie_counts(trie: Broadcast) -> Callable:
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(trie.value.base), np.int64)
         for symbols in _stretches(batches):
-            total += trie.value.count(symbols)
+            trie.value.count(symbols, total)
         state = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(state), pa.array(total[state])], ["state", "n"])
 
@@ -182,10 +182,8 @@ def _trie_counts(trie: Broadcast) -> Callable:
 
 def _phrase_of_state(trie: Broadcast) -> Callable:
     def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = np.argsort(trie.value.state)
         for batch in batches:
-            row = order[np.searchsorted(trie.value.state[order], batch.column(0).to_numpy())]
-            words = trie.value.phrases[row]
+            words = trie.value.spelled(batch.column(0).to_numpy())
             parts = pa.array([w[w != 0].view(np.int64) for w in words], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([parts, batch.column(1)], ["phrase", "n"])
 

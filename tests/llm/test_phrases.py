@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import random
 import re
 from collections import Counter
@@ -79,6 +80,14 @@ def test_double_array_counts_every_phrase():
     trie = DoubleArray(phrases)
     assert len(set(trie.state.tolist())) == len(phrases)
     assert trie.count(text)[trie.state].tolist() == list(counts.values())
+    assert [tuple(w for w in phrase if w) for phrase in trie.spelled(trie.state).tolist()] == [tuple(w for w in p if w) for p in counts]
+
+
+def test_a_trie_takes_little_memory_in_tasks():
+    rng = np.random.default_rng(7)
+    pairs = np.unique(rng.integers(1, 2_000, (50_000, 2)), axis=0).astype(np.uint64)
+    phrases = np.pad(pairs, ((0, 0), (0, 2)))
+    assert len(pickle.dumps(DoubleArray(phrases))) < 48 * len(phrases)
 
 
 def test_stored_rows_are_short_and_cut_no_piece():
