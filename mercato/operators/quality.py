@@ -21,10 +21,13 @@ from mercato.sources.schemas import PROFILED_TIMESTAMPS, RAW_TABLES
 
 
 def surplus_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row, ``surplus``: rows minus distinct values of ``keys`` (all columns by default), NULLs equal."""
-    cols = list(keys) if keys else df.columns
+    """One row, ``surplus``: rows minus distinct values of ``keys`` (all columns by default), NULLs equal.
+
+    Rows and keys are told apart by 128-bit digests, so their texts are not moved.
+    """
+    values = df.select(C.digest(*keys or df.columns).alias("__row")).select("__row.*")
     return (
-        df.groupBy(*cols)
+        values.groupBy(*values.columns)
         .agg(F.count(F.lit(1)).alias("__n"))
         .agg(F.coalesce(F.sum(F.col("__n") - 1), F.lit(0)).cast("bigint").alias("surplus"))
     )
@@ -33,22 +36,17 @@ def surplus_rows(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
 def profile_table(name: str, df: DataFrame, timestamps: Sequence[str] = ()) -> DataFrame:
     """One audit row for one table: rows, columns, duplicate rows, missing cells and their spread.
 
-    The table is read once: rows collapse to distinct rows with their multiplicity
-    (map-side combined, so copies cost little), and every figure is a sum or a
-    min/max over those distinct rows.
+    Every figure but the duplicates is a sum or a min/max, of which each task passes on one row.
     """
     cols = df.columns
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
-    n = F.col("__n")
     stamp_aggs = []
     for i, c in enumerate(timestamps):
         stamp_aggs += [F.min(c).alias(f"__min_{i}"), F.max(c).alias(f"__max_{i}")]
-    stats = distinct.agg(
-        F.coalesce(F.sum(n), F.lit(0)).alias("row_count"),
-        F.coalesce(F.sum(n - 1), F.lit(0)).alias("surplus"),
-        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), n)), F.lit(0)).alias(f"__null_{i}") for i, c in enumerate(cols)],
+    stats = df.agg(
+        F.count(F.lit(1)).alias("row_count"),
+        *[F.count_if(F.col(c).isNull()).alias(f"__null_{i}") for i, c in enumerate(cols)],
         *stamp_aggs,
-    )
+    ).crossJoin(surplus_rows(df))
     nulls = [F.col(f"__null_{i}") for i in range(len(cols))]
     missing_by_column = F.concat_ws(
         "; ",
@@ -116,9 +114,10 @@ def _count_anti(child: DataFrame, column: str, parent: DataFrame, parent_column:
     """Rows of ``child`` whose ``column`` matches no ``parent_column`` value (NULL included), counted.
 
     Rows collapse to one per key before they are joined, so a hot key costs no more than another.
+    Digests take the place of keys, which are longer.
     """
-    rows_per_key = child.groupBy(column).agg(F.count(F.lit(1)).alias("__n"))
-    unmatched = orphans(rows_per_key, parent, column, parent_column)
+    keys, parent_keys = (t.select(F.when(F.col(c).isNotNull(), C.digest(c)).alias("__key")) for t, c in ((child, column), (parent, parent_column)))
+    unmatched = orphans(keys.groupBy("__key").agg(F.count(F.lit(1)).alias("__n")), parent_keys, "__key")
     return unmatched.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("count"))
 
 

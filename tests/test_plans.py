@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from mercato import jobs
+from mercato.operators import quality
 
 
 def plan_text(df) -> str:
@@ -36,3 +37,11 @@ def test_cartesian_products_only_between_one_row_aggregates(spark, sf001):
     for name in ("headline_summary", "dashboard_metrics", "measure_summary", "scoped_kpis"):
         text = plan_text(getattr(jobs, name)(spark, sf001))
         assert "CartesianProduct" not in text
+
+
+def test_duplicate_rows_are_counted_without_moving_their_texts(spark):
+    reviews = spark.createDataFrame([("r1", "text"), ("r1", "text"), ("r1", None)], "review_id string, review_comment_message string")
+    audit = quality.profile_table("order_reviews", reviews)
+    exchanges = [line for line in audit._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange hashpartitioning" in line]
+    assert exchanges and not any("review_comment_message" in line for line in exchanges)
+    assert audit.first().duplicate_full_rows == 1
