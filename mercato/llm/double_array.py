@@ -12,7 +12,7 @@ TESTED = 1 << 19  # slots looked at together when children need room
 
 
 class DoubleArray:
-    """Phrases of up to ``depth`` symbols; every phrase's longer prefixes (2 symbols or more) are phrases too.
+    """Phrases of two to ``depth`` symbols and all that they begin with.
 
     ``phrases`` has one row per phrase, padded with zeros; no symbol is zero.
     """
@@ -28,16 +28,11 @@ class DoubleArray:
         self.check = np.zeros(len(self.base), np.int32)
         self.check[:width] = -1
         self._free_from = width
-        self.state = np.zeros(len(phrases), np.int64)  # of each phrase
-        parents = codes[:, 0].astype(np.int64)
+        self.state = codes[:, 0].astype(np.int64)  # of each phrase
         for length in range(2, self.depth + 1):
-            here = np.flatnonzero(lengths == length)
-            self.state[here] = self._place(parents[here], codes[here, length - 1])
-            known = parents[here] * width + codes[here, length - 1]
-            order = np.argsort(known)
-            longer = np.flatnonzero(lengths > length)
-            wanted = parents[longer] * width + codes[longer, length - 1]
-            parents[longer] = self.state[here[order[np.searchsorted(known[order], wanted)]]]
+            here = np.flatnonzero(lengths >= length)
+            steps, step = np.unique(self.state[here] * width + codes[here, length - 1], return_inverse=True)
+            self.state[here] = self._place(steps // width, steps % width)[step]
         used = np.flatnonzero(self.check)[-1] + 1
         self.base = self.base[:used].copy()
         self.check = np.concatenate([self.check[:used], np.zeros(width, np.int32)])  # any state may look this far
@@ -84,20 +79,24 @@ class DoubleArray:
         self.base = np.concatenate([self.base, np.zeros(more, np.int32)])
         self.check = np.concatenate([self.check, np.zeros(more, np.int32)])
 
-    def count(self, text: np.ndarray, counts: np.ndarray | None = None) -> np.ndarray:
-        """How often each state is reached from all places of ``text``, which ends with a zero; added to ``counts`` if given."""
-        counts = np.zeros(len(self.base), np.int64) if counts is None else counts
+    def count(self, text: np.ndarray, times: np.ndarray | None = None) -> np.ndarray:
+        """How often each state is reached from all places of ``text``, which ends with a zero.
+
+        With ``times``, a place counts that many times.
+        """
+        counts = np.zeros(len(self.base), np.int64)
+        times = np.ones(len(text), np.int64) if times is None else times
         at = np.searchsorted(self.symbols, text)
         at[at == len(self.symbols)] = 0
         codes = np.where(self.symbols[at] == text, at + 1, 0) if len(self.symbols) else at
-        place = np.flatnonzero(codes)
+        place = np.flatnonzero((codes > 0) & (times > 0))
         state = codes[place]
         for step in range(1, self.depth):
             code = codes[place + step]
             next_state = self.base[state] + code
             alive = (code > 0) & (self.check[next_state] == state)
             place, state = place[alive], next_state[alive]
-            np.add.at(counts, state, 1)
+            np.add.at(counts, state, times[place])
         return counts
 
     def spelled(self, state: np.ndarray) -> np.ndarray:

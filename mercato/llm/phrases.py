@@ -5,9 +5,10 @@ Only a phrase whose parts are all frequent can be frequent itself. So candidates
 1. Runs of two, three and four words are hashed to 2^40 buckets and each bucket is summed. A run
    is hashed only if both runs that it extends lie in buckets that reached the threshold.
    A bitmap of fixed size tells the tasks which did; it may let a run through, but stops none.
-2. The runs in buckets that reached the threshold are the candidates. They go into double-array
-   tries of bounded size, which are broadcast. Tasks move all places of their texts through a
-   trie together, one word at a time, and count the states reached. The sums are exact.
+2. At each place of the texts, the longest run that the bitmaps let through is kept. Equal runs are
+   added up and dealt by their first two words, so all runs that begin with a phrase meet in one task.
+   There they go into a double-array trie of bounded size. All runs move through it together, one
+   word at a time, and add their number to each state they reach. The sums are exact.
 
 Words are 64-bit hashes, seeded with their language, until the phrases are spelled at the end.
 """
@@ -30,7 +31,7 @@ from mercato.llm.staging import text_bytes, written
 LONGEST = 4
 MIN_COUNT = 30
 TOP = 2000
-TRIE_PHRASES = 500_000  # phrases in one trie, about 30 MB
+TRIE_PHRASES = 50_000  # runs in one trie, about 3 MB; tasks build them side by side
 FILTER_BITS = 27
 STRETCH = 1 << 18  # words that a task handles at once
 ROW = 128  # words in a stored row, or a few more; Spark hands a task 10,000 rows at once
@@ -137,74 +138,67 @@ def _bucket_counts(filters: Broadcast) -> Callable:
     return counts
 
 
-def _spelled(filters: Broadcast) -> Callable:
-    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _longest_runs(filters: Broadcast) -> Callable:
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for symbols in _stretches(batches):
-            for length, (place, hashes) in zip(range(2, LONGEST + 1), _runs(symbols, filters.value)):
-                hashes, first = np.unique(hashes, return_index=True)
-                words = [symbols[place[first] + i] if i < length else np.zeros(len(first), np.uint64) for i in range(LONGEST)]
-                columns = [np.full(len(first), length, np.int32), _bucket(hashes), *(w.view(np.int64) for w in words)]
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["length", "bucket", *_WORDS])
-
-    return phrases
-
-
-def _candidates(texts: DataFrame, min_count: int) -> DataFrame:
-    """All runs of two words or more that may occur ``min_count`` times, as columns of word symbols."""
+            length = np.zeros(len(symbols), np.int8)
+            value = np.zeros(len(symbols), np.uint64)
+            for m, (place, hashes) in zip(range(2, LONGEST + 1), _runs(symbols, filters.value)):
+                length[place], value[place] = m, hashes
+            place = np.flatnonzero(length)
+            place = place[np.argsort(value[place])]  # equal runs lie together
+            words = np.zeros((LONGEST, len(place)), np.uint64)
+            for i in range(LONGEST):
+                long = length[place] > i
+                words[i, long] = symbols[place[long] + i]
+            first = np.flatnonzero(np.append(True, (words[:, 1:] != words[:, :-1]).any(axis=0))[: len(place)])
+            n = np.diff(np.append(first, len(place)))
+            yield pa.RecordBatch.from_arrays([*map(pa.array, words[:, first].view(np.int64)), pa.array(n)], [*_WORDS, "n"])
+
+    return runs
+
+
+def _filters(texts: DataFrame, min_count: int) -> list[np.ndarray]:
+    """For runs of two words, of three and so on, a bitmap of the buckets that reach ``min_count``."""
     context = texts.sparkSession.sparkContext
     filters: list[np.ndarray] = []
-    frequent = None
-    for length in range(2, LONGEST + 1):
+    for _ in range(2, LONGEST + 1):
         counts = texts.mapInArrow(_bucket_counts(context.broadcast(filters)), "bucket bigint, n bigint")
         buckets = counts.groupBy("bucket").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-        buckets = written(buckets.select(F.lit(length).alias("length"), "bucket"), "buckets")
-        frequent = frequent.unionByName(buckets) if frequent else buckets
         bit = F.col("bucket").bitwiseAND((1 << FILTER_BITS) - 1)
         blocks = buckets.groupBy(F.shiftright(bit, 15).alias("block")).agg(F.bitmap_construct_agg(bit % (1 << 15)).alias("bits"))
         bits = np.zeros((1 << (FILTER_BITS - 15), 4096), np.uint8)
         for block in blocks.collect():  # 4,096 rows of 4 KB at most
             bits[block.block] = np.frombuffer(block.bits, np.uint8)
         filters.append(bits.reshape(-1))
-    spelled = texts.mapInArrow(_spelled(context.broadcast(filters)), f"length int, bucket bigint, {', '.join(f'{w} bigint' for w in _WORDS)}")
-    return spelled.distinct().join(frequent, ["length", "bucket"], "left_semi").select(*_WORDS)
-
-
-def _trie_counts(trie: Broadcast) -> Callable:
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(trie.value.base), np.int64)
-        for symbols in _stretches(batches):
-            trie.value.count(symbols, total)
-        state = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(state), pa.array(total[state])], ["state", "n"])
+    return filters
+
+
+def _trie_counts(min_count: int) -> Callable:
+    def counts(share: pa.Table) -> pa.Table:
+        runs = np.stack([share.column(w).to_numpy() for w in _WORDS], axis=1).view(np.uint64)
+        trie = DoubleArray(runs)
+        text = np.pad(runs, ((0, 0), (0, 1)))
+        times = np.zeros(text.shape, np.int64)
+        times[:, 0] = share.column("n").to_numpy()
+        total = trie.count(text.reshape(-1), times.reshape(-1))
+        state = np.flatnonzero(total >= min_count)
+        words = trie.spelled(state)
+        ends = np.append(0, np.cumsum((words > 0).sum(axis=1)))
+        phrases = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(words[words > 0].view(np.int64)))
+        return pa.table({"phrase": phrases, "n": total[state]})
 
     return counts
 
 
-def _phrase_of_state(trie: Broadcast) -> Callable:
-    def phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            words = trie.value.spelled(batch.column(0).to_numpy())
-            parts = pa.array([w[w != 0].view(np.int64) for w in words], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([parts, batch.column(1)], ["phrase", "n"])
-
-    return phrases
-
-
 def phrase_counts(texts: DataFrame, min_count: int, trie_phrases: int = TRIE_PHRASES) -> DataFrame:
     """``phrase`` (its words' symbols) and ``n``, for phrases of two words or more that occur ``min_count`` times."""
-    context = texts.sparkSession.sparkContext
-    candidates = written(_candidates(texts, min_count), "candidates")
-    tries = -(-candidates.count() // trie_phrases)
-    counted = texts.sparkSession.createDataFrame([], "phrase array<bigint>, n bigint")
-    for i in range(tries):  # phrases that share two words share a trie
-        block = candidates.where(F.pmod(F.xxhash64("w0", "w1"), F.lit(tries)) == i).toArrow()
-        phrases = np.stack([block.column(w).to_numpy() for w in _WORDS], axis=1).view(np.uint64)
-        trie = context.broadcast(DoubleArray(phrases))
-        states = texts.mapInArrow(_trie_counts(trie), "state bigint, n bigint").groupBy("state").agg(F.sum("n").alias("n"))
-        found = states.where(F.col("n") >= min_count).mapInArrow(_phrase_of_state(trie), "phrase array<bigint>, n bigint")
-        counted = counted.unionByName(written(found, "phrases"))
-        trie.destroy()
-    return counted
+    filters = texts.sparkSession.sparkContext.broadcast(_filters(texts, min_count))
+    runs = texts.mapInArrow(_longest_runs(filters), f"{', '.join(f'{w} bigint' for w in _WORDS)}, n bigint")
+    runs = written(runs.groupBy(*_WORDS).agg(F.sum("n").alias("n")), "runs")
+    tries = max(1, -(-runs.count() // trie_phrases))
+    share = F.pmod(F.xxhash64("w0", "w1"), F.lit(tries)).alias("share")  # runs that share two words share a trie
+    return written(runs.groupBy(share).applyInArrow(_trie_counts(min_count), "phrase array<bigint>, n bigint"), "phrases")
 
 
 def _weakest_cut(phrases: DataFrame, parts: DataFrame) -> DataFrame:

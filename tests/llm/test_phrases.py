@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 
 from mercato.llm.double_array import DoubleArray
-from mercato.llm.phrases import ROW, _encoded, _symbols, collocations, pieces_of
+from mercato.llm.phrases import ROW, _encoded, _symbols, collocations, phrase_counts, pieces_of
 
 DOCS = "doc_id long, lang string, text string, phrase string, n string"
 
@@ -64,6 +64,26 @@ def test_collocations_equal_a_count_of_all_phrases(spark, top, trie_phrases):
     assert sorted(map(tuple, got)) == expected
 
 
+def test_texts_are_read_no_more_often_for_more_phrases(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rng = random.Random(8)
+    rows = [([rng.randrange(1, 12) for _ in range(50)] + [0],) for _ in range(200)]
+    texts = spark.createDataFrame(rows, "symbols array<bigint>").mapInArrow(counted, "symbols array<bigint>")
+    found, times = [], []
+    for trie_phrases in (1_000_000, 30):
+        before = read.value
+        found.append(sorted((tuple(p), n) for p, n in phrase_counts(texts, 5, trie_phrases).collect()))
+        times.append((read.value - before) / len(rows))
+    assert len(found[0]) > 10 * 30 and found[0] == found[1]
+    assert times[0] == times[1] <= 4
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], DOCS)).count() == 0
 
